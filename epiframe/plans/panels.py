@@ -8,14 +8,16 @@ for later jobs and lets readers skip row groups by entity.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiframe.functions.columns import DATE, ENTITY
-from epiframe.operators.indicators import add_features
-from epiframe.operators.panel import assemble_panel
+from epiframe.operators.indicators import FEATURE_COLUMNS, add_features, trim_incomplete
+from epiframe.operators.panel import PANEL_COLUMNS, assemble_panel
 from epiframe.operators.risk import add_risk_labels
-from epiframe.session import scratch_path
+from epiframe.session import path_exists, path_fingerprint, publish_dir, scratch_path
 from epiframe.sources.tables import read_covariates, read_wide_counts, table_path
 
 
@@ -26,17 +28,48 @@ def load_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
             read_covariates(spark, table_path(data_dir, "covariates")))
 
 
+def build_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The untrimmed panel with every feature and risk label, as one lazy plan."""
+    return add_risk_labels(add_features(assemble_panel(*load_inputs(spark, data_dir)), trim=False))
+
+
+def enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``build_enriched`` materialised once per input under the checkpoint folder.
+
+    Most jobs start from some projection of this table, so it is computed
+    from the wide inputs once and then read back: the many jobs that
+    follow scan a compact long table instead of re-deriving it. The table
+    is keyed by the input paths and their sizes and modification times, so
+    changed input gets a new table. It is written to a private folder and
+    moved into place, so concurrent jobs never see a partial table.
+    """
+    key = [data_dir] + [path_fingerprint(spark, table_path(data_dir, t))
+                        for t in ("confirmed_wide", "deaths_wide", "covariates")]
+    path = scratch_path(spark, "enriched_panel", *key)
+    if not path_exists(spark, path + "/_SUCCESS"):
+        tmp = f"{path}-tmp-{uuid.uuid4().hex}"
+        write_entity_table(build_enriched(spark, data_dir), tmp)
+        publish_dir(spark, tmp, path)
+    return spark.read.parquet(path)
+
+
 def panel_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched country-day panel over the tables in ``data_dir``."""
-    return assemble_panel(*load_inputs(spark, data_dir))
+    return enriched_table(spark, data_dir).select(*PANEL_COLUMNS)
 
 
 def feature_frame(spark: SparkSession, data_dir: str, trim: bool = True) -> DataFrame:
-    return add_features(panel_frame(spark, data_dir), trim=trim)
+    """The feature panel; ``trim=False`` keeps the rows without a full lag or target."""
+    df = enriched_table(spark, data_dir)
+    if trim:
+        df = trim_incomplete(df)
+    return df.select(*PANEL_COLUMNS, *FEATURE_COLUMNS)
 
 
 def labelled_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return add_risk_labels(feature_frame(spark, data_dir))
+    """The trimmed feature panel with risk points and labels."""
+    return trim_incomplete(enriched_table(spark, data_dir)).select(
+        *PANEL_COLUMNS, *FEATURE_COLUMNS, *LABEL_COLUMNS)
 
 
 def write_entity_table(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
@@ -53,6 +86,9 @@ def write_entity_table(df: DataFrame, path: str, partitions: int | None = None)
     return spark.read.parquet(path)
 
 
+LABEL_COLUMNS = ["risk_points", "risk_label", "risk_label_text"]
+
+
 def write_panel(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     path = out_path or scratch_path(spark, "panel", data_dir)
     return write_entity_table(panel_frame(spark, data_dir), path)

@@ -95,3 +95,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_file(spark: SparkSession, path: str) -> bool:
     hpath, fs = _hadoop_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
+def path_fingerprint(spark: SparkSession, path: str) -> str:
+    """Total size and latest modification time under a path, to key derived tables."""
+    hpath, fs = _hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return "missing"
+    size = fs.getContentSummary(hpath).getLength()
+    newest = max(st.getModificationTime() for st in fs.listStatus(hpath))
+    return f"{size}:{newest}"
+
+
+def publish_dir(spark: SparkSession, tmp: str, final: str) -> bool:
+    """Move a freshly written folder into place; False (and the copy removed) if one exists."""
+    src, fs = _hadoop_path(spark, tmp)
+    dst, _ = _hadoop_path(spark, final)
+    if fs.exists(dst) or not fs.rename(src, dst):
+        fs.delete(src, True)
+        return False
+    return True

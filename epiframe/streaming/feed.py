@@ -28,6 +28,7 @@ of each key (merge on read).
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import sys
@@ -68,36 +69,43 @@ LEDGER_OUTPUT = T.StructType([
 LEDGER_STATE = T.StructType([T.StructField("messages", T.StringType())])
 
 
-def _messages_frame(stored: list) -> pd.DataFrame:
-    cols = ["feed_id", "province", "confirmed", "deaths", "ingested_us"]
-    return pd.DataFrame(stored, columns=cols)
+_EPOCH = dt.date(1970, 1, 1)
 
 
-def summarize_country_day(country: str, report_date, messages: pd.DataFrame) -> dict:
-    """Panel, lateness and revision figures of one country-day from its distinct messages."""
-    m = messages.sort_values(["province", "ingested_us", "feed_id"], kind="mergesort")
-    winners = m.groupby("province", sort=False).tail(1)
-    deaths = winners["deaths"].dropna()
-    day_start_us = pd.Timestamp(report_date).value // 1000
-    delay_us = m["ingested_us"] - day_start_us
+def summarize_country_day(country: str, report_date: dt.date, messages: list[list]) -> dict:
+    """Panel, lateness and revision figures of one country-day from its distinct messages.
+
+    A message is [feed_id, province, confirmed, deaths, ingested_us]. One
+    country-day holds a handful of messages, so plain Python is cheaper
+    here than building frames.
+    """
+    by_province: dict[str, list[list]] = {}
+    for m in messages:
+        by_province.setdefault(m[1], []).append(m)
+    day_start_us = (report_date - _EPOCH).days * 86_400_000_000
+    delays = [m[4] - day_start_us for m in messages]
+    confirmed = 0
+    deaths = None
     revisions = []
-    for province, versions in m.groupby("province", sort=True):
-        if versions["confirmed"].nunique() >= 2:
+    for province in sorted(by_province):
+        versions = sorted(by_province[province], key=lambda m: (m[4], m[0]))
+        winner = versions[-1]
+        confirmed += winner[2]
+        if winner[3] is not None:
+            deaths = (deaths or 0) + winner[3]
+        if len({v[2] for v in versions}) >= 2:
             revisions.append({
                 "province_state": None if province == _NULL_PROVINCE else province,
-                "first_confirmed": int(versions["confirmed"].iloc[0]),
-                "final_confirmed": int(versions["confirmed"].iloc[-1]),
-                "n_versions": int(versions["feed_id"].nunique()),
-                "last_ingested_at": pd.Timestamp(int(versions["ingested_us"].iloc[-1]), unit="us"),
+                "first_confirmed": versions[0][2],
+                "final_confirmed": winner[2],
+                "n_versions": len({v[0] for v in versions}),
+                "last_ingested_at": dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=winner[4]),
             })
     return {
-        ENTITY: country, DATE: report_date,
-        "confirmed": int(winners["confirmed"].sum()),
-        "deaths": int(deaths.sum()) if len(deaths) else None,
-        "n_provinces": int(len(winners)),
-        "n_reports": int(len(m)),
-        "n_late": int((delay_us >= LATE_SECONDS * 1_000_000).sum()),
-        "max_delay_hours": float(delay_us.max()) / 3.6e9,
+        ENTITY: country, DATE: report_date, "confirmed": confirmed, "deaths": deaths,
+        "n_provinces": len(by_province), "n_reports": len(messages),
+        "n_late": sum(1 for d in delays if d >= LATE_SECONDS * 1_000_000),
+        "max_delay_hours": max(delays) / 3.6e9,
         "revisions": revisions,
     }
 
@@ -107,24 +115,19 @@ def _update_ledger(key, batches, state):
     stored = json.loads(state.get[0]) if state.exists else []
     known = {row[0] for row in stored}
     for pdf in batches:
-        fresh = pdf.drop_duplicates("feed_id")
-        fresh = fresh[~fresh["feed_id"].isin(known)]
-        if fresh.empty:
-            continue
-        rows = pd.DataFrame({
-            "feed_id": fresh["feed_id"].astype("int64"),
-            "province": fresh["province_state"].fillna(_NULL_PROVINCE),
-            "confirmed": fresh["confirmed"].astype("int64"),
-            "deaths": fresh["deaths"].astype("object").where(fresh["deaths"].notna(), None),
-            "ingested_us": pd.to_datetime(fresh["ingested_at"]).astype("int64") // 1000,
-        })
-        new_rows = [[int(a), b, int(c), None if d is None else int(d), int(e)]
-                    for a, b, c, d, e in rows.itertuples(index=False, name=None)]
-        stored.extend(new_rows)
-        known.update(r[0] for r in new_rows)
+        ingested_us = pd.to_datetime(pdf["ingested_at"]).astype("int64") // 1000
+        deaths = pdf["deaths"].astype("object").where(pdf["deaths"].notna(), None)
+        provinces = pdf["province_state"].astype("object").where(pdf["province_state"].notna(),
+                                                                 _NULL_PROVINCE)
+        for fid, prov, conf, dth, ing in zip(pdf["feed_id"].tolist(), provinces.tolist(),
+                                             pdf["confirmed"].tolist(), deaths.tolist(),
+                                             ingested_us.tolist()):
+            if fid in known:
+                continue
+            known.add(fid)
+            stored.append([int(fid), prov, int(conf), None if dth is None else int(dth), int(ing)])
     state.update((json.dumps(stored),))
-    summary = summarize_country_day(country, report_date, _messages_frame(stored))
-    yield pd.DataFrame([summary])
+    yield pd.DataFrame([summarize_country_day(country, report_date, stored)])
 
 
 class FeedLedger:
@@ -178,6 +181,7 @@ class FeedLedger:
     def run(self) -> None:
         """Process everything available now, then stop; resumes from the checkpoint."""
         query = (self.ledger_stream().writeStream
+                 .outputMode("update")
                  .option("checkpointLocation", self.checkpoint)
                  .foreachBatch(self._write)
                  .trigger(availableNow=True)
