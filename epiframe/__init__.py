@@ -1,0 +1,3 @@
+"""epiframe: outbreak surveillance analytics as Spark DataFrame jobs."""
+
+__version__ = "0.1.0"

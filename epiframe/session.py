@@ -15,6 +15,10 @@ import tempfile
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Layout version of everything written under the checkpoint folder; a change
+# of any stored table or stream state gets a new number, so state written by
+# an older layout is never resumed.
+STATE_FORMAT = "3"
 
 
 def build_session(master: str | None = None, app_name: str = "epiframe",
@@ -76,7 +80,8 @@ def scratch_path(spark: SparkSession, kind: str, *key_parts: str) -> str:
     runs over different inputs never share state, while a rerun over the
     same input finds its own earlier state again.
     """
-    digest = hashlib.sha1("\x1f".join(key_parts).encode("utf-8")).hexdigest()[:16]
+    parts = (STATE_FORMAT, kind, *key_parts)
+    digest = hashlib.sha1("\x1f".join(parts).encode("utf-8")).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "epiframe", kind, digest)
 
 

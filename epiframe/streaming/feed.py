@@ -45,10 +45,12 @@ from epiframe.session import is_file, path_exists, scratch_path
 from epiframe.sources.tables import FEED_SCHEMA, stream_case_feed
 
 LATE_SECONDS = 2 * 24 * 3600
-_NULL_PROVINCE = "\u0000"
 
+# A null string inside an array of structs does not survive the Arrow round
+# trip from the Python worker, so a missing province travels as a flag.
 REVISION_TYPE = T.ArrayType(T.StructType([
     T.StructField("province_state", T.StringType()),
+    T.StructField("province_missing", T.BooleanType()),
     T.StructField("first_confirmed", T.LongType()),
     T.StructField("final_confirmed", T.LongType()),
     T.StructField("n_versions", T.LongType()),
@@ -79,7 +81,7 @@ def summarize_country_day(country: str, report_date: dt.date, messages: list[lis
     country-day holds a handful of messages, so plain Python is cheaper
     here than building frames.
     """
-    by_province: dict[str, list[list]] = {}
+    by_province: dict[str | None, list[list]] = {}
     for m in messages:
         by_province.setdefault(m[1], []).append(m)
     day_start_us = (report_date - _EPOCH).days * 86_400_000_000
@@ -87,7 +89,7 @@ def summarize_country_day(country: str, report_date: dt.date, messages: list[lis
     confirmed = 0
     deaths = None
     revisions = []
-    for province in sorted(by_province):
+    for province in sorted(by_province, key=lambda p: (p is None, p or "")):
         versions = sorted(by_province[province], key=lambda m: (m[4], m[0]))
         winner = versions[-1]
         confirmed += winner[2]
@@ -95,7 +97,8 @@ def summarize_country_day(country: str, report_date: dt.date, messages: list[lis
             deaths = (deaths or 0) + winner[3]
         if len({v[2] for v in versions}) >= 2:
             revisions.append({
-                "province_state": None if province == _NULL_PROVINCE else province,
+                "province_state": province or "",
+                "province_missing": province is None,
                 "first_confirmed": versions[0][2],
                 "final_confirmed": winner[2],
                 "n_versions": len({v[0] for v in versions}),
@@ -117,9 +120,8 @@ def _update_ledger(key, batches, state):
     for pdf in batches:
         ingested_us = pd.to_datetime(pdf["ingested_at"]).astype("int64") // 1000
         deaths = pdf["deaths"].astype("object").where(pdf["deaths"].notna(), None)
-        provinces = pdf["province_state"].astype("object").where(pdf["province_state"].notna(),
-                                                                 _NULL_PROVINCE)
-        for fid, prov, conf, dth, ing in zip(pdf["feed_id"].tolist(), provinces.tolist(),
+        provinces = [None if p is None or p != p else p for p in pdf["province_state"].tolist()]
+        for fid, prov, conf, dth, ing in zip(pdf["feed_id"].tolist(), provinces,
                                              pdf["confirmed"].tolist(), deaths.tolist(),
                                              ingested_us.tolist()):
             if fid in known:
@@ -168,7 +170,8 @@ class FeedLedger:
              .write.mode("overwrite").partitionBy("batch_id").parquet(self.late_path))
             (batch.select(F.col(ENTITY).alias("country_region"), F.col(DATE).alias("report_date"),
                           F.explode_outer("revisions").alias("r"), "batch_id")
-             .select(F.col("r.province_state").alias("province_state"), "country_region",
+             .select(F.when(~F.col("r.province_missing"), F.col("r.province_state"))
+                     .alias("province_state"), "country_region",
                      "report_date", "r.first_confirmed", "r.final_confirmed", "r.n_versions",
                      "r.last_ingested_at", "batch_id",
                      F.col("r").isNull().alias("no_revision"))
