@@ -323,6 +323,28 @@ def histogram_query(ctes: str, source: str, x: str, median_of: str, bins: int,
 
 _W = "WITH " + FEATURE_CTES + "\n"
 
+# The feed's country-day panel: per province-day the latest arrival wins
+# (ties by larger feed id); sums per country-day.
+FEED_PANEL_SQL = """WITH msgs AS (SELECT DISTINCT * FROM case_feed),
+winners AS (
+  SELECT * FROM msgs QUALIFY row_number() OVER (
+    PARTITION BY province_state, country_region, report_date
+    ORDER BY ingested_at DESC, feed_id DESC) = 1
+)
+SELECT country_region AS entity, report_date AS date, sum(confirmed)::BIGINT AS confirmed,
+  sum(deaths)::BIGINT AS deaths, count(*)::BIGINT AS n_provinces
+FROM winners GROUP BY 1, 2"""
+
+_WIDE_CASES_DEATHS = """cases_deaths AS (
+  SELECT c.entity, c.date, c.confirmed, d.deaths
+  FROM conf c LEFT JOIN dths d ON d.entity = c.entity AND d.date = c.date
+)"""
+assert _WIDE_CASES_DEATHS in FEATURE_CTES
+# The same chain with counts taken from the feed instead of the wide tables.
+FEED_FEATURE_CTES = FEATURE_CTES.replace(
+    _WIDE_CASES_DEATHS,
+    "cases_deaths AS (SELECT entity, date, confirmed, deaths FROM (" + FEED_PANEL_SQL + "))")
+
 REFERENCE_SQL: dict[str, str] = {
     "read_covariates": """SELECT location, date,
   CASE WHEN isnan(stringency_index) THEN NULL ELSE stringency_index END AS stringency_index,
@@ -444,15 +466,9 @@ SELECT country_region, report_date, count(*)::BIGINT AS n_reports,
     AS n_late,
   max(epoch(ingested_at) - epoch(report_date::TIMESTAMP)) / 3600.0 AS max_delay_hours
 FROM msgs GROUP BY 1, 2""",
-    "feed_panel_stream": """WITH msgs AS (SELECT DISTINCT * FROM case_feed),
-winners AS (
-  SELECT * FROM msgs QUALIFY row_number() OVER (
-    PARTITION BY province_state, country_region, report_date
-    ORDER BY ingested_at DESC, feed_id DESC) = 1
-)
-SELECT country_region AS entity, report_date AS date, sum(confirmed)::BIGINT AS confirmed,
-  sum(deaths)::BIGINT AS deaths, count(*)::BIGINT AS n_provinces
-FROM winners GROUP BY 1, 2""",
+    "feed_panel_stream": FEED_PANEL_SQL,
+    "streaming_risk_labels": "WITH " + FEED_FEATURE_CTES + """
+SELECT entity, date, risk_points, risk_label, risk_label_text FROM labelled""",
     "feed_revision_log": """WITH msgs AS (SELECT DISTINCT * FROM case_feed),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY province_state, country_region, report_date

@@ -3,146 +3,87 @@
 The feed carries cumulative province counts as they arrive: re-sent
 messages repeat a whole row, late reports arrive days after their date,
 and revisions replace an earlier report for the same province and day.
-One Structured Streaming query keeps a ledger per (country, report date):
-the distinct messages seen for it. From the ledger each micro-batch emits,
-for every country-day it touched,
-
-* the panel row: per province the latest arrival wins (ties by larger
-  feed id); confirmed and deaths are sums over the winners;
-* late-report counts: reports arriving two days or more after the start
-  of their date;
-* revisions: provinces whose cumulative count changed after first receipt.
-
-State is keyed by country-day, so a country with many provinces is spread
-over its days and one key holds one day's provinces. Re-sent copies are
-recognised by feed id inside that key, so deduplication needs no global
-state and no watermark, and late rows for any earlier date are accepted.
-
-The sink is ``foreachBatch``: each micro-batch writes its upserted rows
-to a partition named by its batch id with dynamic partition overwrite.
-A batch replayed after a failure rewrites the same partition, so the
-tables are exactly-once; the query's checkpoint records progress, so a
-restart neither loses nor repeats input. Readers see the latest version
-of each key (merge on read).
+
+One Structured Streaming query aggregates the feed per province-day with
+built-in aggregates, in update mode:
+
+* the winning report, the latest arrival (ties by larger feed id), with
+  ``max_by``; the first report with ``min_by``;
+* the set of distinct messages (feed id and delay) and of distinct counts
+  with ``collect_set``. A re-sent copy is identical, so it adds nothing to
+  either set, and the winner is the same whichever copy is seen: no
+  global deduplication state and no watermark are needed, and late rows
+  for any earlier date are accepted.
+
+State is keyed by province-day, so a country holding a large share of the
+provinces is spread over its provinces and days. Each micro-batch writes
+the province-days it changed to a partition named by its batch id (dynamic
+partition overwrite), recomputes the country-days they belong to from the
+current province rows, and writes those the same way. A batch replayed
+after a failure rewrites the same partitions, so the tables are
+exactly-once; the query's checkpoint records progress, so a restart
+neither loses nor repeats input. Readers see the latest version of each
+key (merge on read).
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
 import os
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from epiframe.functions.columns import DATE, ENTITY
 from epiframe.session import is_file, path_exists, scratch_path
 from epiframe.sources.tables import FEED_SCHEMA, stream_case_feed
 
 LATE_SECONDS = 2 * 24 * 3600
-
-# A null string inside an array of structs does not survive the Arrow round
-# trip from the Python worker, so a missing province travels as a flag.
-REVISION_TYPE = T.ArrayType(T.StructType([
-    T.StructField("province_state", T.StringType()),
-    T.StructField("province_missing", T.BooleanType()),
-    T.StructField("first_confirmed", T.LongType()),
-    T.StructField("final_confirmed", T.LongType()),
-    T.StructField("n_versions", T.LongType()),
-    T.StructField("last_ingested_at", T.TimestampType()),
-]))
-
-LEDGER_OUTPUT = T.StructType([
-    T.StructField(ENTITY, T.StringType()),
-    T.StructField(DATE, T.DateType()),
-    T.StructField("confirmed", T.LongType()),
-    T.StructField("deaths", T.LongType()),
-    T.StructField("n_provinces", T.LongType()),
-    T.StructField("n_reports", T.LongType()),
-    T.StructField("n_late", T.LongType()),
-    T.StructField("max_delay_hours", T.DoubleType()),
-    T.StructField("revisions", REVISION_TYPE),
-])
-LEDGER_STATE = T.StructType([T.StructField("messages", T.StringType())])
-
-
-_EPOCH = dt.date(1970, 1, 1)
-
-
-def summarize_country_day(country: str, report_date: dt.date, messages: list[list]) -> dict:
-    """Panel, lateness and revision figures of one country-day from its distinct messages.
-
-    A message is [feed_id, province, confirmed, deaths, ingested_us]. One
-    country-day holds a handful of messages, so plain Python is cheaper
-    here than building frames.
-    """
-    by_province: dict[str | None, list[list]] = {}
-    for m in messages:
-        by_province.setdefault(m[1], []).append(m)
-    day_start_us = (report_date - _EPOCH).days * 86_400_000_000
-    delays = [m[4] - day_start_us for m in messages]
-    confirmed = 0
-    deaths = None
-    revisions = []
-    for province in sorted(by_province, key=lambda p: (p is None, p or "")):
-        versions = sorted(by_province[province], key=lambda m: (m[4], m[0]))
-        winner = versions[-1]
-        confirmed += winner[2]
-        if winner[3] is not None:
-            deaths = (deaths or 0) + winner[3]
-        if len({v[2] for v in versions}) >= 2:
-            revisions.append({
-                "province_state": province or "",
-                "province_missing": province is None,
-                "first_confirmed": versions[0][2],
-                "final_confirmed": winner[2],
-                "n_versions": len({v[0] for v in versions}),
-                "last_ingested_at": dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=winner[4]),
-            })
-    return {
-        ENTITY: country, DATE: report_date, "confirmed": confirmed, "deaths": deaths,
-        "n_provinces": len(by_province), "n_reports": len(messages),
-        "n_late": sum(1 for d in delays if d >= LATE_SECONDS * 1_000_000),
-        "max_delay_hours": max(delays) / 3.6e9,
-        "revisions": revisions,
-    }
-
-
-def _update_ledger(key, batches, state):
-    country, report_date = key
-    stored = json.loads(state.get[0]) if state.exists else []
-    known = {row[0] for row in stored}
-    for pdf in batches:
-        ingested_us = pd.to_datetime(pdf["ingested_at"]).astype("int64") // 1000
-        deaths = pdf["deaths"].astype("object").where(pdf["deaths"].notna(), None)
-        provinces = [None if p is None or p != p else p for p in pdf["province_state"].tolist()]
-        for fid, prov, conf, dth, ing in zip(pdf["feed_id"].tolist(), provinces,
-                                             pdf["confirmed"].tolist(), deaths.tolist(),
-                                             ingested_us.tolist()):
-            if fid in known:
-                continue
-            known.add(fid)
-            stored.append([int(fid), prov, int(conf), None if dth is None else int(dth), int(ing)])
-    state.update((json.dumps(stored),))
-    yield pd.DataFrame([summarize_country_day(country, report_date, stored)])
+PROVINCE_KEYS = ["province_state", "country_region", "report_date"]
+COUNTRY_KEYS = ["country_region", "report_date"]
+
+
+def province_day_state(feed: DataFrame) -> DataFrame:
+    """Per province-day: winner, first report, distinct messages and counts."""
+    order = F.struct("ingested_at", "feed_id")
+    delay = (F.unix_timestamp("ingested_at")
+             - F.unix_timestamp(F.col("report_date").cast("timestamp")))
+    return feed.groupBy(*PROVINCE_KEYS).agg(
+        F.max_by(F.struct("confirmed", "deaths"), order).alias("winner"),
+        F.min_by("confirmed", order).alias("first_confirmed"),
+        F.collect_set(F.struct("feed_id", delay.alias("delay_s"))).alias("messages"),
+        F.collect_set("confirmed").alias("values"),
+        F.max("ingested_at").alias("last_ingested_at"))
+
+
+def country_day_rows(provinces: DataFrame) -> DataFrame:
+    """Sum province winners and message counts per country-day."""
+    late = F.size(F.filter("messages", lambda m: m["delay_s"] >= LATE_SECONDS))
+    return provinces.groupBy(*COUNTRY_KEYS).agg(
+        F.sum("winner.confirmed").cast("long").alias("confirmed"),
+        F.sum("winner.deaths").cast("long").alias("deaths"),
+        F.count(F.lit(1)).cast("long").alias("n_provinces"),
+        F.sum(F.size("messages")).cast("long").alias("n_reports"),
+        F.sum(late).cast("long").alias("n_late"),
+        (F.max(F.array_max(F.transform("messages", lambda m: m["delay_s"]))) / 3600.0)
+        .cast("double").alias("max_delay_hours"))
+
+
+def latest_version(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of the greatest batch id per key."""
+    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
 
 
 class FeedLedger:
-    """Paths of one feed's streaming state and its three upserted tables."""
+    """One feed's streaming state and its upserted province and country-day tables."""
 
     def __init__(self, spark: SparkSession, feed_path: str, root: str | None = None):
         self.spark = spark
         self.feed_path = feed_path
         self.root = root or scratch_path(spark, "feed_ledger", feed_path)
         self.checkpoint = os.path.join(self.root, "checkpoint")
-        self.panel_path = os.path.join(self.root, "panel")
-        self.late_path = os.path.join(self.root, "late_reports")
-        self.revision_path = os.path.join(self.root, "revisions")
+        self.province_path = os.path.join(self.root, "provinces")
+        self.country_path = os.path.join(self.root, "country_days")
         self.on_batch = []
 
     def source(self) -> DataFrame:
@@ -152,38 +93,25 @@ class FeedLedger:
             path = path[:-1] + "[" + path[-1] + "]"
         return stream_case_feed(self.spark, path)
 
-    def ledger_stream(self) -> DataFrame:
-        cloudpickle.register_pickle_by_value(sys.modules["epiframe"])
-        feed = self.source().select("feed_id", "province_state", "country_region",
-                                    "report_date", "confirmed", "deaths", "ingested_at")
-        return (feed.groupBy("country_region", "report_date")
-                .applyInPandasWithState(_update_ledger, LEDGER_OUTPUT, LEDGER_STATE, "update",
-                                        GroupStateTimeout.NoTimeout))
-
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("batch_id", F.lit(batch_id)).cache()
-        try:
-            (batch.select(ENTITY, DATE, "confirmed", "deaths", "n_provinces", "batch_id")
-             .write.mode("overwrite").partitionBy("batch_id").parquet(self.panel_path))
-            (batch.select(F.col(ENTITY).alias("country_region"), F.col(DATE).alias("report_date"),
-                          "n_reports", "n_late", "max_delay_hours", "batch_id")
-             .write.mode("overwrite").partitionBy("batch_id").parquet(self.late_path))
-            (batch.select(F.col(ENTITY).alias("country_region"), F.col(DATE).alias("report_date"),
-                          F.explode_outer("revisions").alias("r"), "batch_id")
-             .select(F.when(~F.col("r.province_missing"), F.col("r.province_state"))
-                     .alias("province_state"), "country_region",
-                     "report_date", "r.first_confirmed", "r.final_confirmed", "r.n_versions",
-                     "r.last_ingested_at", "batch_id",
-                     F.col("r").isNull().alias("no_revision"))
-             .write.mode("overwrite").partitionBy("batch_id").parquet(self.revision_path))
-            for hook in self.on_batch:
-                hook(self, batch_id)
-        finally:
-            batch.unpersist()
+        spark = self.spark
+        (batch.withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").partitionBy("batch_id").parquet(self.province_path))
+        touched = (spark.read.parquet(self.province_path).where(F.col("batch_id") == batch_id)
+                   .select(*COUNTRY_KEYS).distinct())
+        current = latest_version(
+            spark.read.parquet(self.province_path).join(touched, COUNTRY_KEYS, "left_semi"),
+            PROVINCE_KEYS)
+        (country_day_rows(current).withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").partitionBy("batch_id").parquet(self.country_path))
+        for hook in self.on_batch:
+            hook(self, batch_id)
 
     def run(self) -> None:
         """Process everything available now, then stop; resumes from the checkpoint."""
-        query = (self.ledger_stream().writeStream
+        feed = self.source().select("feed_id", *PROVINCE_KEYS, "confirmed", "deaths",
+                                    "ingested_at")
+        query = (province_day_state(feed).writeStream
                  .outputMode("update")
                  .option("checkpointLocation", self.checkpoint)
                  .foreachBatch(self._write)
@@ -191,44 +119,47 @@ class FeedLedger:
                  .start())
         query.awaitTermination()
 
-    def _latest(self, path: str, keys: list[str]) -> DataFrame | None:
-        if not path_exists(self.spark, path):
+    def _country_days(self) -> DataFrame | None:
+        if not path_exists(self.spark, self.country_path):
             return None
-        df = self.spark.read.parquet(path)
-        w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-        return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
+        return latest_version(self.spark.read.parquet(self.country_path), COUNTRY_KEYS)
 
     def panel(self) -> DataFrame:
         """One row per country and report date: the current sums over province winners."""
-        df = self._latest(self.panel_path, [ENTITY, DATE])
+        df = self._country_days()
         if df is None:
             return self.spark.createDataFrame([], "entity string, date date, confirmed long, "
                                                   "deaths long, n_provinces long")
-        return df.select(ENTITY, DATE, "confirmed", "deaths", "n_provinces")
+        return df.select(F.col("country_region").alias(ENTITY), F.col("report_date").alias(DATE),
+                         "confirmed", "deaths", "n_provinces")
 
     def late_reports(self) -> DataFrame:
-        df = self._latest(self.late_path, ["country_region", "report_date"])
+        """Per country-day: reports, reports two days late or more, largest delay in hours."""
+        df = self._country_days()
         if df is None:
             return self.spark.createDataFrame([], "country_region string, report_date date, "
                                                   "n_reports long, n_late long, "
                                                   "max_delay_hours double")
-        return df.select("country_region", "report_date", "n_reports", "n_late",
-                         "max_delay_hours")
+        return df.select(*COUNTRY_KEYS, "n_reports", "n_late", "max_delay_hours")
 
     def revisions(self) -> DataFrame:
-        """Province-days whose count changed, from each country-day's latest summary."""
-        if not path_exists(self.spark, self.revision_path):
-            return self.spark.createDataFrame([], REVISION_TYPE.elementType).select(
-                "province_state", F.lit(None).cast("string").alias("country_region"),
-                F.lit(None).cast("date").alias("report_date"), "first_confirmed",
-                "final_confirmed", "n_versions", "last_ingested_at")
-        df = self.spark.read.parquet(self.revision_path)
-        newest = df.groupBy("country_region", "report_date").agg(
-            F.max("batch_id").alias("batch_id"))
-        return (df.join(newest, ["country_region", "report_date", "batch_id"], "left_semi")
-                .where(~F.col("no_revision"))
-                .select("province_state", "country_region", "report_date", "first_confirmed",
-                        "final_confirmed", "n_versions", "last_ingested_at"))
+        """Province-days whose reported count changed after first receipt."""
+        if not path_exists(self.spark, self.province_path):
+            return self.spark.createDataFrame(
+                [], "province_state string, country_region string, report_date date, "
+                    "first_confirmed long, final_confirmed long, n_versions long, "
+                    "last_ingested_at timestamp")
+        current = latest_version(self.spark.read.parquet(self.province_path), PROVINCE_KEYS)
+        return (current.where(F.size("values") >= 2)
+                .select(*PROVINCE_KEYS, "first_confirmed",
+                        F.col("winner.confirmed").alias("final_confirmed"),
+                        F.size("messages").cast("long").alias("n_versions"),
+                        "last_ingested_at"))
+
+    def changed_entities(self, batch_id: int) -> DataFrame:
+        """Countries with a country-day rewritten by the given batch."""
+        return (self.spark.read.parquet(self.country_path).where(F.col("batch_id") == batch_id)
+                .select(F.col("country_region").alias(ENTITY)).distinct())
 
 
 def batch_feed_panel(feed: DataFrame) -> DataFrame:
@@ -247,4 +178,5 @@ def batch_feed_panel(feed: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).cast("long").alias("n_provinces")))
 
 
-__all__ = ["FEED_SCHEMA", "FeedLedger", "batch_feed_panel", "summarize_country_day"]
+__all__ = ["FEED_SCHEMA", "FeedLedger", "batch_feed_panel", "country_day_rows",
+           "province_day_state"]

@@ -59,8 +59,7 @@ class LabelMaintainer:
         spark = self.spark
         covariates = read_covariates(spark, self.covariates_path)
         counts = ledger.panel()
-        changed = (spark.read.parquet(ledger.panel_path).where(F.col("batch_id") == batch_id)
-                   .select(ENTITY).distinct())
+        changed = ledger.changed_entities(batch_id)
         whole = join_static(counts.select(ENTITY, "date"),
                             static_covariates(clean_covariates(covariates)))
         medians = panel_medians(whole).cache()
