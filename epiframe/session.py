@@ -18,7 +18,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Layout version of everything written under the checkpoint folder; a change
 # of any stored table or stream state gets a new number, so state written by
 # an older layout is never resumed.
-STATE_FORMAT = "3"
+STATE_FORMAT = "4"
 
 
 def build_session(master: str | None = None, app_name: str = "epiframe",
@@ -28,7 +28,9 @@ def build_session(master: str | None = None, app_name: str = "epiframe",
 
     AQE stays on so that joins against small dimension tables become
     broadcast joins only after the engine has measured their size, and so
-    skewed shuffle partitions are split at run time.
+    skewed shuffle partitions are split at run time. Streaming state goes to
+    RocksDB, off the JVM heap, since the feed keeps one state row per
+    province-day for as long as revisions may arrive.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -40,6 +42,8 @@ def build_session(master: str | None = None, app_name: str = "epiframe",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -17,13 +17,16 @@ built-in aggregates, in update mode:
 
 State is keyed by province-day, so a country holding a large share of the
 provinces is spread over its provinces and days. Each micro-batch writes
-the province-days it changed to a partition named by its batch id (dynamic
-partition overwrite), recomputes the country-days they belong to from the
-current province rows, and writes those the same way. A batch replayed
-after a failure rewrites the same partitions, so the tables are
-exactly-once; the query's checkpoint records progress, so a restart
-neither loses nor repeats input. Readers see the latest version of each
-key (merge on read).
+the province-days it changed to partitions named by report month and
+batch id (dynamic partition overwrite), recomputes the country-days they
+belong to from the current province rows, and writes those by batch id.
+Recomputing reads only the report months the batch touched: a feed whose
+reports arrive at most weeks late touches one or two months per batch, so
+a batch reads a small, calendar-bounded slice of the province history
+instead of all of it. A batch replayed after a failure rewrites the same
+partitions, so the tables are exactly-once; the query's checkpoint records
+progress, so a restart neither loses nor repeats input. Readers see the
+latest version of each key (merge on read).
 """
 
 from __future__ import annotations
@@ -42,6 +45,17 @@ PROVINCE_KEYS = ["province_state", "country_region", "report_date"]
 COUNTRY_KEYS = ["country_region", "report_date"]
 
 
+def report_month(date_col: str = "report_date") -> F.Column:
+    """Month of a report date as yyyymm, the coarse partition key of the province table."""
+    return (F.year(date_col) * 100 + F.month(date_col)).cast("int")
+
+
+def upsert_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
+    """Overwrite only the partitions present in ``df``, whatever the session's overwrite mode."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_cols).parquet(path))
+
+
 def province_day_state(feed: DataFrame) -> DataFrame:
     """Per province-day: winner, first report, distinct messages and counts."""
     order = F.struct("ingested_at", "feed_id")
@@ -95,15 +109,17 @@ class FeedLedger:
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        (batch.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").partitionBy("batch_id").parquet(self.province_path))
-        touched = (spark.read.parquet(self.province_path).where(F.col("batch_id") == batch_id)
-                   .select(*COUNTRY_KEYS).distinct())
-        current = latest_version(
-            spark.read.parquet(self.province_path).join(touched, COUNTRY_KEYS, "left_semi"),
-            PROVINCE_KEYS)
-        (country_day_rows(current).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").partitionBy("batch_id").parquet(self.country_path))
+        upsert_partitions(batch.withColumns({"report_month": report_month(),
+                                             "batch_id": F.lit(batch_id)}),
+                          self.province_path, "report_month", "batch_id")
+        written = spark.read.parquet(self.province_path).where(F.col("batch_id") == batch_id)
+        # Months are bounded by the calendar (a dozen a year), so the list is small.
+        months = [r[0] for r in written.select("report_month").distinct().collect()]
+        touched = written.select(*COUNTRY_KEYS).distinct()
+        history = spark.read.parquet(self.province_path).where(F.col("report_month").isin(months))
+        current = latest_version(history.join(touched, COUNTRY_KEYS, "left_semi"), PROVINCE_KEYS)
+        upsert_partitions(country_day_rows(current).withColumn("batch_id", F.lit(batch_id)),
+                          self.country_path, "batch_id")
         for hook in self.on_batch:
             hook(self, batch_id)
 

@@ -25,7 +25,7 @@ from epiframe.operators.panel import (clean_covariates, enrich_counts, join_stat
 from epiframe.operators.risk import add_risk_labels
 from epiframe.session import path_exists, scratch_path
 from epiframe.sources.tables import read_covariates
-from epiframe.streaming.feed import FeedLedger
+from epiframe.streaming.feed import FeedLedger, upsert_partitions
 
 LABEL_COLUMNS = [ENTITY, "date", "risk_points", "risk_label", "risk_label_text"]
 
@@ -71,12 +71,12 @@ class LabelMaintainer:
             scope = counts if previous != current else counts.join(changed, ENTITY, "left_semi")
             recomputed = scope.select(ENTITY).distinct()
             labels = label_feed_panel(scope, covariates, medians)
-            (labels.withColumn("batch_id", F.lit(batch_id))
-             .write.mode("overwrite").partitionBy("batch_id").parquet(self.labels_path))
-            (recomputed.withColumn("batch_id", F.lit(batch_id))
-             .write.mode("overwrite").partitionBy("batch_id").parquet(self.recomputed_path))
-            (medians.withColumn("batch_id", F.lit(batch_id))
-             .write.mode("overwrite").partitionBy("batch_id").parquet(self.medians_path))
+            upsert_partitions(labels.withColumn("batch_id", F.lit(batch_id)),
+                              self.labels_path, "batch_id")
+            upsert_partitions(recomputed.withColumn("batch_id", F.lit(batch_id)),
+                              self.recomputed_path, "batch_id")
+            upsert_partitions(medians.withColumn("batch_id", F.lit(batch_id)),
+                              self.medians_path, "batch_id")
         finally:
             medians.unpersist()
 
