@@ -429,6 +429,13 @@ def wave_transmission_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _wave_fit(spark, data_dir)[2]
 
 
+def wave_transmission_fit_all_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SIR rates, R0 and severity for every detected wave of every country."""
+    series = _series(spark, data_dir)
+    segments = waves.wave_segments(series, waves.wave_peaks(series))
+    return waves.all_wave_transmission_fits(series, segments, panels.feature_frame(spark, data_dir))
+
+
 def timeline_transmission_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return waves.timeline_transmission_fit(_series(spark, data_dir),
                                            panels.feature_frame(spark, data_dir))
@@ -475,3 +482,9 @@ def feed_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger, _ = _feed(spark, data_dir)
     return ledger.late_reports()
+
+
+def feed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and month of the streamed feed: how late reports arrive, and the trend."""
+    ledger, _ = _feed(spark, data_dir)
+    return ledger.lateness_profile()

@@ -469,6 +469,25 @@ FROM msgs GROUP BY 1, 2""",
     "feed_panel_stream": FEED_PANEL_SQL,
     "streaming_risk_labels": "WITH " + FEED_FEATURE_CTES + """
 SELECT entity, date, risk_points, risk_label, risk_label_text FROM labelled""",
+    "feed_lateness_profile": """WITH msgs AS (SELECT DISTINCT * FROM case_feed),
+delays AS (
+  SELECT country_region, date_trunc('month', report_date)::DATE AS month,
+         epoch(ingested_at) - epoch(report_date::TIMESTAMP) AS delay_s
+  FROM msgs
+),
+per_month AS (
+  SELECT country_region, month, count(*)::BIGINT AS n_reports,
+    count(*) FILTER (WHERE delay_s >= 172800)::BIGINT AS n_late,
+    quantile_cont(floor(delay_s / 3600), 0.5) AS median_delay_hours,
+    quantile_cont(floor(delay_s / 3600), 0.9) AS p90_delay_hours,
+    max(delay_s) / 3600.0 AS max_delay_hours
+  FROM delays GROUP BY 1, 2
+)
+SELECT *, n_late::DOUBLE / n_reports AS late_share,
+  n_late::DOUBLE / n_reports
+    - lag(n_late::DOUBLE / n_reports) OVER (PARTITION BY country_region ORDER BY month)
+    AS late_share_change
+FROM per_month""",
     "feed_revision_log": """WITH msgs AS (SELECT DISTINCT * FROM case_feed),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY province_state, country_region, report_date

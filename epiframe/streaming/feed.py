@@ -41,6 +41,9 @@ from epiframe.session import is_file, path_exists, scratch_path
 from epiframe.sources.tables import FEED_SCHEMA, stream_case_feed
 
 LATE_SECONDS = 2 * 24 * 3600
+LATENESS_SCHEMA = ("country_region string, month date, n_reports long, n_late long, "
+                   "late_share double, median_delay_hours double, p90_delay_hours double, "
+                   "max_delay_hours double, late_share_change double")
 PROVINCE_KEYS = ["province_state", "country_region", "report_date"]
 COUNTRY_KEYS = ["country_region", "report_date"]
 
@@ -172,6 +175,37 @@ class FeedLedger:
                         F.size("messages").cast("long").alias("n_versions"),
                         "last_ingested_at"))
 
+    def lateness_profile(self) -> DataFrame:
+        """Per country and report month: reports, late share, delay quantiles and their trend.
+
+        Every distinct message counts once. Delays are floored to whole hours
+        before the exact percentiles, so a group's percentile state holds at
+        most a few hundred distinct values however many reports it has, and
+        the aggregate combines map-side even for a country with a large
+        share of the feed. ``late_share_change`` is the change from the
+        country's previous reported month: a run of positive values flags
+        reporting that is getting slower.
+        """
+        if not path_exists(self.spark, self.province_path):
+            return self.spark.createDataFrame([], LATENESS_SCHEMA)
+        current = latest_version(self.spark.read.parquet(self.province_path), PROVINCE_KEYS)
+        msgs = current.select("country_region", F.trunc("report_date", "month").alias("month"),
+                              F.explode("messages").alias("m"))
+        hours = F.floor(F.col("m.delay_s") / 3600)
+        per_month = msgs.groupBy("country_region", "month").agg(
+            F.count(F.lit(1)).cast("long").alias("n_reports"),
+            F.count(F.when(F.col("m.delay_s") >= LATE_SECONDS, True)).cast("long").alias("n_late"),
+            F.percentile(hours, 0.5).alias("median_delay_hours"),
+            F.percentile(hours, 0.9).alias("p90_delay_hours"),
+            (F.max("m.delay_s") / 3600.0).cast("double").alias("max_delay_hours"))
+        share = (F.col("n_late") / F.col("n_reports")).cast("double")
+        previous = F.lag("late_share").over(Window.partitionBy("country_region").orderBy("month"))
+        return (per_month.withColumn("late_share", share)
+                .withColumn("late_share_change", F.col("late_share") - previous)
+                .select("country_region", "month", "n_reports", "n_late", "late_share",
+                        "median_delay_hours", "p90_delay_hours", "max_delay_hours",
+                        "late_share_change"))
+
     def changed_entities(self, batch_id: int) -> DataFrame:
         """Countries with a country-day rewritten by the given batch."""
         return (self.spark.read.parquet(self.country_path).where(F.col("batch_id") == batch_id)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from epiframe.functions.epicurve import find_peaks, fit_sir, sir_infected
 from epiframe.operators import evaluation, forecast, indicators, panel, risk
-from epiframe.operators.waves import wave_peaks, wave_segments
+from epiframe.operators.waves import (all_wave_transmission_fits, segment_rows,
+                                      wave_peaks, wave_segments, wave_transmission_fit)
 
 D0 = dt.date(2021, 1, 1)
 
@@ -173,3 +174,41 @@ def test_sir_fit_recovers_planted_rates():
     observed = sir_infected(np.array([0.4]), np.array([0.16]), s0, i0, n_pop, 160, substeps=32)[0]
     beta, gamma, _ = fit_sir(observed, s0, i0, n_pop, (0.05, 2.0), (0.01, 0.9))
     assert beta / gamma == pytest.approx(2.5, rel=0.01)
+
+
+def test_segment_rows_match_a_range_filter(spark):
+    # A series with one missing day and two overlapping waves.
+    kept = [t for t in range(40) if t != 12]
+    series = spark.createDataFrame([("A", D0 + dt.timedelta(days=t), t) for t in kept],
+                                   "entity string, date date, t int")
+    bounds = [(0, 0, 25), (1, 10, 39)]
+    segments = spark.createDataFrame(
+        [("A", w, D0 + dt.timedelta(days=a), D0 + dt.timedelta(days=b)) for w, a, b in bounds],
+        "entity string, wave int, start_date date, end_date date")
+    got = sorted((r.wave, r.t) for r in segment_rows(series, segments).collect())
+    want = sorted((w, t) for w, a, b in bounds for t in kept if a <= t <= b)
+    assert got == want
+
+
+def test_every_wave_fit_equals_the_one_wave_fit(spark):
+    n_pop = 1e6
+    curve = sir_infected(np.array([0.4]), np.array([0.2]), n_pop - 210, 10.0, n_pop, 120)[0]
+    rows = [("A", D0 + dt.timedelta(days=t), int(curve[t]), 200 + int(curve[:t + 1].sum()),
+             float(curve[t]), n_pop) for t in range(120)]
+    rows += [("B", D0 + dt.timedelta(days=t), 5, 150 + 5 * t, 5.0, 2e5) for t in range(20)]
+    series = spark.createDataFrame(rows, "entity string, date date, new_cases long, "
+                                         "confirmed long, cases_7d_avg double, population double")
+    spans = [("A", 0, 0, 59), ("A", 1, 30, 119), ("B", 0, 0, 19)]
+    segments = spark.createDataFrame(
+        [(e, w, D0 + dt.timedelta(days=a), D0 + dt.timedelta(days=b)) for e, w, a, b in spans],
+        "entity string, wave int, start_date date, end_date date")
+    every = {(r.entity, r.wave): r for r in
+             all_wave_transmission_fits(series, segments, series).collect()}
+    assert sorted(every) == [("A", 0), ("A", 1), ("B", 0)]
+    for idx in (0, 1):
+        for one in wave_transmission_fit(series, segments, series, wave_idx=idx).collect():
+            both = every[(one.entity, one.wave)]
+            assert (both.status, both.beta, both.gamma, both.r_init) == (
+                one.status, one.beta, one.gamma, one.r_init)
+    assert every[("B", 0)].status == "series under 30 rows"
+    assert every[("A", 1)].r_init == rows[30][3]
