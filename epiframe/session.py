@@ -116,6 +116,26 @@ def path_fingerprint(spark: SparkSession, path: str) -> str:
     return f"{size}:{newest}"
 
 
+def partition_values(spark: SparkSession, table: str, column: str, **fixed: object) -> list[str]:
+    """Values of a partition column present in a table, from a directory listing.
+
+    ``fixed`` names inner partition columns and their values, for example
+    the values of ``report_month`` that have a ``batch_id=7`` directory. The
+    listing touches directories only, never data files.
+    """
+    inner = "".join(f"/{k}={v}" for k, v in fixed.items())
+    hpath, fs = _hadoop_path(spark, f"{table}/{column}=*{inner}")
+    found = fs.globStatus(hpath) or []
+    prefix = f"{column}="
+    values = []
+    for status in found:
+        part = status.getPath()
+        for _ in fixed:
+            part = part.getParent()
+        values.append(part.getName()[len(prefix):])
+    return sorted(set(values))
+
+
 def publish_dir(spark: SparkSession, tmp: str, final: str) -> bool:
     """Move a freshly written folder into place; False (and the copy removed) if one exists."""
     src, fs = _hadoop_path(spark, tmp)

@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiframe.functions.columns import DATE, ENTITY
-from epiframe.session import is_file, path_exists, scratch_path
+from epiframe.session import is_file, partition_values, path_exists, scratch_path
 from epiframe.sources.tables import FEED_SCHEMA, stream_case_feed
 
 LATE_SECONDS = 2 * 24 * 3600
@@ -115,12 +115,17 @@ class FeedLedger:
         upsert_partitions(batch.withColumns({"report_month": report_month(),
                                              "batch_id": F.lit(batch_id)}),
                           self.province_path, "report_month", "batch_id")
-        written = spark.read.parquet(self.province_path).where(F.col("batch_id") == batch_id)
         # Months are bounded by the calendar (a dozen a year), so the list is small.
-        months = [r[0] for r in written.select("report_month").distinct().collect()]
-        touched = written.select(*COUNTRY_KEYS).distinct()
+        months = [int(m) for m in partition_values(spark, self.province_path, "report_month",
+                                                   batch_id=batch_id)]
         history = spark.read.parquet(self.province_path).where(F.col("report_month").isin(months))
-        current = latest_version(history.join(touched, COUNTRY_KEYS, "left_semi"), PROVINCE_KEYS)
+        touched = history.where(F.col("batch_id") == batch_id).select(*COUNTRY_KEYS).distinct()
+        # One exchange on the country-day serves the semi-join, the per-province
+        # window and the country sums, since each groups by a superset of it.
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        current = latest_version(
+            history.repartition(n, *COUNTRY_KEYS).join(touched, COUNTRY_KEYS, "left_semi"),
+            PROVINCE_KEYS)
         upsert_partitions(country_day_rows(current).withColumn("batch_id", F.lit(batch_id)),
                           self.country_path, "batch_id")
         for hook in self.on_batch:
