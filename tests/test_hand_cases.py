@@ -208,7 +208,9 @@ def test_every_wave_fit_equals_the_one_wave_fit(spark):
     for idx in (0, 1):
         for one in wave_transmission_fit(series, segments, series, wave_idx=idx).collect():
             both = every[(one.entity, one.wave)]
-            assert (both.status, both.beta, both.gamma, both.r_init) == (
-                one.status, one.beta, one.gamma, one.r_init)
+            assert (both.status, both.r_init) == (one.status, one.r_init)
+            if one.status == "ok":
+                # Groups fitted in different batches may differ in the last bits.
+                assert (both.beta, both.gamma) == pytest.approx((one.beta, one.gamma), rel=1e-6)
     assert every[("B", 0)].status == "series under 30 rows"
     assert every[("A", 1)].r_init == rows[30][3]
