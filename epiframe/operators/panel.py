@@ -43,6 +43,43 @@ def unpivot_dates(wide: DataFrame, value_name: str = "value") -> DataFrame:
     return wide.selectExpr(*WIDE_ID_COLUMNS, generator)
 
 
+def count_corrections(wide: DataFrame, measure: str) -> DataFrame:
+    """Per province: days whose cumulative count fell below the previous day's, and by how much.
+
+    A cumulative series only grows, so a fall marks a later correction of
+    an earlier report; the daily increments floor such days at 0. Each wide
+    row already holds its province's whole series, so the days are compared
+    inside the row with array functions: a narrow map with no unpivot and
+    no shuffle, however many provinces a country has. A day is compared
+    with the previous day column when both cells are present. Only
+    provinces with at least one correction are returned; copies of a row
+    collapse to one.
+    """
+    days = sorted(day_columns(wide), key=lambda cd: cd[1])
+    if len(days) < 2:
+        return wide.sparkSession.createDataFrame(
+            [], "measure string, country_region string, province_state string, "
+                "n_corrections long, largest_drop long, first_correction_date date, "
+                "last_correction_date date")
+    series = "array(" + ", ".join(f"CAST(`{c}` AS BIGINT)" for c, _ in days) + ")"
+    dates = "array(" + ", ".join(f"DATE'{d.isoformat()}'" for _, d in days[1:]) + ")"
+    n = len(days)
+    drops = wide.selectExpr(
+        "country_region", "province_state",
+        f"zip_with(slice({series}, 1, {n - 1}), slice({series}, 2, {n - 1}), "
+        "(prev, cur) -> prev - cur) AS drops",
+        f"{dates} AS dates")
+    fell = "transform(drops, d -> coalesce(d > 0, false))"
+    return (drops.selectExpr(
+        f"'{measure}' AS measure", "country_region", "province_state",
+        "CAST(size(filter(drops, d -> d > 0)) AS BIGINT) AS n_corrections",
+        "array_max(filter(drops, d -> d > 0)) AS largest_drop",
+        f"element_at(dates, CAST(array_position({fell}, true) AS INT)) AS first_correction_date",
+        f"element_at(dates, CAST(size(drops) - array_position(reverse({fell}), true) + 1 AS INT)) "
+        "AS last_correction_date")
+        .where("n_corrections > 0").dropDuplicates())
+
+
 def sum_subregions(long_counts: DataFrame, value_name: str = "value",
                    out_name: str = "confirmed") -> DataFrame:
     """Sum province values to one cumulative value per country and day.

@@ -59,6 +59,12 @@ def join_cases_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
                                    panel.country_counts(_deaths(spark, data_dir), "deaths"))
 
 
+def count_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provinces whose cumulative cases or deaths fell below the previous day, per measure."""
+    return panel.count_corrections(_confirmed(spark, data_dir), "confirmed").unionByName(
+        panel.count_corrections(_deaths(spark, data_dir), "deaths"))
+
+
 def dynamic_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.dynamic_covariates(panel.clean_covariates(read_covariates(spark, data_dir)))
 

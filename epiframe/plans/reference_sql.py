@@ -469,6 +469,28 @@ FROM msgs GROUP BY 1, 2""",
     "feed_panel_stream": FEED_PANEL_SQL,
     "streaming_risk_labels": "WITH " + FEED_FEATURE_CTES + """
 SELECT entity, date, risk_points, risk_label, risk_label_text FROM labelled""",
+    "count_corrections": """WITH long AS (
+  SELECT 'confirmed' AS measure, country_region, province_state,
+         strptime(substr(day, 3), '%Y_%m_%d')::DATE AS date, value
+  FROM (SELECT DISTINCT * FROM confirmed_wide)
+       UNPIVOT INCLUDE NULLS (value FOR day IN (COLUMNS('^d_')))
+  UNION ALL
+  SELECT 'deaths' AS measure, country_region, province_state,
+         strptime(substr(day, 3), '%Y_%m_%d')::DATE AS date, value
+  FROM (SELECT DISTINCT * FROM deaths_wide)
+       UNPIVOT INCLUDE NULLS (value FOR day IN (COLUMNS('^d_')))
+),
+drops AS (
+  SELECT *, lag(value) OVER (PARTITION BY measure, country_region, province_state
+                             ORDER BY date) - value AS fall
+  FROM long
+)
+SELECT measure, country_region, province_state,
+  count(*) FILTER (WHERE fall > 0)::BIGINT AS n_corrections,
+  max(fall) FILTER (WHERE fall > 0)::BIGINT AS largest_drop,
+  min(date) FILTER (WHERE fall > 0) AS first_correction_date,
+  max(date) FILTER (WHERE fall > 0) AS last_correction_date
+FROM drops GROUP BY 1, 2, 3 HAVING count(*) FILTER (WHERE fall > 0) > 0""",
     "feed_lateness_profile": """WITH msgs AS (SELECT DISTINCT * FROM case_feed),
 delays AS (
   SELECT country_region, date_trunc('month', report_date)::DATE AS month,

@@ -214,3 +214,20 @@ def test_every_wave_fit_equals_the_one_wave_fit(spark):
                 assert (both.beta, both.gamma) == pytest.approx((one.beta, one.gamma), rel=1e-6)
     assert every[("B", 0)].status == "series under 30 rows"
     assert every[("A", 1)].r_init == rows[30][3]
+
+
+def test_corrections_inside_wide_rows(spark):
+    cols = ["province_state", "country_region", "lat", "lon",
+            "d_2021_01_01", "d_2021_01_02", "d_2021_01_03", "d_2021_01_04", "d_2021_01_05"]
+    rows = [("P", "X", 0.0, 0.0, 5, 9, 7, None, 3),      # falls 2 on the 3rd; null cell breaks the 5th
+            ("P", "X", 0.0, 0.0, 5, 9, 7, None, 3),      # a copy of the row above
+            (None, "Y", None, None, 10, 4, 4, 1, 2),     # falls 6 on the 2nd and 3 on the 4th
+            ("Q", "X", 1.0, 1.0, 0, 0, 1, 1, 2)]         # never falls
+    wide = spark.createDataFrame(rows, ", ".join(
+        f"{c} {'string' if c in cols[:2] else 'double' if c in cols[2:4] else 'long'}"
+        for c in cols))
+    got = {(r.country_region, r.province_state): (r.n_corrections, r.largest_drop,
+                                                  r.first_correction_date.day,
+                                                  r.last_correction_date.day)
+           for r in panel.count_corrections(wide, "confirmed").collect()}
+    assert got == {("X", "P"): (1, 2, 3, 3), ("Y", None): (2, 6, 2, 4)}
