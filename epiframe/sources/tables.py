@@ -121,29 +121,43 @@ def read_wide_counts(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def covariates_schema(columns: list[str], keep_all: bool = False) -> T.StructType:
+    """Declare the covariate schema from the column names present.
+
+    The key is a string location and a date; the known measures are
+    doubles. Other columns are left out, or typed as strings when
+    ``keep_all`` (a CSV schema must name every column in order). Raises
+    SchemaError when a key column is missing.
+    """
+    missing = [k for k in ("location", "date") if k not in columns]
+    if missing:
+        raise SchemaError("covariate table rejected; missing key columns: " + ", ".join(missing))
+    known = {"location": T.StringType(), "date": T.DateType(),
+             **{m: T.DoubleType() for m in DYNAMIC_MEASURES + STATIC_MEASURES}}
+    return T.StructType([T.StructField(c, known.get(c, T.StringType())) for c in columns
+                         if keep_all or c in known])
+
+
 def read_covariates(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the long covariate table: location, date and the known measures.
 
-    Measures are cast to double with NaN as null; a measure the file lacks
-    is simply not output, and every other column is dropped. Repeated rows
-    are kept (see ``clean_covariates``).
+    Only the column names are taken from the file (footer or header); the
+    types are declared, so a column of an unexpected type fails the read
+    instead of being inferred. Measures are doubles with NaN as null; a
+    measure the file lacks is simply not output, and every other column is
+    dropped. Repeated rows are kept (see ``clean_covariates``).
     """
     if fmt == "parquet":
-        raw = spark.read.parquet(path)
+        schema = covariates_schema(spark.read.parquet(path).columns)
+        raw = spark.read.schema(schema).parquet(path)
     elif fmt == "csv":
-        raw = spark.read.option("header", True).csv(path)
+        header = spark.read.option("header", True).csv(path).columns
+        raw = (spark.read.option("header", True).option("mode", "FAILFAST")
+               .schema(covariates_schema(header, keep_all=True)).csv(path))
     else:
         raise ValueError(f"unsupported format {fmt!r}")
-    present = set(raw.columns)
-    for key in ("location", "date"):
-        if key not in present:
-            raise SchemaError(f"covariate table has no {key!r} column")
-    measures = [m for m in DYNAMIC_MEASURES + STATIC_MEASURES if m in present]
-    return raw.select(
-        F.col("location").cast("string").alias("location"),
-        F.to_date(F.col("date")).alias("date"),
-        *[nan_to_null(m).alias(m) for m in measures],
-    )
+    measures = [m for m in DYNAMIC_MEASURES + STATIC_MEASURES if m in raw.columns]
+    return raw.select("location", "date", *[nan_to_null(m).alias(m) for m in measures])
 
 
 def read_case_feed(spark: SparkSession, path: str) -> DataFrame:

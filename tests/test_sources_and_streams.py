@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epiframe.operators import hotspots, panel
-from epiframe.sources.tables import SchemaError, read_wide_counts
+from epiframe.sources.tables import SchemaError, read_covariates, read_wide_counts
 from epiframe.streaming.feed import FeedLedger, batch_feed_panel
 from epiframe.sources.tables import FEED_SCHEMA
 
@@ -35,6 +35,28 @@ def test_bad_day_column_is_rejected(spark):
         read_wide_counts(spark, path, fmt="csv")
 
 
+def test_csv_covariates_declared_types(spark):
+    folder = tempfile.mkdtemp(prefix="cov-csv-")
+    path = os.path.join(folder, "covariates.csv")
+    # Made-up covariate rows for the test, with an extra column and a NaN.
+    with open(path, "w") as fh:
+        fh.write("iso_code,location,date,population,stringency_index,note\n")
+        fh.write("AAA,Kakakaka,2021-01-02,1000.5,NaN,x\n")
+        fh.write("AAA,Kakakaka,2021-01-03,,12.5,y\n")
+    df = read_covariates(spark, path, fmt="csv")
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == [
+        ("location", "string"), ("date", "date"), ("stringency_index", "double"),
+        ("population", "double")]
+    assert sorted(tuple(r) for r in df.collect()) == [
+        ("Kakakaka", dt.date(2021, 1, 2), None, 1000.5),
+        ("Kakakaka", dt.date(2021, 1, 3), 12.5, None)]
+    bad = os.path.join(folder, "bad.csv")
+    with open(bad, "w") as fh:
+        fh.write("place,date\nKakakaka,2021-01-02\n")
+    with pytest.raises(SchemaError, match="location"):
+        read_covariates(spark, bad, fmt="csv")
+
+
 def _feed_rows():
     # Made-up feed messages for the test: a copy, a late revision and a null province.
     t = dt.datetime
