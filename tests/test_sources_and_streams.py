@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from epiframe.operators import hotspots, panel
 from epiframe.sources.tables import SchemaError, read_covariates, read_wide_counts
 from epiframe.streaming.feed import FeedLedger, batch_feed_panel
+from epiframe.streaming.labels import label_feed_panel, maintain_feed
 from epiframe.sources.tables import FEED_SCHEMA
 
 
@@ -116,3 +117,38 @@ def test_hotspot_clusters_recover_planted_groups(spark):
     labels = {r.cluster: r.burden_label for r in hotspots.burden_labels(joined).collect()}
     top = joined.where("group = 3").first().cluster
     assert labels[top] == "Very High Burden"
+
+
+def test_label_upkeep_after_restart_equals_a_full_recompute(spark):
+    # Made-up feed and covariates for the test: two countries over 40 days;
+    # the second part brings new days, a revision and a late report.
+    t0 = dt.datetime(2021, 1, 1)
+    day = lambda i: dt.date(2021, 1, 1) + dt.timedelta(days=i)
+    first, second, fid = [], [], 0
+    for i in range(40):
+        part = first if i < 30 else second
+        for prov, country, base in (("P", "X", 3), ("Q", "X", 5), (None, "Y", 11)):
+            fid += 1
+            cases = base * (i + 1) ** 2
+            part.append((fid, prov, country, day(i), cases, cases // 50, "daily",
+                         t0 + dt.timedelta(days=i + 1)))
+    second.append((fid + 1, "P", "X", day(10), 999, 9, "revision", t0 + dt.timedelta(days=33)))
+    second.append((fid + 2, "Q", "X", day(12), 800, 8, "backfill", t0 + dt.timedelta(days=34)))
+    cov_rows = [(loc, d, float(20 + i % 5), 1.0e6 if loc == "X" else 2.0e6, 50.0)
+                for loc in ("X", "Y") for i, d in enumerate(day(j) for j in range(-3, 40))]
+    folder = tempfile.mkdtemp(prefix="feed-labels-")
+    cov_path = os.path.join(folder, "covariates.parquet")
+    spark.createDataFrame(cov_rows, "location string, date date, stringency_index double, "
+                                    "population double, median_age double").write.parquet(cov_path)
+    feed_dir = os.path.join(folder, "feed")
+    state = tempfile.mkdtemp(prefix="labels-state-")
+    spark.createDataFrame(first, FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(feed_dir, "a"))
+    maintain_feed(spark, os.path.join(feed_dir, "*"), cov_path, state)
+    spark.createDataFrame(second, FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(feed_dir, "b"))
+    _, maintainer = maintain_feed(spark, os.path.join(feed_dir, "*"), cov_path, state)
+    got = sorted(tuple(r) for r in maintainer.labels().collect())
+    everything = spark.createDataFrame(first + second, FEED_SCHEMA)
+    want = sorted(tuple(r) for r in label_feed_panel(
+        batch_feed_panel(everything), spark.read.parquet(cov_path)).collect())
+    assert len(got) == 2 * (40 - 15 - 7)
+    assert got == want
