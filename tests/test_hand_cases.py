@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from epiframe.functions.epicurve import find_peaks, fit_sir, sir_infected
 from epiframe.operators import evaluation, forecast, indicators, panel, risk
 from epiframe.operators.waves import (all_wave_transmission_fits, segment_rows,
-                                      wave_peaks, wave_segments, wave_transmission_fit)
+                                      wave_peaks, wave_segments, wave_transmission_fit,
+                                      whole_groups)
 
 D0 = dt.date(2021, 1, 1)
 
@@ -231,3 +232,24 @@ def test_corrections_inside_wide_rows(spark):
                                                   r.last_correction_date.day)
            for r in panel.count_corrections(wide, "confirmed").collect()}
     assert got == {("X", "P"): (1, 2, 3, 3), ("Y", None): (2, 6, 2, 4)}
+
+
+@pytest.mark.parametrize("min_groups", [1, 2, 48])
+def test_whole_groups_are_never_split_across_calls(min_groups):
+    import pandas as pd
+    keys = [("A", 0)] * 3 + [("A", 1)] * 9 + [("B", 0)] * 2 + [("C", 0)] * 4
+    rows = pd.DataFrame({"entity": [k[0] for k in keys], "wave": [k[1] for k in keys],
+                         "t": range(len(keys))})
+    cuts = [0, 2, 5, 5, 7, 12, 13, len(keys)]   # one empty batch; group (A, 1) spans three
+    batches = [rows.iloc[a:b] for a, b in zip(cuts, cuts[1:])]
+    calls = []
+    out = list(whole_groups(lambda pdf: calls.append(pdf) or pdf, ["entity", "wave"],
+                            min_groups)(iter(batches)))
+    seen = pd.concat(out)
+    assert sorted(seen["t"]) == list(range(len(keys)))
+    groups_per_call = [set(zip(c["entity"], c["wave"])) for c in calls]
+    for i, g in enumerate(groups_per_call):
+        for other in groups_per_call[i + 1:]:
+            assert not g & other
+    if min_groups == 48:
+        assert len(calls) == 1
