@@ -87,15 +87,20 @@ def absolute_clusters(profiles: DataFrame, n_clusters: int = 4, starts: int = 10
 def elbow_curve(profiles: DataFrame, k_values: range = range(2, 9), starts: int = 10,
                 max_iter: int = 300, seed: int = 42,
                 columns: list[str] | None = None) -> DataFrame:
-    """Best-of-``starts`` within-cluster squared error for each k (k <= rows only)."""
+    """Best-of-``starts`` within-cluster squared error for each k (k <= rows only).
+
+    The k values are independent, so their fits are submitted together;
+    each k's starts share its own small pool.
+    """
     z, zcols = standardized_profiles(profiles, columns or CLUSTER_MEASURES)
     z = z.cache()
-    rows = []
-    for k in k_values:
-        best = best_kmeans(z, zcols, k, starts, max_iter, seed)
-        if best is not None:
-            rows.append((k, best[1]))
-    z.unpersist()
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, len(k_values))) as pool:
+            fits = list(pool.map(lambda k: (k, best_kmeans(z, zcols, k, starts, max_iter, seed)),
+                                 k_values))
+    finally:
+        z.unpersist()
+    rows = [(k, best[1]) for k, best in fits if best is not None]
     return profiles.sparkSession.createDataFrame(rows, "k int, cost double")
 
 
