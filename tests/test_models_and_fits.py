@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from epiframe.functions.epicurve import fit_sir, sir_infected, sir_sse
+from epiframe.functions.epicurve import find_peaks, fit_sir, sir_infected, sir_sse
 from epiframe.operators import hotspots, learn
 from epiframe.operators.indicators import MODEL_FEATURES
 from epiframe.operators.reports import CLUSTER_MEASURES
@@ -104,3 +104,49 @@ def test_sir_fit_is_within_one_percent_of_a_dense_grid_minimum():
     assert sse == pytest.approx(
         sir_sse(np.array([[beta]]), np.array([[gamma]]), [s0], [i0], [n_pop],
                 observed[None, :], [len(observed)])[0, 0])
+
+
+def _peaks_by_definition(x, prominence, distance):
+    """The peak rule written directly from its definition, without shortcuts."""
+    n = len(x)
+    tops = []
+    i = 1
+    while i < n - 1:
+        j = i
+        while j + 1 < n and x[j + 1] == x[i]:
+            j += 1
+        if x[i - 1] < x[i] and j + 1 < n and x[j + 1] < x[i]:
+            tops.append((i + j) // 2)
+        i = j + 1
+    kept = []
+    for p in sorted(tops, key=lambda p: (-x[p], p)):
+        # A peak survives unless a higher (or earlier equal) kept peak is too close.
+        if all(abs(p - k) >= distance for k in kept):
+            kept.append(p)
+    out = []
+    for p in sorted(kept):
+        left = p
+        while left - 1 >= 0 and x[left - 1] <= x[p]:
+            left -= 1
+        right = p
+        while right + 1 < n and x[right + 1] <= x[p]:
+            right += 1
+        prom = x[p] - max(min(x[left:p + 1]), min(x[p:right + 1]))
+        if prom >= prominence:
+            out.append((p, prom))
+    return out
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_peaks_match_the_rule_written_out(seed):
+    rng = np.random.default_rng(seed)
+    n = int(rng.integers(40, 400))
+    # Coarse integer levels make flat tops and equal heights common.
+    x = np.round(np.cumsum(rng.normal(0, 1, n)) * 2) / 2
+    x = (x - x.min()) / max(x.max() - x.min(), 1)
+    distance = int(rng.integers(1, 40))
+    prominence = float(rng.choice([0.0, 0.1, 0.2, 0.3]))
+    pos, prom = find_peaks(x, prominence, distance)
+    want = _peaks_by_definition(x, prominence, distance)
+    assert list(pos) == [p for p, _ in want]
+    assert prom == pytest.approx([v for _, v in want])
