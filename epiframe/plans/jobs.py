@@ -11,6 +11,7 @@ session's checkpoint folder and return a DataFrame over it.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from epiframe.functions.columns import DATE, ENTITY
 from epiframe.operators import (evaluation, forecast, hotspots, indicators, learn, panel, reports,
                                 risk, scoring, waves)
 from epiframe.plans import panels
-from epiframe.session import path_exists, scratch_path
+from epiframe.session import path_exists, publish_dir, run_path, scratch_path
 from epiframe.sources import tables
 from epiframe.streaming.labels import maintain_feed
 
@@ -264,17 +265,26 @@ def attach_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_or_load(spark: SparkSession, kind: str, key: tuple, fit) -> PipelineModel:
+    """Load the saved model for this input, or fit, save and publish it.
+
+    The model is saved to a private folder and moved into place, so a
+    reader never sees a partly written model; if another job published
+    one first, that one is kept.
+    """
     path = scratch_path(spark, "models", kind, *map(str, key))
     if path_exists(spark, path + "/metadata"):
         return PipelineModel.load(path)
     model = fit()
-    model.write().overwrite().save(path)
+    tmp = f"{path}-tmp-{uuid.uuid4().hex}"
+    model.write().save(tmp)
+    if not publish_dir(spark, tmp, path):
+        return PipelineModel.load(path)
     return model
 
 
 def _report_metrics(spark: SparkSession, kind: str, key: tuple, metrics: DataFrame) -> DataFrame:
-    path = scratch_path(spark, "metrics", kind, *map(str, key))
-    metrics.write.mode("overwrite").parquet(path)
+    path = run_path(spark, "metrics", kind, *map(str, key))
+    metrics.write.parquet(path)
     saved = spark.read.parquet(path)
     log.info("%s hold-out metrics: %s", kind, saved.collect())
     return saved
@@ -353,8 +363,8 @@ def score_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     indexed = scoring.growth_risk_index(scored).select(
         ENTITY, DATE, "confirmed", "predicted_7d_cases", "risk_score", "risk_class",
         "risk_label_text")
-    path = scratch_path(spark, "scores", data_dir)
-    indexed.write.mode("overwrite").parquet(path)
+    path = run_path(spark, "scores", data_dir)
+    indexed.write.parquet(path)
     saved = spark.read.parquet(path)
     log.info("risk classes of the snapshot: %s",
              saved.groupBy("risk_label_text").count().collect())
@@ -372,8 +382,8 @@ def forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = forecast.forecast_summary(bands, latest).select(
         ENTITY, "last_date", "last_confirmed", F.date_add("last_date", 28).alias("horizon_date"),
         "lower", "median", "upper", "pct_change")
-    path = scratch_path(spark, "forecast_bands", data_dir)
-    summary.write.mode("overwrite").parquet(path)
+    path = run_path(spark, "forecast_bands", data_dir)
+    summary.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -402,9 +412,9 @@ def hotspot_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = hotspots.burden_labels(with_cluster)
     out = clusters.join(labels.select("cluster", "burden_rank", "burden_label"), "cluster")
     out = out.select(ENTITY, "cluster", "burden_rank", "burden_label")
-    root = scratch_path(spark, "hotspots", data_dir)
-    out.write.mode("overwrite").parquet(root + "/assignments")
-    hotspots.cluster_summary(with_cluster).write.mode("overwrite").parquet(root + "/summary")
+    root = run_path(spark, "hotspots", data_dir)
+    out.write.parquet(root + "/assignments")
+    hotspots.cluster_summary(with_cluster).write.parquet(root + "/summary")
     log.info("hotspot clustering cost: %s", cost)
     return spark.read.parquet(root + "/assignments")
 
@@ -456,8 +466,8 @@ def transmission_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Waves, a first-wave SIR fit and a severity class per country, written as a table."""
     series, segments, fits = _wave_fit(spark, data_dir)
     report = waves.transmission_report(panels.feature_frame(spark, data_dir), series, segments, fits)
-    path = scratch_path(spark, "transmission", data_dir)
-    report.write.mode("overwrite").parquet(path)
+    path = run_path(spark, "transmission", data_dir)
+    report.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -17,7 +17,8 @@ from epiframe.functions.columns import DATE, ENTITY
 from epiframe.operators.indicators import FEATURE_COLUMNS, add_features, trim_incomplete
 from epiframe.operators.panel import PANEL_COLUMNS, assemble_panel
 from epiframe.operators.risk import add_risk_labels
-from epiframe.session import path_exists, path_fingerprint, publish_dir, scratch_path
+from epiframe.session import (path_exists, path_fingerprint, publish_dir, run_path,
+                              scratch_path)
 from epiframe.sources.tables import read_covariates, read_wide_counts, table_path
 
 
@@ -73,16 +74,17 @@ def labelled_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_entity_table(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
-    """Write a table keyed by (entity, date) and read it back.
+    """Write a table keyed by (entity, date) to a new path and read it back.
 
     Rows are hash-clustered by entity into files and sorted by entity and
     date inside each file, so a reader filtering on entities prunes row
     groups and a reader windowing by entity finds each entity in one file.
+    An existing path is never overwritten: the write fails instead.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (df.repartition(n, ENTITY).sortWithinPartitions(ENTITY, DATE)
-     .write.mode("overwrite").parquet(path))
+     .write.parquet(path))
     return spark.read.parquet(path)
 
 
@@ -90,17 +92,17 @@ LABEL_COLUMNS = ["risk_points", "risk_label", "risk_label_text"]
 
 
 def write_panel(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    path = out_path or scratch_path(spark, "panel", data_dir)
+    path = out_path or run_path(spark, "panel", data_dir)
     return write_entity_table(panel_frame(spark, data_dir), path)
 
 
 def write_feature_panel(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    path = out_path or scratch_path(spark, "feature_panel", data_dir)
+    path = out_path or run_path(spark, "feature_panel", data_dir)
     return write_entity_table(feature_frame(spark, data_dir), path)
 
 
 def write_labelled_panel(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    path = out_path or scratch_path(spark, "labelled_panel", data_dir)
+    path = out_path or run_path(spark, "labelled_panel", data_dir)
     return write_entity_table(labelled_frame(spark, data_dir), path)
 
 

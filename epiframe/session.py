@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -89,6 +90,15 @@ def scratch_path(spark: SparkSession, kind: str, *key_parts: str) -> str:
     return os.path.join(checkpoint_root(spark), "epiframe", kind, digest)
 
 
+def run_path(spark: SparkSession, kind: str, *key_parts: str) -> str:
+    """A new folder under ``scratch_path`` for one run's output.
+
+    Each run writes its results to a folder of its own, so no run ever
+    replaces or removes what an earlier run wrote.
+    """
+    return f"{scratch_path(spark, kind, *key_parts)}/run-{uuid.uuid4().hex}"
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
