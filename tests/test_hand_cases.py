@@ -214,6 +214,9 @@ def test_every_wave_fit_equals_the_one_wave_fit(spark):
                 # Groups fitted in different batches may differ in the last bits.
                 assert (both.beta, both.gamma) == pytest.approx((one.beta, one.gamma), rel=1e-6)
     assert every[("B", 0)].status == "series under 30 rows"
+    assert every[("B", 0)].at_bound is None
+    assert every[("A", 0)].at_bound is (every[("A", 0)].beta in (0.05, 2.0)
+                                        or every[("A", 0)].gamma in (0.01, 0.9))
     assert every[("A", 1)].r_init == rows[30][3]
 
 
