@@ -18,6 +18,8 @@ from epiframe.operators.panel import assemble_panel
 from epiframe.operators.risk import add_risk_labels
 from epiframe.plans import jobs, panels
 from epiframe.plans.reference_sql import REFERENCE_SQL
+from epiframe.sources.tables import read_case_feed, table_path
+from epiframe.streaming.feed import batch_feed_panel
 
 
 def _plan_nodes(df):
@@ -79,3 +81,23 @@ def test_panel_does_not_depend_on_input_partitioning(spark, data_root):
     plain = labelled(conf, deaths, cov)
     shuffled = labelled(scramble(conf, 1), scramble(deaths, 2), scramble(cov, 3))
     assert _rows(plain) == _rows(shuffled)
+
+
+def _feed_panel(spark, data_dir):
+    return batch_feed_panel(read_case_feed(spark, table_path(data_dir, "case_feed")))
+
+
+@pytest.mark.parametrize("build", [jobs.sum_subregions, jobs.join_cases_deaths,
+                                   jobs.count_corrections, _feed_panel],
+                         ids=["sum_subregions", "join_cases_deaths", "count_corrections",
+                              "feed_panel"])
+def test_aggregates_combine_before_the_shuffle(spark, small, build):
+    # A country may hold a large share of all provinces: its rows must be
+    # summed inside each input task before any exchange moves them.
+    plan = build(spark, small)._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    partials = [i for i, line in enumerate(lines) if "partial_" in line
+                or ("HashAggregate" in line and "functions=[]" in line)]
+    assert exchanges and partials
+    assert all(any(p > e for p in partials) for e in exchanges)
