@@ -118,6 +118,8 @@ class FeedLedger:
         # Months are bounded by the calendar (a dozen a year), so the list is small.
         months = [int(m) for m in partition_values(spark, self.province_path, "report_month",
                                                    batch_id=batch_id)]
+        if not months:
+            return  # an empty micro-batch changes nothing
         history = spark.read.parquet(self.province_path).where(F.col("report_month").isin(months))
         touched = history.where(F.col("batch_id") == batch_id).select(*COUNTRY_KEYS).distinct()
         # One exchange on the country-day serves the semi-join, the per-province

@@ -84,6 +84,7 @@ def test_ledger_survives_restart_and_accepts_late_rows(spark):
         os.path.join(folder, "part2"))
     ledger = FeedLedger(spark, os.path.join(folder, "*"), state)
     ledger.run()
+    ledger.run()  # nothing new: the restart must change nothing
     got = sorted(tuple(r) for r in ledger.panel().collect())
     want = sorted(tuple(r) for r in batch_feed_panel(spark.createDataFrame(rows, FEED_SCHEMA))
                   .select("entity", "date", "confirmed", "deaths", "n_provinces").collect())
