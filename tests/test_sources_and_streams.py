@@ -98,6 +98,14 @@ def test_ledger_survives_restart_and_accepts_late_rows(spark):
             for r in ledger.late_reports().collect()}
     assert late[("X", dt.date(2021, 1, 1))] == (3, 1)
     assert late[("Y", dt.date(2021, 1, 1))] == (1, 1)
+    # Delays in whole hours: X has 25, 26, 25 and 121 (the copy counts once), Y has 193.
+    profile = {r.country_region: r for r in ledger.lateness_profile().collect()}
+    x, y = profile["X"], profile["Y"]
+    assert (x.month, x.n_reports, x.n_late, x.late_share) == (dt.date(2021, 1, 1), 4, 1, 0.25)
+    assert (x.median_delay_hours, x.p90_delay_hours, x.max_delay_hours) == pytest.approx(
+        (25.5, 92.5, 121.0))
+    assert x.late_share_change is None
+    assert (y.n_reports, y.n_late, y.median_delay_hours, y.max_delay_hours) == (1, 1, 193.0, 193.0)
 
 
 def test_hotspot_clusters_recover_planted_groups(spark):
