@@ -161,3 +161,18 @@ def test_label_upkeep_after_restart_equals_a_full_recompute(spark):
         batch_feed_panel(everything), spark.read.parquet(cov_path)).collect())
     assert len(got) == 2 * (40 - 15 - 7)
     assert got == want
+
+
+def test_partition_values_list_only_the_named_inner_partition(spark):
+    from epiframe.session import partition_values
+    from epiframe.streaming.feed import upsert_partitions
+    path = os.path.join(tempfile.mkdtemp(prefix="parts-"), "t")
+    rows = [(1, 202101, 0), (2, 202102, 0), (3, 202102, 1), (4, 202103, 1)]
+    df = spark.createDataFrame(rows, "v int, report_month int, batch_id int")
+    upsert_partitions(df, path, "report_month", "batch_id")
+    assert partition_values(spark, path, "report_month", batch_id=1) == ["202102", "202103"]
+    assert partition_values(spark, path, "report_month", batch_id=7) == []
+    # Rewriting one partition leaves the others in place.
+    upsert_partitions(spark.createDataFrame([(9, 202101, 0)], df.schema), path,
+                      "report_month", "batch_id")
+    assert sorted(r.v for r in spark.read.parquet(path).collect()) == [2, 3, 4, 9]
