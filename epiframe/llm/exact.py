@@ -9,8 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from epiframe.llm.common import stored
 from epiframe.session import run_path
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Otherwise every state partition reserves 4 MB of disk, however small its state is.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -33,13 +37,15 @@ def track_digests(spark: SparkSession, arrivals: DataFrame, path: str, root: str
     state = (spark.readStream.schema(arrivals.schema).option("maxFilesPerTrigger", files_per_batch)
              .parquet(path).groupBy("digest")
              .agg(F.max(F.struct("doc_id", "located_in")).alias("keeper"), F.count("*").alias("group_size")))
-    provider = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STATE_STORE}
+    for key, value in _STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         (state.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint")
          .foreachBatch(write).trigger(availableNow=True).start()).awaitTermination()
     finally:
-        spark.conf.set(_PROVIDER, provider) if provider else spark.conf.unset(_PROVIDER)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     updates = spark.read.schema(state.schema).parquet(f"{root}/updates/batch=*")
     return updates.groupBy("digest").agg(F.max("keeper").alias("keeper"), F.max("group_size").alias("group_size"))
 
