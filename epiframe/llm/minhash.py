@@ -12,10 +12,14 @@ from epiframe.llm import rolling
 from epiframe.llm.common import map_batches, partitions, stored, text_bytes
 from epiframe.llm.components import connected_components
 
-CHUNKS, CHUNK = 8, 4  # a signature is 8 chunks of 4 symbols, each symbol 16 bits
-SYMBOLS = CHUNKS * CHUNK
-# With 8 chunks, a pair that differs in at most 15 symbols has a chunk with at most one difference.
-DISTANCE = 2 * CHUNKS - 1
+SYMBOLS = 128  # of 16 bits each
+CHUNKS, CHUNK = 8, 4  # the first 32 symbols are indexed, in 8 chunks of 4
+INDEXED = CHUNKS * CHUNK
+# With 8 chunks, a pair that differs in at most 15 indexed symbols has a chunk with at most one
+# difference. At a similarity of 0.8 more than 15 differ for one pair in 8,000, and most of those
+# still have such a chunk.
+# Over all symbols such a pair differs in 26 on average, and in more than 47 for one in 200,000.
+DISTANCE = 47
 _FACTORS = np.random.default_rng(7).integers(0, 2**64, SYMBOLS, dtype=np.uint64) | np.uint64(1)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -30,7 +34,7 @@ def shingles(data: np.ndarray, width: int = 4) -> np.ndarray:
 
 
 def signature(found: np.ndarray) -> np.ndarray:
-    """16 bits of the smallest hash under each of the 32 hash functions."""
+    """16 bits of the smallest hash under each of the hash functions."""
     low = np.full(SYMBOLS, 2**64 - 1, np.uint64)
     for at in range(0, len(found), 2048):
         np.minimum(low, (found[at:at + 2048, None] * _FACTORS).min(axis=0), out=low)
@@ -52,14 +56,14 @@ def _profile(batch: pa.RecordBatch) -> dict[str, object]:
 def _keys(batch: pa.RecordBatch) -> dict[str, object]:
     """Each chunk with one symbol left out, in all four ways: equal for chunks that differ in one symbol."""
     symbols = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16)
-    chunks = symbols.reshape(-1, CHUNKS, CHUNK).astype(np.uint64)
+    chunks = symbols.reshape(-1, SYMBOLS)[:, :INDEXED].reshape(-1, CHUNKS, CHUNK).astype(np.uint64)
     keys = np.empty((len(chunks), CHUNKS, CHUNK), np.uint64)
     for out in range(CHUNK):
         a, b, c = (chunks[:, :, i] for i in range(CHUNK) if i != out)
         keys[:, :, out] = (a << np.uint64(32)) | (b << np.uint64(16)) | c
-    place = np.arange(SYMBOLS, dtype=np.uint64).reshape(CHUNKS, CHUNK) << np.uint64(48)
+    place = np.arange(INDEXED, dtype=np.uint64).reshape(CHUNKS, CHUNK) << np.uint64(48)
     return {"key": pa.array((keys | place).view(np.int64).ravel()),
-            "doc_id": pa.array(np.repeat(np.asarray(batch.column("doc_id")), SYMBOLS))}
+            "doc_id": pa.array(np.repeat(np.asarray(batch.column("doc_id")), INDEXED))}
 
 
 def _likely(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
@@ -81,6 +85,58 @@ def _likely(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(near, "a long, b long"))
 
 
+def _across(mixed: DataFrame, percent: int, block: int = 1024) -> DataFrame:
+    """Likely pairs between components of one key: (a, b), each once.
+
+    ``mixed`` has key, doc_id, n_shingles, signature, component and the key's
+    largest component with its number of members. Only documents outside the
+    largest component are compared with all others. Both sides come in
+    blocks, so a task holds two blocks of a key whatever its size, and only
+    pairs within the distance leave it.
+    """
+    blocks = F.ceil(F.col("members") / block).cast("int")
+    mine = mixed.withColumn("block", F.pmod(F.hash("doc_id"), blocks))
+    every = F.explode(F.sequence(F.lit(0), blocks - 1))
+    columns = ["key", "i", "j", "left", "doc_id", "n_shingles", "component", "signature"]
+    sides = (mine.where("component <> largest").withColumns({"i": F.col("block"), "left": F.lit(True)})
+             .withColumn("j", every).select(columns)
+             .union(mine.withColumns({"j": F.col("block"), "left": F.lit(False)}).withColumn("i", every)
+                    .select(columns)))
+
+    def pairs(rows: pa.Table) -> pa.RecordBatch:
+        signatures = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint16).reshape(-1, SYMBOLS)
+        key, i, j, left, doc_id, size, component = (np.asarray(rows.column(c)) for c in columns[:-1])
+        starts = np.flatnonzero((np.diff(key, prepend=key[0] - 1) != 0) | (np.diff(i, prepend=-1) != 0)
+                                | (np.diff(j, prepend=-1) != 0))
+        found = [np.zeros((2, 0), np.int64)]
+        for start, end in zip(starts, [*starts[1:], len(key)]):
+            middle = start + int((~left[start:end]).sum())  # the right side sorts first
+            for x in range(middle, end):
+                fits = np.flatnonzero((component[start:middle] != component[x])
+                                      & (100 * np.minimum(size[start:middle], size[x])
+                                         >= percent * np.maximum(size[start:middle], size[x]))) + start
+                near = fits[(signatures[fits] != signatures[x]).sum(axis=1) <= DISTANCE]
+                found.append(np.sort(np.stack([np.full(len(near), doc_id[x]), doc_id[near]]), axis=0))
+        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables(
+                [held, pa.Table.from_batches([batch])])
+            group = np.stack([np.asarray(held.column(c)).astype(np.int64) for c in columns[:3]])
+            others = np.flatnonzero((group != group[:, -1:]).any(axis=0)) if held.num_rows else []
+            if len(others):  # the last group may go on in the next batch
+                yield pairs(held.slice(0, others[-1] + 1))
+                held = held.slice(others[-1] + 1)
+        if held is not None and held.num_rows:
+            yield pairs(held)
+
+    return (sides.repartition(partitions(mixed), "key", "i", "j").sortWithinPartitions("key", "i", "j", "left")
+            .mapInArrow(compare, "a long, b long").distinct())
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, per_block: int = 256) -> DataFrame:
     """Keep pairs whose full shingle sets overlap enough.
 
@@ -154,13 +210,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
                     .withColumn("component", F.coalesce("component", "doc_id")), "near-placed")
     largest = (placed.groupBy("key", "component").agg(F.count("*").alias("n"))
                .groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
-                                   F.count("*").alias("components")).where("components > 1"))
-    mixed = placed.join(largest.select("key", "largest"), "key")
-    apart = mixed.where("component <> largest").select("key", F.col("doc_id").alias("x"), F.col("component").alias("cx"))
-    across = (apart.join(mixed, "key").where("cx <> component")
-              .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")))
-    more = stored(_confirmed(stored(_likely(across, groups, percent), "near-more-pairs"), texts, percent),
-                  "near-more-links")
+                                   F.sum("n").alias("members"), F.count("*").alias("components"))
+               .where("components > 1").drop("components"))
+    mixed = (placed.join(largest, "key")
+             .join(groups.select("doc_id", "n_shingles", "signature"), "doc_id"))
+    across = stored(_across(mixed, percent), "near-more-pairs")
+    more = stored(_confirmed(across, texts, percent), "near-more-links")
     components = connected_components(links.union(more), "near-all") if more.head(1) else known
 
     whole = groups.select("shingle_set", F.col("doc_id").alias("node")).join(components, "node", "left").select(
