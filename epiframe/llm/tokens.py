@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 import zlib
 from functools import lru_cache
@@ -16,7 +17,12 @@ from epiframe.llm import huffman, rolling
 from epiframe.llm.common import map_batches, partitions, running_total, text_bytes
 from epiframe.session import run_path
 
-_SLICE = 32 << 20  # bytes of text worked on at once
+_SLICE = 8 << 20  # bytes of text worked on at once
+_NAMED = 1 << 20  # bytes of text whose words are named at once
+_KNOWN = 400_000  # words that a worker remembers
+
+_SPACE = np.array([32], np.uint8)
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
 class WordEncoder:
@@ -34,6 +40,7 @@ class WordEncoder:
         self.letters = Tokenizer.from_file(path)
         self.letters.normalizer = normalizers.Sequence([])
         self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.known: dict[int, list[int]] = {}  # ids by name, of words that came more than once
 
     def words(self, words: list[str]) -> list[list[int]]:
         out: list[list[int]] = [[]] * len(words)
@@ -56,13 +63,26 @@ class WordEncoder:
 
     def texts(self, texts: list[np.ndarray], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, ``end_id`` after each text, and the number of ids of each text."""
-        data = np.concatenate([*(np.append(t, np.uint8(32)) for t in texts), np.zeros(0, np.uint8)])
+        names, begins, raw = [], [], []
+        for part in _pieces(texts, _NAMED):
+            data = np.concatenate([x for text in part for x in (text, _SPACE)])
+            start, end = rolling.word_spans(data)
+            names.append(rolling.names(rolling.byte_sums(data), start, end))
+            begins.append(start + sum(map(len, raw)))
+            raw.append(data.tobytes())
+        start, raw = np.concatenate(begins), b"".join(raw)
         text_ends = np.cumsum([len(t) + 1 for t in texts])
-        start, end = rolling.word_spans(data)
-        _, first, which = np.unique(rolling.names(rolling.byte_sums(data), start, end),
-                                    return_index=True, return_inverse=True)
-        raw = data.tobytes()
-        coded = self.words([raw[s:e].decode("utf-8") for s, e in zip(start[first].tolist(), end[first].tolist())])
+        found, first, which, times = np.unique(np.concatenate(names), return_index=True, return_inverse=True,
+                                               return_counts=True)
+        coded = [self.known.get(name) for name in found.tolist()]
+        new = [i for i, ids in enumerate(coded) if ids is None]
+        words = [_WORD.match(raw, at)[0].decode("utf-8") for at in start[first[new]].tolist()]
+        if len(self.known) > _KNOWN:
+            self.known.clear()
+        for i, ids in zip(new, self.words(words)):
+            coded[i] = ids
+            if times[i] > 1:
+                self.known[int(found[i])] = ids
         coded.append([end_id])
         lengths = np.fromiter(map(len, coded), np.int64, len(coded))
         flat = np.fromiter((i for ids in coded for i in ids), np.uint32, int(lengths.sum()))
@@ -81,11 +101,11 @@ def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def _pieces(texts: list[np.ndarray]) -> list[list[np.ndarray]]:
-    """Split a batch so that each part has a bounded number of bytes (or one text)."""
+def _pieces(texts: list[np.ndarray], most: int = _SLICE) -> list[list[np.ndarray]]:
+    """Split texts so that each part has a bounded number of bytes (or one text)."""
     parts, size = [[]], 0
     for text in texts:
-        if size + len(text) > _SLICE and parts[-1]:
+        if size + len(text) > most and parts[-1]:
             parts.append([])
             size = 0
         parts[-1].append(text)

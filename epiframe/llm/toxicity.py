@@ -135,9 +135,10 @@ def train(docs: DataFrame, labels: DataFrame, categories: dict[str, Column], max
         k = len(names)
         return ToxicityModel(tuple(names), np.zeros(0, np.uint64), np.zeros((k, 0)), np.zeros((k, k)),
                              np.full(k, -30.0), np.ones(k))
-    score = F.greatest(*scores) if len(scores) > 1 else scores[0]
-    chosen = found.orderBy(score.desc(), "feature").limit(max_features).select("feature").collect()
-    features = np.sort(np.array([r.feature for r in chosen], np.int64).view(np.uint64))
+    found = stored(found, "toxicity-features")
+    chosen = {r.feature for score in scores for r in  # an equal part for each category
+              found.orderBy(score.desc(), "feature").limit(max_features // len(scores)).select("feature").collect()}
+    features = np.sort(np.array(list(chosen), np.int64).view(np.uint64))
 
     def pick(batch: pa.RecordBatch) -> dict[str, object]:
         return {"doc_id": batch.column("doc_id"), **{c: batch.column(c) for c in columns},
