@@ -19,7 +19,8 @@ from epiframe.session import run_path
 
 _SLICE = 8 << 20  # bytes of text worked on at once
 _NAMED = 1 << 20  # bytes of text whose words are named at once
-_KNOWN = 400_000  # words that a worker remembers
+_PACKED = 2 << 20  # bytes of ids packed into one row
+_KNOWN = 200_000  # words that a worker remembers
 
 _SPACE = np.array([32], np.uint8)
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -144,8 +145,9 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 2) ->
     ids = spark.read.schema("doc_id long, ids binary").parquet(f"{path}/ids")
 
     def count(batch: pa.RecordBatch) -> dict[str, object]:
-        found, n = np.unique(np.concatenate([_wide(x) for x in batch.column("ids").to_pylist()]), return_counts=True)
-        return {"id": pa.array(found.astype(np.int64)), "n": pa.array(n.astype(np.int64))}
+        counts = [np.unique(np.concatenate([_wide(x.tobytes()) for x in part]), return_counts=True) for part in _pieces(
+            [np.frombuffer(x, np.uint8) for x in batch.column("ids").to_pylist()])]
+        return {c: pa.array(np.concatenate([x[i] for x in counts]).astype(np.int64)) for i, c in enumerate(("id", "n"))}
 
     rows = map_batches(ids, "id long, n long", count).groupBy("id").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(max((r.id for r in rows), default=0) + 1, np.int64)
@@ -155,13 +157,17 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 2) ->
     spark.createDataFrame([(lengths.tobytes(),)], "lengths binary").write.parquet(f"{path}/codebook")
 
     def pack(batch: pa.RecordBatch) -> dict[str, object]:
-        each = [_wide(x) for x in batch.column("ids").to_pylist()]
-        bits, offsets = huffman.encode(np.concatenate(each), lengths)
-        doc_ids = np.asarray(batch.column("doc_id")).astype("<i8")
-        sizes = np.array([len(x) for x in each], "<i8")
-        return {"first_doc": pa.array([int(doc_ids[0])]), "total": pa.array([int(sizes.sum())]),
-                "doc_ids": pa.array([doc_ids.tobytes()]), "n_tokens": pa.array([sizes.tobytes()]),
-                "bits": pa.array([bits]), "offsets": pa.array([offsets.astype("<i8").tobytes()])}
+        out: dict[str, list] = {c: [] for c in ("first_doc", "total", "doc_ids", "n_tokens", "bits", "offsets")}
+        doc_ids, at = np.asarray(batch.column("doc_id")).astype("<i8"), 0
+        for part in _pieces([np.frombuffer(x, np.uint8) for x in batch.column("ids").to_pylist()], _PACKED):
+            each = [_wide(x.tobytes()) for x in part]
+            bits, offsets = huffman.encode(np.concatenate(each), lengths)
+            sizes = np.array([len(x) for x in each], "<i8")
+            own, at = doc_ids[at:at + len(each)], at + len(each)
+            for c, v in zip(out, (int(own[0]), int(sizes.sum()), own.tobytes(), sizes.tobytes(), bits,
+                                  offsets.astype("<i8").tobytes())):
+                out[c].append(v)
+        return {c: pa.array(v) for c, v in out.items()}
 
     map_batches(ids, _BLOCKS, pack).write.parquet(f"{path}/blocks")
 

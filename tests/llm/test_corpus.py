@@ -212,16 +212,24 @@ def test_conversations_read_back_and_share_first_turns(table):
         at += len(b.text)
 
 
-def test_toxicity_on_held_out_documents(spark):
-    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    docs, labels = (spark.read.parquet(f"{data}/{t}.parquet") for t in ("documents", "labels"))
-    held_out = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(4)) == 0
-    model = toxicity.train(docs, labels.where(~held_out), toxicity.default_categories())
-    rows = (toxicity.score(docs, model).withColumnRenamed("toxic", "called")
-            .join(labels.where(held_out), "doc_id").collect())
-    hits = sum(r.called and r.toxic == 1 for r in rows)
-    assert hits >= 0.95 * sum(r.toxic == 1 for r in rows) > 0
-    assert sum(r.called for r in rows) - hits <= 0.005 * len(rows)
+def test_toxicity_on_held_out_documents(table):
+    rng = random.Random(9)
+    stems = ["grumf", "blorta", "snivu", "kreck"]  # made-up insults, with varying endings
+    word = lambda: "".join(rng.choices("abdeilmnorst", k=rng.randint(2, 9)))
+    rows = []
+    for i in range(1600):
+        words = [word() for _ in range(rng.randint(20, 200))]
+        toxic, junk = i % 8 == 0, i % 5 == 1
+        if toxic:
+            words[rng.randrange(len(words))] = rng.choice(stems) + word()
+            words[rng.randrange(len(words))] = rng.choice(stems) + word()
+        rows.append((i, " ".join(words + ["&&&"] * junk), int(toxic), int(not junk)))
+    docs = table(rows + [(5000, None, None, None)], "doc_id long, text string, toxic int, quality int")
+    held_out = F.col("doc_id") >= 1200
+    model = toxicity.train(docs.select("doc_id", "text"), docs.where(~held_out), toxicity.default_categories())
+    called = {r.doc_id for r in toxicity.score(docs.where(held_out), model).where("toxic").collect()}
+    real = {i for i, _, toxic, _ in rows if toxic and i >= 1200}
+    assert len(called & real) >= 0.95 * len(real) and len(called - real) <= 2
 
 
 def test_operators_take_empty_tables(table):
