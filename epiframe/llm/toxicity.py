@@ -67,10 +67,10 @@ def _fit(rows: _Rows, y: np.ndarray, use: np.ndarray, n_features: int, penalty:
          steps: int = 100) -> tuple[np.ndarray, np.ndarray, float]:
     """Logistic regression by accelerated gradient steps, each weight scaled by how often it is used."""
     held = use.astype(np.float64)
-    curve = np.bincount(rows.index, held[rows.row] * np.maximum(rows.sizes, 1)[rows.row], n_features) / 4 + penalty
-    dense_curve = (np.abs(rows.dense) * np.abs(rows.dense).sum(axis=1, keepdims=True) * held[:, None]).sum(axis=0) + 1
-    dense_curve += (np.abs(rows.dense) * rows.sizes[:, None] * held[:, None]).sum(axis=0) / 4
-    total = float((held * (1 + rows.sizes)).sum()) / 4 + 1
+    # These bounds on the curvature hold for all weights moving at once, so the steps cannot diverge.
+    reach = held * (rows.sizes + np.abs(rows.dense).sum(axis=1) + 1) / 4
+    curve = np.bincount(rows.index, reach[rows.row], n_features) + penalty
+    dense_curve, total = np.abs(rows.dense).T @ reach + penalty, float(reach.sum())
     w, v, b = np.zeros(n_features), np.zeros(rows.dense.shape[1]), float(_log_odds(np.average(y, weights=held)))
     at = (w, v, b)
     for k in range(steps):
@@ -148,7 +148,8 @@ def train(docs: DataFrame, labels: DataFrame, categories: dict[str, Column], max
     rows = sorted(map_batches(sample, "doc_id long, " + ", ".join(f"{c} int" for c in columns) + ", hits binary",
                               pick).collect())
     indexes = [np.frombuffer(r.hits, "<i4") for r in rows]
-    fold = np.arange(len(rows)) % folds
+    # By a hash, since labels may follow the order of the ids.
+    fold = rolling.mix(np.array([r.doc_id for r in rows], np.int64).view(np.uint64)) % np.uint64(folds)
     k, n = len(names), len(features)
     weights, earlier, bias, thresholds = np.zeros((k, n)), np.zeros((k, k)), np.full(k, -30.0), np.ones(k)
     odds = np.zeros((len(rows), 0))
