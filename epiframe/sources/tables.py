@@ -102,13 +102,13 @@ def wide_counts_schema(columns: list[str]) -> T.StructType:
 def read_wide_counts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a wide cumulative-count table with a declared schema.
 
-    Parquet: names come from the footer, the declared schema is then
+    Parquet: names come from the footers of all files, the declared schema is then
     imposed (the scan casts nothing it does not have to). CSV: names come
     from the header line; the public CSV id names are mapped to ours.
     Day columns keep their names; counts are longs, nulls stay null.
     """
     if fmt == "parquet":
-        columns = spark.read.parquet(path).columns
+        columns = spark.read.option("mergeSchema", True).parquet(path).columns
         schema = wide_counts_schema(columns)
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
@@ -141,14 +141,14 @@ def covariates_schema(columns: list[str], keep_all: bool = False) -> T.StructTyp
 def read_covariates(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the long covariate table: location, date and the known measures.
 
-    Only the column names are taken from the file (footer or header); the
+    Only the column names are taken from the files (all footers, or the header); the
     types are declared, so a column of an unexpected type fails the read
     instead of being inferred. Measures are doubles with NaN as null; a
     measure the file lacks is simply not output, and every other column is
     dropped. Repeated rows are kept (see ``clean_covariates``).
     """
     if fmt == "parquet":
-        schema = covariates_schema(spark.read.parquet(path).columns)
+        schema = covariates_schema(spark.read.option("mergeSchema", True).parquet(path).columns)
         raw = spark.read.schema(schema).parquet(path)
     elif fmt == "csv":
         header = spark.read.option("header", True).csv(path).columns

@@ -176,3 +176,18 @@ def test_partition_values_list_only_the_named_inner_partition(spark):
     upsert_partitions(spark.createDataFrame([(9, 202101, 0)], df.schema), path,
                       "report_month", "batch_id")
     assert sorted(r.v for r in spark.read.parquet(path).collect()) == [2, 3, 4, 9]
+
+
+def test_readers_keep_columns_that_only_later_files_have(spark, tmp_path):
+    from epiframe.sources.tables import read_covariates, read_wide_counts
+    wide = "province_state string, country_region string, lat double, lon double, "
+    for i, day in enumerate(("d_2020_01_22", "d_2020_01_23")):
+        spark.createDataFrame([(None, f"c{i}", 0.0, 0.0, i + 5)], f"{wide}{day} long").coalesce(1).write.mode(
+            "append").parquet(f"{tmp_path}/wide")
+    rows = {r.country_region: (r.d_2020_01_22, r.d_2020_01_23)
+            for r in read_wide_counts(spark, f"{tmp_path}/wide").collect()}
+    assert rows == {"c0": (5, None), "c1": (None, 6)}
+    for measure in ("population", "median_age"):
+        spark.sql(f"select 'x' location, date'2020-01-01' date, 1.0D {measure}").write.mode("append").parquet(
+            f"{tmp_path}/covariates")
+    assert {"population", "median_age"} <= set(read_covariates(spark, f"{tmp_path}/covariates").columns)
