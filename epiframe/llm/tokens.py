@@ -139,9 +139,10 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 2) ->
         # Two bytes an id where the vocabulary allows it.
         return {"doc_id": batch.column("doc_id"), "ids": pa.array(map(_narrow, out), pa.binary())}
 
-    wanted = docs.where("doc_id is not null").select("doc_id", "text")
-    (map_batches(wanted, "doc_id long, ids binary", encode)
-     .repartitionByRange(partitions(docs), "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{path}/ids"))
+    # Sorted before encoding: finding the ranges reads its input once more, which must not encode it too.
+    wanted = (docs.where("doc_id is not null").select("doc_id", "text")
+              .repartitionByRange(partitions(docs), "doc_id").sortWithinPartitions("doc_id"))
+    map_batches(wanted, "doc_id long, ids binary", encode).write.parquet(f"{path}/ids")
     ids = spark.read.schema("doc_id long, ids binary").parquet(f"{path}/ids")
 
     def count(batch: pa.RecordBatch) -> dict[str, object]:
