@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from epiframe.functions.epicurve import find_peaks, fit_sir, sir_infected
+from epiframe.functions.epicurve import fit_sir, sir_infected
+from epiframe.functions.peaks import find_peaks
 from epiframe.operators import evaluation, forecast, indicators, panel, risk
 from epiframe.operators.waves import (all_wave_transmission_fits, segment_rows,
                                       wave_peaks, wave_segments, wave_transmission_fit,

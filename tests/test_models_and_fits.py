@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from epiframe.functions.epicurve import find_peaks, fit_sir, sir_infected, sir_sse
+from epiframe.functions.epicurve import fit_sir, sir_infected, sir_sse
+from epiframe.functions.peaks import find_peaks
 from epiframe.operators import hotspots, learn
 from epiframe.operators.indicators import MODEL_FEATURES
 from epiframe.operators.reports import CLUSTER_MEASURES
