@@ -11,7 +11,6 @@ session's checkpoint folder and return a DataFrame over it.
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +20,10 @@ from epiframe.functions.columns import DATE, ENTITY
 from epiframe.operators import (evaluation, forecast, hotspots, indicators, learn, panel, reports,
                                 risk, scoring, waves)
 from epiframe.plans import panels
-from epiframe.session import path_exists, publish_dir, run_path, scratch_path
+from epiframe.session import run_path, stored_once
 from epiframe.sources import tables
-from epiframe.streaming.labels import maintain_feed
+from epiframe.streaming.feed import FeedLedger
+from epiframe.streaming.labels import maintain_feed, maintain_labels
 
 log = logging.getLogger(__name__)
 
@@ -264,22 +264,11 @@ def attach_population(spark: SparkSession, data_dir: str) -> DataFrame:
                                      panels.panel_frame(spark, data_dir))
 
 
-def _fit_or_load(spark: SparkSession, kind: str, key: tuple, fit) -> PipelineModel:
-    """Load the saved model for this input, or fit, save and publish it.
-
-    The model is saved to a private folder and moved into place, so a
-    reader never sees a partly written model; if another job published
-    one first, that one is kept.
-    """
-    path = scratch_path(spark, "models", kind, *map(str, key))
-    if path_exists(spark, path + "/metadata"):
-        return PipelineModel.load(path)
-    model = fit()
-    tmp = f"{path}-tmp-{uuid.uuid4().hex}"
-    model.write().save(tmp)
-    if not publish_dir(spark, tmp, path):
-        return PipelineModel.load(path)
-    return model
+def _fit_or_load(spark: SparkSession, data_dir: str, kind: str, fit, **parameters) -> PipelineModel:
+    """The model fitted to the input as it is now with these parameters, saved the first time."""
+    key = [panels.input_fingerprint(spark, data_dir), *(f"{k}={v}" for k, v in sorted(parameters.items()))]
+    return PipelineModel.load(stored_once(
+        spark, "models", kind, *key, write=lambda path: fit(**parameters).write().save(path)))
 
 
 def _report_metrics(spark: SparkSession, kind: str, key: tuple, metrics: DataFrame) -> DataFrame:
@@ -292,18 +281,18 @@ def _report_metrics(spark: SparkSession, kind: str, key: tuple, metrics: DataFra
 
 def forest_model(spark: SparkSession, data_dir: str, num_trees: int = 200,
                  max_depth: int = 15) -> PipelineModel:
-    """The 7-day forest forecaster, trained once per data folder and saved."""
-    def fit():
+    """The 7-day forest forecaster, trained once for each state of the input and saved."""
+    def fit(**parameters):
         train = regression_split(spark, data_dir).where(F.col("split") == "train")
-        return learn.fit_forest_regressor(train, num_trees=num_trees, max_depth=max_depth)
-    return _fit_or_load(spark, "forest", (data_dir, num_trees, max_depth), fit)
+        return learn.fit_forest_regressor(train, **parameters)
+    return _fit_or_load(spark, data_dir, "forest", fit, num_trees=num_trees, max_depth=max_depth)
 
 
 def boosted_model(spark: SparkSession, data_dir: str, rounds: int = 300) -> PipelineModel:
-    def fit():
+    def fit(**parameters):
         train = regression_split(spark, data_dir).where(F.col("split") == "train")
-        return learn.fit_boosted_regressor(train, rounds=rounds)
-    return _fit_or_load(spark, "boosted", (data_dir, rounds), fit)
+        return learn.fit_boosted_regressor(train, **parameters)
+    return _fit_or_load(spark, data_dir, "boosted", fit, rounds=rounds)
 
 
 def classification_split(spark, data_dir) -> DataFrame:
@@ -315,7 +304,7 @@ def classifier_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     def fit():
         train = classification_split(spark, data_dir).where(F.col("split") == "train")
         return learn.fit_risk_classifier(train)
-    return _fit_or_load(spark, "classifier", (data_dir,), fit)
+    return _fit_or_load(spark, data_dir, "classifier", fit)
 
 
 def _test_predictions(spark, data_dir, model) -> DataFrame:
@@ -473,34 +462,29 @@ def transmission_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Feed streams ----------------------------------------------------------------------------------
 
-def _feed(spark, data_dir):
-    return maintain_feed(spark, tables.table_path(data_dir, "case_feed"),
-                         tables.table_path(data_dir, "covariates"))
+def _feed(spark, data_dir) -> FeedLedger:
+    return maintain_feed(spark, tables.table_path(data_dir, "case_feed"))
 
 
 def feed_panel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country-day panel maintained from the streamed province feed."""
-    ledger, _ = _feed(spark, data_dir)
-    return ledger.panel()
+    return _feed(spark, data_dir).panel()
 
 
 def streaming_risk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk labels maintained from the feed-built panel and the covariates."""
-    _, maintainer = _feed(spark, data_dir)
-    return maintainer.labels()
+    return maintain_labels(spark, tables.table_path(data_dir, "case_feed"),
+                           tables.table_path(data_dir, "covariates")).labels()
 
 
 def feed_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    ledger, _ = _feed(spark, data_dir)
-    return ledger.revisions()
+    return _feed(spark, data_dir).revisions()
 
 
 def late_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    ledger, _ = _feed(spark, data_dir)
-    return ledger.late_reports()
+    return _feed(spark, data_dir).late_reports()
 
 
 def feed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country and month of the streamed feed: how late reports arrive, and the trend."""
-    ledger, _ = _feed(spark, data_dir)
-    return ledger.lateness_profile()
+    return _feed(spark, data_dir).lateness_profile()

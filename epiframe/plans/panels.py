@@ -8,8 +8,6 @@ for later jobs and lets readers skip row groups by entity.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +15,7 @@ from epiframe.functions.columns import DATE, ENTITY
 from epiframe.operators.indicators import FEATURE_COLUMNS, add_features, trim_incomplete
 from epiframe.operators.panel import PANEL_COLUMNS, assemble_panel
 from epiframe.operators.risk import add_risk_labels
-from epiframe.session import (path_exists, path_fingerprint, publish_dir, run_path,
-                              scratch_path)
+from epiframe.session import path_fingerprint, run_path, stored_once
 from epiframe.sources.tables import read_covariates, read_wide_counts, table_path
 
 
@@ -39,19 +36,18 @@ def enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Most jobs start from some projection of this table, so it is computed
     from the wide inputs once and then read back: the many jobs that
-    follow scan a compact long table instead of re-deriving it. The table
-    is keyed by the input paths and their sizes and modification times, so
-    changed input gets a new table. It is written to a private folder and
-    moved into place, so concurrent jobs never see a partial table.
+    follow scan a compact long table instead of re-deriving it. Changed
+    input gets a new table, and an interrupted write is never read.
     """
-    key = [data_dir] + [path_fingerprint(spark, table_path(data_dir, t))
-                        for t in ("confirmed_wide", "deaths_wide", "covariates")]
-    path = scratch_path(spark, "enriched_panel", *key)
-    if not path_exists(spark, path + "/_SUCCESS"):
-        tmp = f"{path}-tmp-{uuid.uuid4().hex}"
-        write_entity_table(build_enriched(spark, data_dir), tmp)
-        publish_dir(spark, tmp, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(stored_once(
+        spark, "enriched_panel", input_fingerprint(spark, data_dir),
+        write=lambda path: write_entity_table(build_enriched(spark, data_dir), path)))
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Changes whenever a file of the panel's input tables does."""
+    return path_fingerprint(spark, *(table_path(data_dir, t)
+                                     for t in ("confirmed_wide", "deaths_wide", "covariates")))
 
 
 def panel_frame(spark: SparkSession, data_dir: str) -> DataFrame:

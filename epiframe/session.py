@@ -12,14 +12,15 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import SparkSession, functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Layout version of everything written under the checkpoint folder; a change
 # of any stored table or stream state gets a new number, so state written by
 # an older layout is never resumed.
-STATE_FORMAT = "4"
+STATE_FORMAT = "5"
 
 
 def build_session(master: str | None = None, app_name: str = "epiframe",
@@ -116,14 +117,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
-def path_fingerprint(spark: SparkSession, path: str) -> str:
-    """Total size and latest modification time under a path, to key derived tables."""
-    hpath, fs = _hadoop_path(spark, path)
-    if not fs.exists(hpath):
-        return "missing"
-    size = fs.getContentSummary(hpath).getLength()
-    newest = max(st.getModificationTime() for st in fs.listStatus(hpath))
-    return f"{size}:{newest}"
+def path_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A hash of the name, size and modification time of every file under the paths.
+
+    It keys what is derived from them. Contents are not read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    found = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{found[0]}:{found[1]}"
 
 
 def partition_values(spark: SparkSession, table: str, column: str, **fixed: object) -> list[str]:
@@ -146,11 +147,20 @@ def partition_values(spark: SparkSession, table: str, column: str, **fixed: obje
     return sorted(set(values))
 
 
-def publish_dir(spark: SparkSession, tmp: str, final: str) -> bool:
-    """Move a freshly written folder into place; False (and the copy removed) if one exists."""
-    src, fs = _hadoop_path(spark, tmp)
-    dst, _ = _hadoop_path(spark, final)
-    if fs.exists(dst) or not fs.rename(src, dst):
-        fs.delete(src, True)
-        return False
-    return True
+def stored_once(spark: SparkSession, kind: str, *key_parts: str, write: Callable[[str], object]) -> str:
+    """The folder that holds what ``write(folder)`` stores for a key, written only the first time.
+
+    Each attempt has a folder of its own, and an empty file beside it marks
+    it as finished. An interrupted attempt has no mark and is never read.
+    Nothing is moved, which on an object store would be a copy. If two jobs
+    finish at once, both folders are whole and later readers agree on one.
+    """
+    base = scratch_path(spark, kind, *key_parts)
+    marks, fs = _hadoop_path(spark, f"{base}/*.done")
+    finished = sorted(status.getPath().getName() for status in fs.globStatus(marks) or [])
+    if finished:
+        return f"{base}/{finished[0].removesuffix('.done')}"
+    path = f"{base}/run-{uuid.uuid4().hex}"
+    write(path)
+    fs.create(_hadoop_path(spark, f"{path}.done")[0], False).close()
+    return path

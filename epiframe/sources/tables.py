@@ -79,20 +79,22 @@ def day_columns(df: DataFrame) -> list[tuple[str, dt.date]]:
     return [(c, parse_day_column(c)) for c in df.columns if c not in WIDE_ID_COLUMNS]
 
 
-def wide_counts_schema(columns: list[str]) -> T.StructType:
+def wide_counts_schema(columns: list[str], fmt: str = "parquet") -> T.StructType:
     """Declare the schema of a wide count table from its column names.
 
     Raises SchemaError naming every id column that is missing and every
-    other column whose name is not a valid day.
+    other column whose name is not a valid day in the form of the format.
     """
+    form, shown = {"parquet": (_PARQUET_DAY, "d_YYYY_MM_DD"), "csv": (_CSV_DAY, "M/d/yy")}[fmt]
     missing = [c for c in WIDE_ID_COLUMNS if c not in columns]
-    bad = [c for c in columns if c not in WIDE_ID_COLUMNS and parse_day_column(c) is None]
+    bad = [c for c in columns if c not in WIDE_ID_COLUMNS
+           and not (form.match(c) and parse_day_column(c))]
     if missing or bad:
         parts = []
         if missing:
             parts.append("missing id columns: " + ", ".join(missing))
         if bad:
-            parts.append("columns that are not days (d_YYYY_MM_DD): " + ", ".join(bad))
+            parts.append(f"columns that are not days ({shown}): " + ", ".join(bad))
         raise SchemaError("wide count table rejected; " + "; ".join(parts))
     fields = [T.StructField(c, WIDE_ID_TYPES[c]) if c in WIDE_ID_TYPES
               else T.StructField(c, T.LongType()) for c in columns]
@@ -114,7 +116,7 @@ def read_wide_counts(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     if fmt == "csv":
         header = spark.read.option("header", True).csv(path).columns
         renamed = [CSV_ID_COLUMNS.get(c, c) for c in header]
-        schema = wide_counts_schema(renamed)
+        schema = wide_counts_schema(renamed, "csv")
         raw = (spark.read.option("header", True).option("mode", "FAILFAST")
                .schema(schema).csv(path))
         return raw

@@ -101,7 +101,6 @@ class FeedLedger:
         self.checkpoint = os.path.join(self.root, "checkpoint")
         self.province_path = os.path.join(self.root, "provinces")
         self.country_path = os.path.join(self.root, "country_days")
-        self.on_batch = []
 
     def source(self) -> DataFrame:
         path = self.feed_path
@@ -130,8 +129,6 @@ class FeedLedger:
             PROVINCE_KEYS)
         upsert_partitions(country_day_rows(current).withColumn("batch_id", F.lit(batch_id)),
                           self.country_path, "batch_id")
-        for hook in self.on_batch:
-            hook(self, batch_id)
 
     def run(self) -> None:
         """Process everything available now, then stop; resumes from the checkpoint."""
@@ -213,9 +210,13 @@ class FeedLedger:
                         "median_delay_hours", "p90_delay_hours", "max_delay_hours",
                         "late_share_change"))
 
-    def changed_entities(self, batch_id: int) -> DataFrame:
-        """Countries with a country-day rewritten by the given batch."""
-        return (self.spark.read.parquet(self.country_path).where(F.col("batch_id") == batch_id)
+    def last_batch(self) -> int | None:
+        """The latest micro-batch that changed the panel; None before the first."""
+        return max(map(int, partition_values(self.spark, self.country_path, "batch_id")), default=None)
+
+    def changed_entities(self, after: int) -> DataFrame:
+        """Countries with a country-day rewritten by a micro-batch later than ``after``."""
+        return (self.spark.read.parquet(self.country_path).where(F.col("batch_id") > after)
                 .select(F.col("country_region").alias(ENTITY)).distinct())
 
 

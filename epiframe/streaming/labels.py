@@ -1,14 +1,18 @@
-"""Keeping risk labels current as feed days arrive.
-
-A hook on the feed ledger's micro-batches: after the panel rows of a batch
-are upserted, only the entities whose days changed are recomputed (their
-whole series, since windows and trimming look across days) and their
-labels are written to a partition named by the batch id. The demographic
-medians are taken over the whole feed panel; when a batch moves a median,
-every entity is recomputed so imputed values stay consistent. Readers see,
-for each entity, the labels of the latest batch that recomputed it, so
-rows that a recomputation no longer produces (for example newly trimmed
-days) disappear.
+"""Keeping risk labels current as feed days arrive and covariates change.
+
+Labels are brought up to date after the feed ledger, from the tables it
+maintains, so the ledger itself never needs covariates. Each update
+recomputes the entities whose days changed since the last one (their whole
+series, since windows and trimming look across days). Of the covariates, risk
+labels use the population only: entities whose own population changed are
+recomputed too, and when the median moves, so are those without one.
+
+An update adds the entities it recomputes (with their own population), their
+labels, and last a one-row summary, each in a partition named by the update's
+number. Only updates with a summary count, so one that failed halfway is done
+again under a new number. Readers see, for each entity, the labels of the
+latest update that recomputed it, so rows that a recomputation no longer
+produces (for example newly trimmed days) disappear.
 """
 
 from __future__ import annotations
@@ -20,14 +24,16 @@ from pyspark.sql import functions as F
 
 from epiframe.functions.columns import ENTITY
 from epiframe.operators.indicators import add_features
-from epiframe.operators.panel import (clean_covariates, enrich_counts, join_static, panel_medians,
-                                      static_covariates)
+from epiframe.operators.panel import enrich_counts, join_static, static_covariates
 from epiframe.operators.risk import add_risk_labels
-from epiframe.session import path_exists, scratch_path
+from epiframe.session import partition_values, path_exists, scratch_path
 from epiframe.sources.tables import read_covariates
-from epiframe.streaming.feed import FeedLedger, upsert_partitions
+from epiframe.streaming.feed import FeedLedger, latest_version
 
 LABEL_COLUMNS = [ENTITY, "date", "risk_points", "risk_label", "risk_label_text"]
+LABEL_SCHEMA = f"{ENTITY} string, date date, risk_points int, risk_label int, risk_label_text string"
+RECOMPUTED_SCHEMA = f"{ENTITY} string, population double"
+SUMMARY_SCHEMA = "feed_batch long, median double"
 
 
 def label_feed_panel(counts: DataFrame, covariates: DataFrame,
@@ -38,71 +44,90 @@ def label_feed_panel(counts: DataFrame, covariates: DataFrame,
 
 
 class LabelMaintainer:
-    """Recomputes and upserts labels of changed entities after each ledger batch."""
+    """Recomputes the labels of entities whose inputs changed."""
 
     def __init__(self, spark: SparkSession, covariates_path: str, root: str):
         self.spark = spark
         self.covariates_path = covariates_path
         self.labels_path = os.path.join(root, "labels")
         self.recomputed_path = os.path.join(root, "recomputed")
-        self.medians_path = os.path.join(root, "medians")
-
-    def _previous_medians(self, batch_id: int) -> dict | None:
-        if not path_exists(self.spark, self.medians_path):
-            return None
-        earlier = (self.spark.read.parquet(self.medians_path)
-                   .where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).limit(1)
-                   .collect())
-        return earlier[0].asDict() if earlier else None
-
-    def __call__(self, ledger: FeedLedger, batch_id: int) -> None:
+        self.summary_path = os.path.join(root, "updates")
+
+    def _read(self, path: str, schema: str) -> DataFrame:
+        """One of the tables, under its declared schema: it may have no rows yet."""
+        schema = f"{schema}, update long"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def _add(self, rows: DataFrame, path: str, number: int) -> None:
+        rows.withColumn("update", F.lit(number)).write.mode("append").partitionBy("update").parquet(path)
+
+    def _latest(self) -> DataFrame:
+        """Each entity's latest finished recomputation: its population then, and the update's number."""
+        finished = self._read(self.summary_path, SUMMARY_SCHEMA).select("update")
+        rows = self._read(self.recomputed_path, RECOMPUTED_SCHEMA).join(finished, "update", "left_semi")
+        return latest_version(rows.withColumnRenamed("update", "batch_id"), [ENTITY]).withColumnRenamed(
+            "batch_id", "update")
+
+    def update(self, ledger: FeedLedger) -> None:
+        """Bring the labels up to date with the ledger's panel and the covariates."""
+        feed_batch = ledger.last_batch()
+        if feed_batch is None:
+            return
         spark = self.spark
+        last = self._read(self.summary_path, SUMMARY_SCHEMA).orderBy(F.col("update").desc()).first()
+        number = 1 + max((int(n) for path in (self.recomputed_path, self.summary_path)
+                          for n in partition_values(spark, path, "update")), default=-1)
         covariates = read_covariates(spark, self.covariates_path)
+        if "population" not in covariates.columns:
+            covariates = covariates.withColumn("population", F.lit(None).cast("double"))
         counts = ledger.panel()
-        changed = ledger.changed_entities(batch_id)
-        whole = join_static(counts.select(ENTITY, "date"),
-                            static_covariates(clean_covariates(covariates)))
-        medians = panel_medians(whole).cache()
-        try:
-            current = medians.collect()[0].asDict()
-            previous = self._previous_medians(batch_id)
-            if previous is not None:
-                previous = {k: v for k, v in previous.items() if k != "batch_id"}
-            scope = counts if previous != current else counts.join(changed, ENTITY, "left_semi")
-            recomputed = scope.select(ENTITY).distinct()
-            labels = label_feed_panel(scope, covariates, medians)
-            upsert_partitions(labels.withColumn("batch_id", F.lit(batch_id)),
-                              self.labels_path, "batch_id")
-            upsert_partitions(recomputed.withColumn("batch_id", F.lit(batch_id)),
-                              self.recomputed_path, "batch_id")
-            upsert_partitions(medians.withColumn("batch_id", F.lit(batch_id)),
-                              self.medians_path, "batch_id")
-        finally:
-            medians.unpersist()
+        population = static_covariates(covariates.select("location", "date", "population"))
+        days = counts.groupBy(ENTITY).agg(F.count("*").alias("days"))
+        own = join_static(days, population)
+        median = own.agg(F.percentile("population", 0.5, F.col("days"))).first()[0]
+
+        known = self._latest().select(ENTITY, F.col("population").alias("before"), F.lit(True).alias("known"))
+        changed = ledger.changed_entities(last.feed_batch if last else -1).withColumn("changed", F.lit(True))
+        median_moved = F.lit(last is None or median != last.median)
+        stale = (own.join(known, ENTITY, "left").join(changed, ENTITY, "left")
+                 .where(F.col("known").isNull() | F.col("changed").isNotNull()
+                        | (F.col("population").isNull() & median_moved)
+                        | ~F.col("population").eqNullSafe(F.col("before")))
+                 .select(ENTITY, "population"))
+        self._add(stale, self.recomputed_path, number)
+        scope = self._read(self.recomputed_path, RECOMPUTED_SCHEMA).where(F.col("update") == number)
+        if not scope.isEmpty():
+            medians = spark.createDataFrame([(median,)], "__median_population double")
+            self._add(label_feed_panel(counts.join(scope, ENTITY, "left_semi"), covariates, medians),
+                      self.labels_path, number)
+        elif last and (last.feed_batch, last.median) == (feed_batch, median):
+            return
+        self._add(spark.createDataFrame([(feed_batch, median)], SUMMARY_SCHEMA), self.summary_path, number)
 
     def labels(self) -> DataFrame:
-        """Current labels: per entity, the rows of the latest batch that recomputed it."""
-        if not path_exists(self.spark, self.recomputed_path):
-            return self.spark.createDataFrame([], "entity string, date date, risk_points int, "
-                                                  "risk_label int, risk_label_text string")
-        latest = (self.spark.read.parquet(self.recomputed_path)
-                  .groupBy(ENTITY).agg(F.max("batch_id").alias("batch_id")))
-        return (self.spark.read.parquet(self.labels_path)
-                .join(latest, [ENTITY, "batch_id"], "left_semi").select(*LABEL_COLUMNS))
+        """Current labels: per entity, the rows of the latest update that recomputed it."""
+        return (self._read(self.labels_path, LABEL_SCHEMA)
+                .join(self._latest(), [ENTITY, "update"], "left_semi").select(*LABEL_COLUMNS))
 
 
-def maintain_feed(spark: SparkSession, feed_path: str, covariates_path: str | None = None,
-                  root: str | None = None) -> tuple[FeedLedger, LabelMaintainer | None]:
-    """Run the feed ledger (and label upkeep when covariates are given) over available input.
+def maintain_feed(spark: SparkSession, feed_path: str, root: str | None = None) -> FeedLedger:
+    """Run the feed ledger over the input available now.
 
-    State lives under the checkpoint root, keyed by the input paths, so a
+    State lives under the checkpoint root, keyed by the feed's path, so a
     second call resumes where the first stopped.
     """
-    root = root or scratch_path(spark, "feed_ledger", feed_path, covariates_path or "")
     ledger = FeedLedger(spark, feed_path, root)
-    maintainer = None
-    if covariates_path is not None:
-        maintainer = LabelMaintainer(spark, covariates_path, root)
-        ledger.on_batch.append(maintainer)
     ledger.run()
-    return ledger, maintainer
+    return ledger
+
+
+def maintain_labels(spark: SparkSession, feed_path: str, covariates_path: str,
+                    root: str | None = None) -> LabelMaintainer:
+    """Run the feed ledger, then bring the risk labels up to date with it and the covariates."""
+    ledger = maintain_feed(spark, feed_path, root)
+    maintainer = LabelMaintainer(spark, covariates_path,
+                                 root or scratch_path(spark, "feed_labels", feed_path, covariates_path))
+    maintainer.update(ledger)
+    return maintainer

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from epiframe.operators import hotspots, panel
 from epiframe.sources.tables import SchemaError, read_covariates, read_wide_counts
 from epiframe.streaming.feed import FeedLedger, batch_feed_panel
-from epiframe.streaming.labels import label_feed_panel, maintain_feed
+from epiframe.streaming.labels import label_feed_panel, maintain_labels
 from epiframe.sources.tables import FEED_SCHEMA
 
 
@@ -151,10 +151,14 @@ def test_label_upkeep_after_restart_equals_a_full_recompute(spark):
                                     "population double, median_age double").write.parquet(cov_path)
     feed_dir = os.path.join(folder, "feed")
     state = tempfile.mkdtemp(prefix="labels-state-")
+    early = [r for r in first if r[3] < day(5)]
+    spark.createDataFrame(early, FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(feed_dir, "a0"))
+    # Five days are too few for a row that survives trimming.
+    assert maintain_labels(spark, os.path.join(feed_dir, "*"), cov_path, state).labels().count() == 0
     spark.createDataFrame(first, FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(feed_dir, "a"))
-    maintain_feed(spark, os.path.join(feed_dir, "*"), cov_path, state)
+    maintain_labels(spark, os.path.join(feed_dir, "*"), cov_path, state)
     spark.createDataFrame(second, FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(feed_dir, "b"))
-    _, maintainer = maintain_feed(spark, os.path.join(feed_dir, "*"), cov_path, state)
+    maintainer = maintain_labels(spark, os.path.join(feed_dir, "*"), cov_path, state)
     got = sorted(tuple(r) for r in maintainer.labels().collect())
     everything = spark.createDataFrame(first + second, FEED_SCHEMA)
     want = sorted(tuple(r) for r in label_feed_panel(
@@ -162,6 +166,18 @@ def test_label_upkeep_after_restart_equals_a_full_recompute(spark):
     assert len(got) == 2 * (40 - 15 - 7)
     assert got == want
 
+    # Only covariates change: X becomes small, Y loses its population and takes the median.
+    new_path = os.path.join(folder, "covariates-new.parquet")
+    (spark.read.parquet(cov_path).withColumn("population", F.when(F.col("location") == "X", 5000.0))
+     .write.parquet(new_path))
+    maintainer = maintain_labels(spark, os.path.join(feed_dir, "*"), new_path, state)
+    changed = sorted(tuple(r) for r in maintainer.labels().collect())
+    assert changed != got
+    assert changed == sorted(tuple(r) for r in label_feed_panel(
+        batch_feed_panel(everything), spark.read.parquet(new_path)).collect())
+    maintain_labels(spark, os.path.join(feed_dir, "*"), new_path, state)
+    assert spark.read.parquet(maintainer.summary_path).count() == 4  # nothing changed, no new update
+
 
 def test_partition_values_list_only_the_named_inner_partition(spark):
     from epiframe.session import partition_values
@@ -191,3 +207,31 @@ def test_readers_keep_columns_that_only_later_files_have(spark, tmp_path):
         spark.sql(f"select 'x' location, date'2020-01-01' date, 1.0D {measure}").write.mode("append").parquet(
             f"{tmp_path}/covariates")
     assert {"population", "median_age"} <= set(read_covariates(spark, f"{tmp_path}/covariates").columns)
+
+
+def test_parquet_days_need_the_parquet_form(spark, tmp_path):
+    (spark.sql("select 'p' province_state, 'c' country_region, 0D lat, 0D lon, 1L `1/2/21`")
+     .write.parquet(f"{tmp_path}/wide"))
+    with pytest.raises(SchemaError, match="1/2/21"):
+        read_wide_counts(spark, f"{tmp_path}/wide")
+
+
+def test_stored_results_are_whole_and_follow_their_input(spark, tmp_path):
+    from epiframe.session import path_fingerprint, stored_once
+    source, tries = f"{tmp_path}/in", []
+
+    def write(path):
+        tries.append(path)
+        spark.range(len(tries)).write.parquet(path)
+        if len(tries) == 1:
+            raise RuntimeError("interrupted")
+
+    def stored():
+        return spark.read.parquet(stored_once(spark, "test", path_fingerprint(spark, source), write=write)).count()
+
+    spark.range(3).write.parquet(source)
+    with pytest.raises(RuntimeError):
+        stored()
+    assert [stored(), stored()] == [2, 2]  # the interrupted attempt is not read, the next one is kept
+    spark.range(3).write.mode("append").parquet(source)
+    assert stored() == 3
