@@ -44,6 +44,12 @@ def text_bytes(column: pa.Array) -> Iterator[np.ndarray]:
         yield data[start:end]
 
 
+def ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of several ranges, one range after another."""
+    total = np.cumsum(sizes)
+    return np.repeat(begins - (total - sizes), sizes) + np.arange(total[-1] if len(total) else 0)
+
+
 def map_batches(df: DataFrame, schema: str,
                 work: Callable[[pa.RecordBatch], dict[str, object]]) -> DataFrame:
     """Turn each Arrow batch into a batch of other columns (a dict of arrays in schema order)."""

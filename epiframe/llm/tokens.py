@@ -7,6 +7,7 @@ import re
 import unicodedata
 import zlib
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from epiframe.llm import huffman, rolling
-from epiframe.llm.common import map_batches, partitions, running_total, text_bytes
+from epiframe.llm.common import map_batches, partitions, ranges, running_total, text_bytes
 from epiframe.session import run_path
 
 _SLICE = 8 << 20  # bytes of text worked on at once
 _NAMED = 1 << 20  # bytes of text whose words are named at once
 _PACKED = 2 << 20  # bytes of ids packed into one row
-_KNOWN = 200_000  # words that a worker remembers
+_KNOWN = 1 << 20  # words that a worker remembers
 
 _SPACE = np.array([32], np.uint8)
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -41,7 +42,9 @@ class WordEncoder:
         self.letters = Tokenizer.from_file(path)
         self.letters.normalizer = normalizers.Sequence([])
         self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.known: dict[int, list[int]] = {}  # ids by name, of words that came more than once
+        # Words met so far, by name: where their ids are in ``flat``, how many, and how often the word came.
+        self.names, self.flat = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.begins, self.lengths, self.times = (np.zeros(0, np.int64) for _ in range(3))
 
     def words(self, words: list[str]) -> list[list[int]]:
         out: list[list[int]] = [[]] * len(words)
@@ -75,27 +78,38 @@ class WordEncoder:
         text_ends = np.cumsum([len(t) + 1 for t in texts])
         found, first, which, times = np.unique(np.concatenate(names), return_index=True, return_inverse=True,
                                                return_counts=True)
-        coded = [self.known.get(name) for name in found.tolist()]
-        new = [i for i, ids in enumerate(coded) if ids is None]
-        words = [_WORD.match(raw, at)[0].decode("utf-8") for at in start[first[new]].tolist()]
-        if len(self.known) > _KNOWN:
-            self.known.clear()
-        for i, ids in zip(new, self.words(words)):
-            coded[i] = ids
-            if times[i] > 1:
-                self.known[int(found[i])] = ids
-        coded.append([end_id])
-        lengths = np.fromiter(map(len, coded), np.int64, len(coded))
-        flat = np.fromiter((i for ids in coded for i in ids), np.uint32, int(lengths.sum()))
-        begins = np.cumsum(lengths) - lengths
+        if len(self.names) > _KNOWN:
+            self.forget()
+        new = np.flatnonzero(~np.isin(found, self.names, assume_unique=True))
+        self.remember(found[new], [_WORD.match(raw, at)[0].decode("utf-8") for at in start[first[new]].tolist()])
+        known = np.searchsorted(self.names, found)
+        self.times[known] += times
+        which = known[which]
         after = np.searchsorted(start, text_ends)  # words up to the end of each text
-        which = np.insert(which, after, len(coded) - 1)
-        size = lengths[which]
-        total = np.cumsum(size)
-        ids = flat[np.repeat(begins[which] - (total - size), size) + np.arange(total[-1] if len(total) else 0)]
-        ends = total[after + np.arange(len(after))]
+        which = np.insert(which, after, len(self.names))
+        size = np.append(self.lengths, 1)[which]
+        ids = np.append(self.flat, np.uint32(end_id))[ranges(np.append(self.begins, len(self.flat))[which], size)]
+        ends = np.cumsum(size)[after + np.arange(len(after))]
         return ids, np.diff(ends, prepend=0)
 
+    def forget(self) -> None:
+        """Drop the less frequent half of the words."""
+        kept = np.sort(np.argpartition(self.times, len(self.times) // 2)[len(self.times) // 2:])
+        self.flat = self.flat[ranges(self.begins[kept], self.lengths[kept])]
+        self.names, self.lengths, self.times = self.names[kept], self.lengths[kept], self.times[kept]
+        self.begins = np.cumsum(self.lengths) - self.lengths
+
+    def remember(self, names: np.ndarray, words: list[str]) -> None:
+        """Encode new words and add them to the table."""
+        coded = self.words(words)
+        lengths = np.fromiter(map(len, coded), np.int64, len(coded))
+        order = np.argsort(every := np.concatenate([self.names, names]), kind="stable")
+        self.names = every[order]
+        self.begins = np.concatenate([self.begins, len(self.flat) + np.cumsum(lengths) - lengths])[order]
+        self.lengths = np.concatenate([self.lengths, lengths])[order]
+        self.times = np.concatenate([self.times, np.zeros_like(lengths)])[order]
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(coded), np.uint32, int(lengths.sum()))])
+
 
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> WordEncoder:

@@ -146,6 +146,15 @@ def test_token_store_round_trip(docs, texts):
         start += len(ids)
 
 
+def test_encoder_forgets_words_without_changing_ids(texts, monkeypatch):
+    encoder = tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    monkeypatch.setattr(tokens, "_KNOWN", 50)
+    for text in texts.values():
+        ids, sizes = encoder.texts([np.frombuffer(text.encode(), np.uint8)], 2)
+        assert ids.tolist() == encoder.full.encode(text, add_special_tokens=False).ids + [2]
+        assert sizes.tolist() == [len(ids)]
+
+
 @pytest.mark.parametrize("kinds", [1, 2, 700])
 def test_huffman_codes_are_limited_and_decode(kinds):
     counts = np.array([int(1.5 ** min(i, 60)) for i in range(kinds)])
