@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from epiframe.llm import rolling
-from epiframe.llm.common import map_batches, partitions, stored, text_bytes
+from epiframe.llm.common import map_batches, partitions, ranges, stored, text_bytes
 from epiframe.llm.components import connected_components
 
 SYMBOLS = 128  # of 16 bits each
@@ -67,7 +67,7 @@ def _keys(batch: pa.RecordBatch) -> dict[str, object]:
 
 
 def _likely(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
-    """Keep distinct pairs (a, b) whose set sizes and signatures allow the similarity."""
+    """Keep pairs (a, b) whose set sizes and signatures allow the similarity."""
     side = profiles.select("doc_id", "n_shingles", "signature")
     left, right = (side.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"),
                                F.col("signature").alias(f"s_{c}")) for c in "ab")
@@ -80,45 +80,64 @@ def _likely(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
                 keep = pa.array((x != y).sum(axis=1) <= DISTANCE)
                 yield pa.RecordBatch.from_arrays([batch.column(c).filter(keep) for c in "ab"], ["a", "b"])
 
-    both = pairs.distinct().join(left, "a").join(right, "b")
+    both = pairs.join(left, "a").join(right, "b")
     return (both.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
             .mapInArrow(near, "a long, b long"))
 
 
-def _across(mixed: DataFrame, percent: int, block: int = 1024) -> DataFrame:
-    """Likely pairs between components of one key: (a, b), each once.
+def _mixed(placed: DataFrame, per_block: int) -> DataFrame:
+    """Members of groups with several components, with the group's largest component and number of blocks.
 
-    ``mixed`` has key, doc_id, n_shingles, signature, component and the key's
-    largest component with its number of members. Only documents outside the
-    largest component are compared with all others. Both sides come in
-    blocks, so a task holds two blocks of a key whatever its size, and only
-    pairs within the distance leave it.
+    ``placed`` has group, doc_id, component and weight; a block holds a total
+    weight of about ``per_block``.
     """
-    blocks = F.ceil(F.col("members") / block).cast("int")
-    mine = mixed.withColumn("block", F.pmod(F.hash("doc_id"), blocks))
-    every = F.explode(F.sequence(F.lit(0), blocks - 1))
-    columns = ["key", "i", "j", "left", "doc_id", "n_shingles", "component", "signature"]
+    groups = (placed.groupBy("group", "component").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"))
+              .groupBy("group").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                                    F.ceil(F.sum("weight") / per_block).cast("int").alias("blocks"),
+                                    F.count("*").alias("components"))
+              .where("components > 1").drop("components"))
+    return placed.join(groups, "group").drop("weight")
+
+
+# Gets the data of the documents on one side; returns a function that tells which of them match a document.
+Matcher = Callable[[list[bytes]], Callable[[bytes], np.ndarray]]
+
+
+def _across(mixed: DataFrame, matcher: Matcher) -> DataFrame:
+    """Pairs (a, b) of components of one group that hold matching documents.
+
+    ``mixed`` has the columns of ``_mixed`` and ``data``. Only documents
+    outside the largest component are compared with all others. Both sides
+    come in blocks, so a task holds two blocks of a group whatever its size.
+    Components that already hang together within a task give no further pair:
+    the pairs connect all that match, and are fewer than the components.
+    """
+    mine = mixed.withColumn("block", F.pmod(F.hash("doc_id"), "blocks"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    columns = ["group", "i", "j", "left", "component", "data"]
     sides = (mine.where("component <> largest").withColumns({"i": F.col("block"), "left": F.lit(True)})
              .withColumn("j", every).select(columns)
              .union(mine.withColumns({"j": F.col("block"), "left": F.lit(False)}).withColumn("i", every)
                     .select(columns)))
 
     def pairs(rows: pa.Table) -> pa.RecordBatch:
-        signatures = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint16).reshape(-1, SYMBOLS)
-        key, i, j, left, doc_id, size, component = (np.asarray(rows.column(c)) for c in columns[:-1])
-        starts = np.flatnonzero((np.diff(key, prepend=key[0] - 1) != 0) | (np.diff(i, prepend=-1) != 0)
+        group, i, j, left, component = (np.asarray(rows.column(c)) for c in columns[:-1])
+        label, data, found = component.copy(), rows.column("data"), []
+        starts = np.flatnonzero((np.diff(group, prepend=group[0] - 1) != 0) | (np.diff(i, prepend=-1) != 0)
                                 | (np.diff(j, prepend=-1) != 0))
-        found = [np.zeros((2, 0), np.int64)]
-        for start, end in zip(starts, [*starts[1:], len(key)]):
+        for start, end in zip(starts, [*starts[1:], len(group)]):
             middle = start + int((~left[start:end]).sum())  # the right side sorts first
+            if middle in (start, end):
+                continue
+            matches = matcher(data.slice(start, middle - start).to_pylist())
+            own = label[start:end]
             for x in range(middle, end):
-                fits = np.flatnonzero((component[start:middle] != component[x])
-                                      & (100 * np.minimum(size[start:middle], size[x])
-                                         >= percent * np.maximum(size[start:middle], size[x]))) + start
-                near = fits[(signatures[fits] != signatures[x]).sum(axis=1) <= DISTANCE]
-                found.append(np.sort(np.stack([np.full(len(near), doc_id[x]), doc_id[near]]), axis=0))
-        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                other = label[start:middle] != label[x]
+                if other.any():
+                    for near in np.unique(label[start:middle][other & matches(data[x].as_py())]):
+                        found.append(sorted((int(near), int(label[x]))))
+                        own[own == near] = label[x]
+        return pa.RecordBatch.from_arrays([pa.array([p[side] for p in found], pa.int64()) for side in (0, 1)], ["a", "b"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -133,10 +152,36 @@ def _across(mixed: DataFrame, percent: int, block: int = 1024) -> DataFrame:
         if held is not None and held.num_rows:
             yield pairs(held)
 
-    return (sides.repartition(partitions(mixed), "key", "i", "j").sortWithinPartitions("key", "i", "j", "left")
+    return (sides.repartition(partitions(mixed), "group", "i", "j").sortWithinPartitions("group", "i", "j", "left")
             .mapInArrow(compare, "a long, b long").distinct())
 
 
+def _near_signatures(right: list[bytes]) -> Callable[[bytes], np.ndarray]:
+    """Match signatures within the distance."""
+    symbols = np.frombuffer(b"".join(right), np.uint16).reshape(-1, SYMBOLS)
+    return lambda data: (symbols != np.frombuffer(data, np.uint16)).sum(axis=1) <= DISTANCE
+
+
+def _similar_texts(percent: int) -> Matcher:
+    """Match texts by their full shingle sets, one text against a whole block at once."""
+    def matcher(right: list[bytes]) -> Callable[[bytes], np.ndarray]:
+        sets = [shingles(np.frombuffer(text, np.uint8)) for text in right]
+        sizes = np.array([len(x) for x in sets])
+        found = np.concatenate(sets)
+        order = np.argsort(found, kind="stable")
+        found, owner = found[order], np.repeat(np.arange(len(sets)), sizes)[order]
+
+        def matches(data: bytes) -> np.ndarray:
+            own = shingles(np.frombuffer(data, np.uint8))
+            first = np.searchsorted(found, own)
+            held = owner[ranges(first, np.searchsorted(found, own, "right") - first)]
+            common = np.bincount(held, minlength=len(sets))
+            return 100 * common >= percent * (sizes + len(own) - common)
+
+        return matches
+    return matcher
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, per_block: int = 256) -> DataFrame:
     """Keep pairs whose full shingle sets overlap enough.
 
@@ -176,12 +221,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Candidates come from a multi-index join: two signatures within the
     distance share at least one chunk with at most one differing symbol, so
-    every such pair meets under one of 32 keys. Documents of one key are first
-    compared with the smallest of them. Where a key then still holds several
-    components, everything outside its largest one is compared with the other
-    components, so no link between groups is missed and a group of very many
-    near copies costs one comparison each. Every link is confirmed on the full
-    sets.
+    every such pair meets under one of 32 keys. Each document is first compared
+    with two of the smallest documents of its keys; links give components.
+    Then the components of one key are joined into clusters wherever two
+    signatures are near, and within a cluster full sets are compared across
+    components, so no link between groups is missed. Neither step writes a row
+    for each pair, however many documents look alike without being linked.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id reachable)
     and kept, one row per document. Null texts are empty; texts without words
@@ -197,26 +242,28 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         F.first("signature").alias("signature")), "near-sets")
     keyed = map_batches(groups.select("doc_id", "signature"), "key long, doc_id long", _keys)
     heads = keyed.groupBy("key").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
-    shared = stored(keyed.join(heads.drop("n"), "key"), "near-shared")
+    shared = stored(keyed.join(heads, "key"), "near-shared")
     texts = stored(docs.join(shared.select("doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]), "near-texts")
 
-    first = _likely(shared.where("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")),
-                    groups, percent)
-    links = stored(_confirmed(stored(first, "near-pairs"), texts, percent), "near-links")
+    heads = (shared.groupBy("doc_id").agg(F.array_distinct(F.array(
+        F.min("head"), F.max_by("head", F.struct("n", "key")))).alias("heads"))
+        .select(F.explode("heads").alias("a"), F.col("doc_id").alias("b")).where("a <> b"))
+    links = stored(_confirmed(stored(_likely(heads, groups, percent), "near-pairs"), texts, percent), "near-links")
     known = connected_components(links, "near-first")
 
     placed = stored(shared.select("key", "doc_id")
                     .join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                     .withColumn("component", F.coalesce("component", "doc_id")), "near-placed")
-    largest = (placed.groupBy("key", "component").agg(F.count("*").alias("n"))
-               .groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
-                                   F.sum("n").alias("members"), F.count("*").alias("components"))
-               .where("components > 1").drop("components"))
-    mixed = (placed.join(largest, "key")
-             .join(groups.select("doc_id", "n_shingles", "signature"), "doc_id"))
-    across = stored(_across(mixed, percent), "near-more-pairs")
-    more = stored(_confirmed(across, texts, percent), "near-more-links")
-    components = connected_components(links.union(more), "near-all") if more.head(1) else known
+    by_key = _mixed(placed.withColumnRenamed("key", "group").withColumn("weight", F.lit(1)), 4096)
+    alike = stored(_across(by_key.join(groups.select("doc_id", F.col("signature").alias("data")), "doc_id"),
+                           _near_signatures), "near-alike")
+    clusters = connected_components(alike, "near-clusters").select(
+        F.col("node").alias("component"), F.col("component").alias("group"))
+    by_cluster = _mixed(placed.select("doc_id", "component").distinct().join(clusters, "component")
+                        .join(groups.select("doc_id", F.col("n_shingles").alias("weight")), "doc_id"), 1_000_000)
+    more = stored(_across(by_cluster.join(texts.select("doc_id", F.col("text").cast("binary").alias("data")), "doc_id"),
+                          _similar_texts(percent)), "near-more-links")
+    components = connected_components(known.toDF("a", "b").union(more), "near-all") if more.head(1) else known
 
     whole = groups.select("shingle_set", F.col("doc_id").alias("node")).join(components, "node", "left").select(
         "shingle_set", F.coalesce("component", "node").alias("component_id"))
