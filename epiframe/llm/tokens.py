@@ -20,6 +20,7 @@ from epiframe.session import run_path
 
 _SLICE = 8 << 20  # bytes of text worked on at once
 _NAMED = 1 << 20  # bytes of text whose words are named at once
+_ENCODED = 10_000  # words given to the tokenizer at once, which holds far more than ids for each
 _PACKED = 2 << 20  # bytes of ids packed into one row
 _KNOWN = 1 << 20  # words that a worker remembers
 
@@ -101,7 +102,7 @@ class WordEncoder:
 
     def remember(self, names: np.ndarray, words: list[str]) -> None:
         """Encode new words and add them to the table."""
-        coded = self.words(words)
+        coded = [ids for at in range(0, len(words), _ENCODED) for ids in self.words(words[at:at + _ENCODED])]
         lengths = np.fromiter(map(len, coded), np.int64, len(coded))
         order = np.argsort(every := np.concatenate([self.names, names]), kind="stable")
         self.names = every[order]
