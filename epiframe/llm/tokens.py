@@ -18,7 +18,7 @@ from epiframe.llm import huffman, rolling
 from epiframe.llm.common import map_batches, partitions, ranges, running_total, text_bytes
 from epiframe.session import run_path
 
-_SLICE = 8 << 20  # bytes of text worked on at once
+_SLICE = 2 << 20  # bytes of text worked on at once
 _NAMED = 1 << 20  # bytes of text whose words are named at once
 _ENCODED = 10_000  # words given to the tokenizer at once, which holds far more than ids for each
 _PACKED = 2 << 20  # bytes of ids packed into one row
