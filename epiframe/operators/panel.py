@@ -103,11 +103,6 @@ def join_cases_deaths(cases: DataFrame, deaths: DataFrame) -> DataFrame:
     return cases.join(deaths, [ENTITY, DATE], "left").select(ENTITY, DATE, "confirmed", "deaths")
 
 
-def clean_covariates(covariates: DataFrame) -> DataFrame:
-    """Drop exact repeats (after NaN has become null)."""
-    return covariates.dropDuplicates()
-
-
 def dynamic_covariates(covariates: DataFrame) -> DataFrame:
     """location, date and the time-varying measures present, one row per distinct row."""
     measures = [m for m in DYNAMIC_MEASURES if m in covariates.columns]
@@ -191,9 +186,8 @@ def enrich_counts(counts: DataFrame, covariates: DataFrame,
     ``medians`` (one row, as from ``panel_medians``) lets a caller impute a
     subset of entities with medians taken over the whole panel.
     """
-    cov = clean_covariates(covariates)
-    panel = forward_fill(join_dynamic(counts, dynamic_covariates(cov)))
-    panel = join_static(panel, static_covariates(cov))
+    panel = forward_fill(join_dynamic(counts, dynamic_covariates(covariates)))
+    panel = join_static(panel, static_covariates(covariates))
     panel = impute_median(panel) if medians is None else fill_with_medians(panel, medians)
     cols = [c for c in PANEL_COLUMNS if c in panel.columns]
     return panel.select(*cols)
@@ -201,10 +195,16 @@ def enrich_counts(counts: DataFrame, covariates: DataFrame,
 
 def assemble_panel(confirmed_wide: DataFrame, deaths_wide: DataFrame,
                    covariates: DataFrame) -> DataFrame:
-    """The enriched panel: country sums, deaths, filled dynamic and imputed static measures."""
+    """The enriched panel: country sums, deaths, filled dynamic and imputed static measures.
+
+    Every country has a row for every day column, so a median over countries
+    equals the one over panel rows, and the panel is not built twice for it.
+    """
     cases = country_counts(confirmed_wide, "confirmed")
     deaths = country_counts(deaths_wide, "deaths")
-    return enrich_counts(join_cases_deaths(cases, deaths), covariates)
+    entities = confirmed_wide.select(F.col("country_region").alias(ENTITY)).distinct()
+    medians = panel_medians(join_static(entities, static_covariates(covariates)))
+    return enrich_counts(join_cases_deaths(cases, deaths), covariates, medians)
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

@@ -11,6 +11,7 @@ session's checkpoint folder and return a DataFrame over it.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from epiframe.functions.columns import DATE, ENTITY
 from epiframe.operators import (evaluation, forecast, hotspots, indicators, learn, panel, reports,
-                                risk, scoring, waves)
+                                response, risk, scoring, waves)
 from epiframe.plans import panels
 from epiframe.session import run_path, stored_once
 from epiframe.sources import tables
@@ -67,7 +68,7 @@ def count_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dynamic_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel.dynamic_covariates(panel.clean_covariates(read_covariates(spark, data_dir)))
+    return panel.dynamic_covariates(read_covariates(spark, data_dir))
 
 
 def static_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -418,6 +419,33 @@ def wave_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return waves.wave_peaks(_series(spark, data_dir))
 
 
+def early_warning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether and how early the risk label warned of each wave; a summary is written beside it."""
+    report = response.early_warnings(_series(spark, data_dir), wave_peaks(spark, data_dir),
+                                     panels.labelled_frame(spark, data_dir))
+    return _with_summary(report, response.warning_summary, "early-warning")
+
+
+def wave_severity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-capita peaks of successive waves beside vaccination; a summary is written beside it."""
+    report = response.wave_severity(wave_peaks(spark, data_dir), panels.feature_frame(spark, data_dir))
+    return _with_summary(report, response.severity_summary, "wave-severity")
+
+
+def policy_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How transmission changes 1 to 28 days after a country tightens its policy."""
+    return response.policy_lag(read_covariates(spark, data_dir), panels.feature_frame(spark, data_dir))
+
+
+def _with_summary(report: DataFrame, summarize: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    spark = report.sparkSession
+    root = run_path(spark, "reports", name)
+    report.write.parquet(f"{root}/rows")
+    report = spark.read.parquet(f"{root}/rows")
+    summarize(report).write.parquet(f"{root}/summary")
+    return report
+
+
 def wave_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     series = _series(spark, data_dir)
     return waves.wave_segments(series, waves.wave_peaks(series))

@@ -147,7 +147,7 @@ def read_covariates(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     types are declared, so a column of an unexpected type fails the read
     instead of being inferred. Measures are doubles with NaN as null; a
     measure the file lacks is simply not output, and every other column is
-    dropped. Repeated rows are kept (see ``clean_covariates``).
+    dropped. Repeated rows are kept.
     """
     if fmt == "parquet":
         schema = covariates_schema(spark.read.option("mergeSchema", True).parquet(path).columns)
