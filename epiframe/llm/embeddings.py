@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -41,16 +42,19 @@ def _window_groups(x: np.ndarray, window: int, threshold: float, block: int = 25
             return top
 
 
-def near_vectors(vectors: DataFrame, threshold: float = 0.9, passes: int = 12, window: int = 64,
+def near_vectors(vectors: DataFrame, threshold: float = 0.9, passes: int = 12, window: int = 512,
                  bits: int = 48, seed: int = 5, block: int = 1024) -> DataFrame:
     """Link vectors whose cosine is ``threshold`` or more, computed in double precision.
 
     Each pass gives every vector a code, one bit for each of ``bits`` random
     hyperplanes, sorts all vectors by code and compares each with the next
-    ``window``. Verified pairs of all passes are united into components. Then
-    every component is compared within itself, block against block, so groups
-    wider than the window get all their links. A close pair is missed only if
-    no pass brings the two near each other or near common neighbours.
+    ``window``. Verified pairs are united into components. Passes with new
+    hyperplanes go on until ``passes`` in a row join no further components, so
+    their number grows with the table and with how crowded its topics are.
+    Then every component is compared within itself, block against block, so
+    groups wider than the window get all their links. The search is random: a
+    close pair can be missed if it would join two components and none of the
+    passes brings them near each other.
 
     Returns vec_id, n_links (other vectors linked directly), component_id (the
     smallest vec_id reachable) and kept, one row per vec_id. Vectors that are
@@ -70,45 +74,54 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, passes: int = 12, w
 
     nodes = stored(map_batches(distinct, "node long, n long, vector binary", raw), "vectors")
 
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            each = batch.column("vector").to_pylist()
-            sizes = np.array([len(v) for v in each])
-            for size in np.unique(sizes):
-                here = np.flatnonzero(sizes == size)
-                part = batch.take(pa.array(here))
-                x = _unit([each[i] for i in here], kind)
-                for k in range(passes):
-                    planes = np.random.default_rng([seed, k]).standard_normal((x.shape[1], bits))
-                    codes = (x @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64)[::-1])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(x), k, np.int32)), pa.array(codes), part.column("node"),
-                         part.column("vector")], ["turn", "code", "node", "vector"])
+    def coder(turns: range) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                each = batch.column("vector").to_pylist()
+                sizes = np.array([len(v) for v in each])
+                for size in np.unique(sizes):
+                    here = np.flatnonzero(sizes == size)
+                    part = batch.take(pa.array(here))
+                    x = _unit([each[i] for i in here], kind)
+                    for k in turns:
+                        planes = np.random.default_rng([seed, k]).standard_normal((x.shape[1], bits))
+                        codes = (x @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64)[::-1])
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.full(len(x), k, np.int32)), pa.array(codes), part.column("node"),
+                             part.column("component"), part.column("vector")],
+                            ["turn", "code", "node", "component", "vector"])
+        return code
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last: list[tuple] = []  # the window before the batch
         for batch in batches:
             now = last + list(zip(batch.column("turn").to_pylist(), batch.column("vector").to_pylist(),
-                                  batch.column("node").to_pylist()))
+                                  batch.column("component").to_pylist()))
             groups = np.array([(turn, len(vector)) for turn, vector, _ in now])
             cuts = np.flatnonzero((np.diff(groups, axis=0) != 0).any(axis=1)) + 1 if len(now) else []
             a, b = [], []
             for start, end in zip([0, *cuts], [*cuts, len(now)]):
                 if end - start > 1:
-                    node = np.array([r[2] for r in now[start:end]])
+                    component = np.array([r[2] for r in now[start:end]])
                     top = _window_groups(_unit([r[1] for r in now[start:end]], kind), window, threshold)
-                    tied = np.flatnonzero(top != np.arange(len(top)))
-                    a.append(node[tied])
-                    b.append(node[top[tied]])
+                    joined = np.flatnonzero(component != component[top])
+                    a.append(component[joined])
+                    b.append(component[top[joined]])
             none = np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*s, none])) for s in (a, b)], ["a", "b"])
             last = now[-window:]
 
     order = ["turn", F.length("vector"), "code", "node"]
-    links = (nodes.mapInArrow(code, "turn int, code long, node long, vector binary")
-             .repartitionByRange(partitions(vectors), *order).sortWithinPartitions(*order)
-             .mapInArrow(compare, "a long, b long"))
-    tied = stored(connected_components(links, "vector-links"), "vector-components")
+    tied = nodes.select("node", F.col("node").alias("component")).where("false")
+    for first in count(0, passes):
+        placed = nodes.join(tied, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "vector")
+        links = stored(placed.mapInArrow(coder(range(first, first + passes)),
+                                         "turn int, code long, node long, component long, vector binary")
+                       .repartitionByRange(partitions(vectors), *order).sortWithinPartitions(*order)
+                       .mapInArrow(compare, "a long, b long").distinct(), "vector-joins")
+        if not links.head(1):
+            break
+        tied = stored(connected_components(tied.toDF("a", "b").union(links), "vector-links"), "vector-components")
 
     # Each component against itself: block pairs, so that a large one is spread over tasks.
     blocks = tied.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
@@ -118,7 +131,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, passes: int = 12, w
                .select("component", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"),
                        "mine", "node", "n", "vector"))
 
-    def count(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+    def count_links(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         x, n = _unit(pdf["vector"].tolist(), kind), pdf["n"].to_numpy()
         first, second = (np.flatnonzero(pdf["mine"].to_numpy() == k) for k in key[1:])
         close = x[first] @ x[second].T >= threshold
@@ -128,7 +141,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, passes: int = 12, w
         return pd.DataFrame({"node": pdf["node"].to_numpy()[np.concatenate([first, second])],
                              "links": np.concatenate([close @ n[second], close.T @ n[first]])})
 
-    counted = (members.groupBy("component", "i", "j").applyInPandas(count, "node long, links long")
+    counted = (members.groupBy("component", "i", "j").applyInPandas(count_links, "node long, links long")
                .groupBy("node").agg(F.sum("links").alias("links")))
     found = (distinct.join(tied, "node", "left").join(counted, "node", "left")
              .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"),

@@ -136,6 +136,20 @@ def test_near_vectors_match_all_pairs(table):
         i: (sum(a == i for a, _ in linked), top[i]) for i in range(len(vectors))}
 
 
+def test_near_vectors_finds_pairs_inside_a_dense_topic(table):
+    rng = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    topic = unit(rng.standard_normal(64))
+    base = unit(np.sqrt(.7) * topic + np.sqrt(.3) * unit(rng.standard_normal((4000, 64))))
+    x = np.concatenate([base, unit(base[:1500] + .455 * unit(rng.standard_normal((1500, 64))))])
+    linked = np.argwhere(np.triu(x @ x.T >= .9, 1))
+    assert len(linked) > 500
+    found = rows_by_id(embeddings.near_vectors(table(
+        [(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")), "vec_id")
+    joined = sum(found[a].component_id == found[b].component_id for a, b in linked.tolist())
+    assert joined >= .995 * len(linked), (joined, len(linked))
+
+
 def test_token_store_round_trip(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     found, start = rows_by_id(tokens.token_store(docs, path)), 0
