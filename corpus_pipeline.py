@@ -27,8 +27,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    kept = minhash.near_duplicates(docs).where("kept").select("doc_id")
+    """Keep one document of each group that shares four fifths of its 5-word shingles."""
+    kept = minhash.near_duplicates(docs, width=5).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def shingles(data: np.ndarray, width: int = 4) -> np.ndarray:
+def shingles(data: np.ndarray, width: int) -> np.ndarray:
     """The distinct ``width``-word shingles of a text, sorted; a shorter text is one shingle."""
     words = rolling.word_names(_LOWER[data])
     if not len(words):
@@ -41,10 +42,10 @@ def signature(found: np.ndarray) -> np.ndarray:
     return (rolling.mix(low) >> np.uint64(48)).astype(np.uint16)
 
 
-def _profile(batch: pa.RecordBatch) -> dict[str, object]:
+def _profile(batch: pa.RecordBatch, width: int) -> dict[str, object]:
     sizes, sets, signatures = [], [], []
     for data in text_bytes(batch.column("text")):
-        found = shingles(data)
+        found = shingles(data, width)
         sizes.append(len(found))
         again = rolling.mix(found ^ np.uint64(0x9E3779B97F4A7C15))
         sets.append(np.array([found.sum(dtype=np.uint64), again.sum(dtype=np.uint64)], np.uint64).tobytes())
@@ -162,17 +163,17 @@ def _near_signatures(right: list[bytes]) -> Callable[[bytes], np.ndarray]:
     return lambda data: (symbols != np.frombuffer(data, np.uint16)).sum(axis=1) <= DISTANCE
 
 
-def _similar_texts(percent: int) -> Matcher:
+def _similar_texts(percent: int, width: int) -> Matcher:
     """Match texts by their full shingle sets, one text against a whole block at once."""
     def matcher(right: list[bytes]) -> Callable[[bytes], np.ndarray]:
-        sets = [shingles(np.frombuffer(text, np.uint8)) for text in right]
+        sets = [shingles(np.frombuffer(text, np.uint8), width) for text in right]
         sizes = np.array([len(x) for x in sets])
         found = np.concatenate(sets)
         order = np.argsort(found, kind="stable")
         found, owner = found[order], np.repeat(np.arange(len(sets)), sizes)[order]
 
         def matches(data: bytes) -> np.ndarray:
-            own = shingles(np.frombuffer(data, np.uint8))
+            own = shingles(np.frombuffer(data, np.uint8), width)
             first = np.searchsorted(found, own)
             held = owner[ranges(first, np.searchsorted(found, own, "right") - first)]
             common = np.bincount(held, minlength=len(sets))
@@ -182,7 +183,7 @@ def _similar_texts(percent: int) -> Matcher:
     return matcher
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, per_block: int = 256) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, width: int, per_block: int = 256) -> DataFrame:
     """Keep pairs whose full shingle sets overlap enough.
 
     The text of ``a`` is sent once for every ``per_block`` partners, ahead of
@@ -201,7 +202,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, per_block: int
             linked = []
             for a, b, data in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(),
                                   text_bytes(batch.column("text"))):
-                found = shingles(data)
+                found = shingles(data, width)
                 if b is None:
                     head = found
                     continue
@@ -216,8 +217,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, per_block: int
             .mapInArrow(confirm, "a long, b long"))
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """Group documents whose 4-word shingle sets have a Jaccard similarity of ``percent`` or more.
+def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 4) -> DataFrame:
+    """Group documents whose ``width``-word shingle sets have a Jaccard similarity of ``percent`` or more.
 
     Candidates come from a multi-index join: two signatures within the
     distance share at least one chunk with at most one differing symbol, so
@@ -235,7 +236,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     profiles = stored(map_batches(docs, "doc_id long, n_shingles long, shingle_set binary, signature binary",
-                                  _profile), "near-profiles")
+                                  partial(_profile, width=width)), "near-profiles")
     # Documents with the same set of shingles count as one from here on.
     groups = stored(profiles.where("n_shingles > 0").groupBy("shingle_set").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
@@ -248,7 +249,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     heads = (shared.groupBy("doc_id").agg(F.array_distinct(F.array(
         F.min("head"), F.max_by("head", F.struct("n", "key")))).alias("heads"))
         .select(F.explode("heads").alias("a"), F.col("doc_id").alias("b")).where("a <> b"))
-    links = stored(_confirmed(stored(_likely(heads, groups, percent), "near-pairs"), texts, percent), "near-links")
+    links = stored(_confirmed(stored(_likely(heads, groups, percent), "near-pairs"), texts, percent, width), "near-links")
     known = connected_components(links, "near-first")
 
     placed = stored(shared.select("key", "doc_id")
@@ -262,7 +263,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     by_cluster = _mixed(placed.select("doc_id", "component").distinct().join(clusters, "component")
                         .join(groups.select("doc_id", F.col("n_shingles").alias("weight")), "doc_id"), 1_000_000)
     more = stored(_across(by_cluster.join(texts.select("doc_id", F.col("text").cast("binary").alias("data")), "doc_id"),
-                          _similar_texts(percent)), "near-more-links")
+                          _similar_texts(percent, width)), "near-more-links")
     components = connected_components(known.toDF("a", "b").union(more), "near-all") if more.head(1) else known
 
     whole = groups.select("shingle_set", F.col("doc_id").alias("node")).join(components, "node", "left").select(

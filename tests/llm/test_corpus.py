@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from epiframe.llm import chat, embeddings, exact, huffman, minhash, mixing, packing, passages, suffixes, tokens, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -255,6 +256,13 @@ def test_toxicity_on_held_out_documents(table):
     assert len(called & real) >= 0.95 * len(real) and len(called - real) <= 2
 
 
+def test_pipeline_keeps_texts_that_share_too_few_five_word_shingles(spark, table):
+    words = [f"w{i}" for i in range(40)]
+    edited = [*words[:20], "changed", *words[21:]]  # 33 of 41 shingles of 4 words are shared, 31 of 41 of 5 words
+    docs = table([(1, " ".join(words), "a", ""), (2, " ".join(edited), "a", ""), (3, " ".join(words[:39]), "a", "")], SCHEMA)
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {1, 2}
+
+
 def test_operators_take_empty_tables(table):
     empty = table([], SCHEMA)
     for job in (exact.exact_duplicates, minhash.near_duplicates, suffixes.remove_repeats, passages.remove_passages,
