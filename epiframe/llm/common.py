@@ -60,7 +60,7 @@ def map_batches(df: DataFrame, schema: str,
     return df.mapInArrow(run, schema)
 
 
-def running_total(df: DataFrame, order: list[str], value: str, name: str, kind: str) -> DataFrame:
+def running_total(df: DataFrame, order: list[str | Column], value: str, name: str, kind: str) -> DataFrame:
     """Add the sum of ``value`` over all rows that come earlier in a global order.
 
     The order must be total (end in a unique column). Rows are range-sorted,

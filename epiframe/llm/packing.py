@@ -96,8 +96,11 @@ def pack(items: DataFrame, capacity: int = 2048, max_sources: int = 4, per_task:
         bins = best_fit(pdf["size"].tolist(), pdf["_cluster"].tolist(), pdf["_source"].tolist(),
                         capacity, max_sources)
         pdf["bin_id"] = [(int(key[0]) << 32) + b for b in bins]
+        pdf["doc_id"] = pdf["doc_id"].astype("Int64").where(pdf["_named"])
         return pdf[["doc_id", "piece", "start", "size", "source", "cluster", "bin_id"]]
 
+    # pandas would turn a column of ids with a null into floats, which round large ids.
+    pieces = pieces.withColumn("_named", F.col("doc_id").isNotNull()).fillna(0, ["doc_id"])
     return (pieces.groupBy(F.pmod(F.xxhash64("doc_id", "piece", "_draw"), F.lit(groups)).alias("_group"))
             .applyInPandas(run, "doc_id long, piece int, start long, size long, source string, "
                                 "cluster long, bin_id long"))

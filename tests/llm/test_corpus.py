@@ -263,6 +263,19 @@ def test_pipeline_keeps_texts_that_share_too_few_five_word_shingles(spark, table
     assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {1, 2}
 
 
+def test_pipeline_keeps_texts_with_a_shared_doc_id_or_none(spark, table):
+    ids = {"one two": 2**60 + 1, "three four": 2**60 + 1, "five six": None, "seven eight": None, "nine ten": 3}
+    docs = table([(i, t, "a", "") for t, i in [*ids.items(), *ids.items(), ("nine ten", None)]], SCHEMA)
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
+        docs = stage(spark, docs, "").localCheckpoint()
+        assert sorted((r.text, r.doc_id) for r in docs.collect()) == sorted(ids.items())
+    mixed = corpus_pipeline.mix(spark, docs, "").localCheckpoint()
+    # The mix takes one and a half times the words: every text once, and two of the five again.
+    assert mixed.count() == 7 and {(r.text, r.doc_id) for r in mixed.collect()} == set(ids.items())
+    packed = corpus_pipeline.pack(spark, mixed, "").collect()
+    assert len(packed) == 7 and {r.doc_id for r in packed} == set(ids.values())
+
+
 def test_operators_take_empty_tables(table):
     empty = table([], SCHEMA)
     for job in (exact.exact_duplicates, minhash.near_duplicates, suffixes.remove_repeats, passages.remove_passages,
