@@ -14,13 +14,12 @@ from epiframe.llm.common import map_batches, partitions, ranges, stored, text_by
 from epiframe.llm.components import connected_components
 
 SYMBOLS = 128  # of 16 bits each
-CHUNKS, CHUNK = 8, 4  # the first 32 symbols are indexed, in 8 chunks of 4
+CHUNKS, CHUNK = 24, 4  # the first 96 symbols are indexed, in 24 chunks of 4
 INDEXED = CHUNKS * CHUNK
-# With 8 chunks, a pair that differs in at most 15 indexed symbols has a chunk with at most one
-# difference. At a similarity of 0.8 more than 15 differ for one pair in 8,000, and most of those
-# still have such a chunk.
-# Over all symbols such a pair differs in 26 on average, and in more than 47 for one in 200,000.
-DISTANCE = 47
+# A pair that differs in at most 47 symbols has a chunk with at most one difference, since two in
+# each of the 24 chunks would make 48. At a similarity of 0.8 a pair differs in 26 on average, and
+# in more than 47 for one in 200,000.
+DISTANCE = 2 * CHUNKS - 1
 _FACTORS = np.random.default_rng(7).integers(0, 2**64, SYMBOLS, dtype=np.uint64) | np.uint64(1)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -222,7 +221,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 4) -> DataF
 
     Candidates come from a multi-index join: two signatures within the
     distance share at least one chunk with at most one differing symbol, so
-    every such pair meets under one of 32 keys. Each document is first compared
+    every such pair meets under one of 96 keys. Each document is first compared
     with two of the smallest documents of its keys; links give components.
     Then the components of one key are joined into clusters wherever two
     signatures are near, and within a cluster full sets are compared across

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +85,19 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {i: (len(sets[i]), top[i]) for i in sets}
 
 
+def test_signatures_within_the_distance_share_a_key():
+    rng = np.random.default_rng(6)
+    one = rng.integers(0, 2**15, 128).astype(np.uint16)
+    for first in range(0, 128, 4):
+        # Two differences in each of 23 chunks in a row, and one more.
+        other, at = one.copy(), (first + np.arange(0, 92, 4)) % 128
+        other[np.concatenate([at, at + 1, [(first + 92) % 128]])] += 2**15
+        assert (one != other).sum() == 47 <= minhash.DISTANCE
+        keys = minhash._keys(pa.RecordBatch.from_pydict({"doc_id": [1, 2], "signature": [one.tobytes(), other.tobytes()]}))
+        found = np.asarray(keys["key"]).reshape(2, -1)
+        assert np.intersect1d(*found).size
+
+
 def test_repeated_bytes_match_all_positions(docs, texts):
     raw = {i: t.encode() for i, t in texts.items()}
     seen = {}
