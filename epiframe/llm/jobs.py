@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from epiframe.llm import (embeddings, exact, minhash, mixing, packing, passages, suffixes, tokens, toxicity)
+from epiframe.llm import (bpe, centroids, divergence, embeddings, exact, minhash, mixing, packing, passages, suffixes,
+                          tokens, toxicity)
 from epiframe.llm.common import n_words
 from epiframe.sources.tables import table_path
 
@@ -57,8 +58,11 @@ def token_store(spark: SparkSession, data_dir: str, tokenizer: str | None = None
     ``tokenizer`` is a tokenizers file that drops white space; by default
     word_bpe_49k.json in the folder that TOKENIZER_DIR names.
     """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return tokens.token_store(_documents(spark, data_dir), path)
+    return tokens.token_store(_documents(spark, data_dir), tokenizer or _default_tokenizer())
+
+
+def _default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +79,21 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document by a classifier chain trained on the labels table."""
     docs = _documents(spark, data_dir)
     return toxicity.score(docs, toxicity_model(spark, docs, data_dir))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the wording of each source differs from its language's and from other sources'."""
+    return divergence.source_divergence(_documents(spark, data_dir))
+
+
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings of 64 components in 40 clusters, after five rounds of moving the centroids."""
+    return centroids.centroid_clusters(spark.read.parquet(table_path(data_dir, "embeddings")))
+
+
+def encoded_and_decoded(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Number and checksum of each document's token ids, and the checksum of the text decoded from them."""
+    path = tokenizer or _default_tokenizer()
+    texts = bpe.decode(bpe.encode(_documents(spark, data_dir), path), path)
+    return texts.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

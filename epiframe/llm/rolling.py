@@ -15,6 +15,7 @@ per position.
 
 from __future__ import annotations
 
+import hashlib
 from functools import lru_cache
 
 import numpy as np
@@ -22,6 +23,7 @@ import numpy as np
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
 _POSITION_BITS = 24
+_LONG_WORD = 24  # bytes
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _BYTE_VALUES = np.random.default_rng(20240229).integers(0, 2**64, 256, dtype=np.uint64)
@@ -85,10 +87,21 @@ def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def names_of_words(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One name for each word [start, end).
+
+    Long words get a digest: sums of powers are equal for some pairs of long
+    strings that repeat two symbols in a regular pattern.
+    """
+    found = names(byte_sums(data), start, end)
+    for i in np.flatnonzero(end - start > _LONG_WORD).tolist():
+        found[i] = int.from_bytes(hashlib.blake2b(data[start[i]:end[i]].tobytes(), digest_size=8).digest(), "little")
+    return found
+
+
 def word_names(data: np.ndarray) -> np.ndarray:
     """One name per word of a text."""
-    start, end = word_spans(data)
-    return names(byte_sums(data), start, end)
+    return names_of_words(data, *word_spans(data))
 
 
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:

@@ -52,10 +52,13 @@ class WordEncoder:
         plain, marks, stems, rest = [], [], [], []
         for i, word in enumerate(words):
             stem = word.rstrip(",.")
-            # A sigma's lower case depends on its neighbours in Python, not in the tokenizer.
-            if stem.isalpha() and "Σ" not in stem and (stem.isascii() or unicodedata.is_normalized("NFC", stem)):
+            lower = stem.lower()
+            # A sigma's lower case depends on its neighbours in Python, not in the tokenizer. The lower case of a
+            # letter may hold a mark that is none (the dot of a Turkish capital i), where the tokenizer splits.
+            if stem.isalpha() and lower.isalpha() and "Σ" not in stem and (
+                    stem.isascii() or unicodedata.is_normalized("NFC", stem)):
                 plain.append(i)
-                stems.append(stem.lower())
+                stems.append(lower)
                 marks.append(word[len(stem):])
             else:
                 rest.append(i)
@@ -69,10 +72,10 @@ class WordEncoder:
     def texts(self, texts: list[np.ndarray], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, ``end_id`` after each text, and the number of ids of each text."""
         names, begins, raw = [], [], []
-        for part in _pieces(texts, _NAMED):
+        for part in slices(texts, _NAMED):
             data = np.concatenate([x for text in part for x in (text, _SPACE)])
             start, end = rolling.word_spans(data)
-            names.append(rolling.names(rolling.byte_sums(data), start, end))
+            names.append(rolling.names_of_words(data, start, end))
             begins.append(start + sum(map(len, raw)))
             raw.append(data.tobytes())
         start, raw = np.concatenate(begins), b"".join(raw)
@@ -117,7 +120,7 @@ def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def _pieces(texts: list[np.ndarray], most: int = _SLICE) -> list[list[np.ndarray]]:
+def slices(texts: list[np.ndarray], most: int = _SLICE) -> list[list[np.ndarray]]:
     """Split texts so that each part has a bounded number of bytes (or one text)."""
     parts, size = [[]], 0
     for text in texts:
@@ -146,7 +149,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 2) ->
 
     def encode(batch: pa.RecordBatch) -> dict[str, object]:
         out = []
-        for part in _pieces(list(text_bytes(batch.column("text")))):
+        for part in slices(list(text_bytes(batch.column("text")))):
             ids, sizes = _encoder(tokenizer).texts(part, end_id)
             ends = np.cumsum(sizes) * 4
             raw = ids.astype("<u4").tobytes()
@@ -161,7 +164,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 2) ->
     ids = spark.read.schema("doc_id long, ids binary").parquet(f"{path}/ids")
 
     def count(batch: pa.RecordBatch) -> dict[str, object]:
-        counts = [np.unique(np.concatenate([_wide(x.tobytes()) for x in part]), return_counts=True) for part in _pieces(
+        counts = [np.unique(np.concatenate([_wide(x.tobytes()) for x in part]), return_counts=True) for part in slices(
             [np.frombuffer(x, np.uint8) for x in batch.column("ids").to_pylist()])]
         return {c: pa.array(np.concatenate([x[i] for x in counts]).astype(np.int64)) for i, c in enumerate(("id", "n"))}
 
@@ -175,7 +178,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 2) ->
     def pack(batch: pa.RecordBatch) -> dict[str, object]:
         out: dict[str, list] = {c: [] for c in ("first_doc", "total", "doc_ids", "n_tokens", "bits", "offsets")}
         doc_ids, at = np.asarray(batch.column("doc_id")).astype("<i8"), 0
-        for part in _pieces([np.frombuffer(x, np.uint8) for x in batch.column("ids").to_pylist()], _PACKED):
+        for part in slices([np.frombuffer(x, np.uint8) for x in batch.column("ids").to_pylist()], _PACKED):
             each = [_wide(x.tobytes()) for x in part]
             bits, offsets = huffman.encode(np.concatenate(each), lengths)
             sizes = np.array([len(x) for x in each], "<i8")
