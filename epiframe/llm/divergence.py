@@ -5,9 +5,9 @@ number. Tasks count the chunks of their documents, each chunk is split into
 terms once for the whole corpus, and the counts of chunks become counts of
 terms by a join. No row per word of a text is ever shuffled.
 
-Whether a term is in enough documents is decided exactly without keeping all
-its documents: a task that sees a chunk in that many says so, and only for
-chunks that are rarer does it name the documents.
+Whether a term is in enough documents mostly follows from the documents of its
+chunks: one chunk in enough of them decides it, and so do all chunks together
+in too few. Only the documents of terms in between are compared by name.
 """
 
 from __future__ import annotations
@@ -21,8 +21,10 @@ from epiframe.llm.common import map_batches, ranges, stored
 
 # A term is a run of ASCII letters and of all characters beyond ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+_OUTSIDE = "".join(c for c in map(chr, range(128)) if not c.isalpha())
 
-_CHUNKS = "lang string, source string, chunk string, n long, many boolean, documents array<long>"
+_CHUNKS = ("lang string, chunk string, counts array<struct<source: string, n: long>>, in_docs long, "
+           "documents array<long>")
 GROUP = ["lang", "source"]
 
 
@@ -34,10 +36,10 @@ def _starts(*columns: np.ndarray) -> np.ndarray:
 
 
 def count_chunks(docs: DataFrame, min_docs: int) -> DataFrame:
-    """Occurrences of each chunk by source, counted in each Arrow batch on its own.
+    """Each chunk's occurrences by source and its number of documents, counted in each Arrow batch on its own.
 
-    ``many`` tells that ``min_docs`` documents of the batch and language have
-    the chunk; if not, ``documents`` names those of the source.
+    Chunks are in lower case, without characters at their ends that no term
+    holds. ``documents`` names the documents if they are fewer than ``min_docs``.
     """
     def count(batch: pa.RecordBatch) -> dict[str, object]:
         # Documents in order of language and source, so that each group's lie together.
@@ -46,22 +48,26 @@ def count_chunks(docs: DataFrame, min_docs: int) -> DataFrame:
         lang_of, source_of = (np.asarray(c.indices) for c in (lang, source))
         chunks = pc.ascii_split_whitespace(pc.ascii_lower(table["text"])).combine_chunks()
         owner = np.repeat(np.arange(len(table)), np.asarray(chunks.value_lengths()))
-        words = chunks.flatten().dictionary_encode()
-        pairs, times = np.unique(np.asarray(words.indices).astype(np.int64) * len(table) + owner, return_counts=True)
+        found = chunks.flatten().dictionary_encode()
+        words = pc.ascii_trim(found.dictionary, characters=_OUTSIDE).dictionary_encode()
+        word = np.asarray(words.indices)[np.asarray(found.indices)].astype(np.int64)
+        held = np.asarray(pc.binary_length(words.dictionary))[word] > 0
+        if not held.any():
+            return {c: pa.array([]) for c in ("lang", "chunk", "counts", "in_docs", "documents")}
+        pairs, times = np.unique(word[held] * len(table) + owner[held], return_counts=True)
         word, doc = np.divmod(pairs, len(table))
-        if not len(word):
-            return {c: pa.array([]) for c in ("lang", "source", "chunk", "n", "many", "documents")}
         by_lang, by_source = _starts(word, lang_of[doc]), _starts(word, lang_of[doc], source_of[doc])
-        in_lang = np.diff(by_lang, append=len(word))
-        many = in_lang[np.searchsorted(by_lang, by_source, side="right") - 1] >= min_docs
-        listed = np.where(many, 0, np.diff(by_source, append=len(word)))
-        first = doc[by_source]
-        ids = np.asarray(table["id"])[doc[ranges(by_source, listed)]]
-        return {"lang": lang.dictionary.take(pa.array(lang_of[first])),
-                "source": source.dictionary.take(pa.array(source_of[first])),
-                "chunk": words.dictionary.take(pa.array(word[by_source])),
-                "n": pa.array(np.add.reduceat(times, by_source)), "many": pa.array(many),
-                "documents": pa.ListArray.from_arrays(np.append(0, np.cumsum(listed)).astype(np.int32), pa.array(ids))}
+        in_docs = np.diff(by_lang, append=len(word))
+        counts = pa.StructArray.from_arrays([source.dictionary.take(pa.array(source_of[doc[by_source]])),
+                                             pa.array(np.add.reduceat(times, by_source))], ["source", "n"])
+        named = np.where(in_docs < min_docs, in_docs, 0)
+        lists = lambda ends, values: pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)
+        return {"lang": lang.dictionary.take(pa.array(lang_of[doc[by_lang]])),
+                "chunk": words.dictionary.take(pa.array(word[by_lang])),
+                "counts": lists(np.searchsorted(by_source, np.append(by_lang, len(word))), counts),
+                "in_docs": pa.array(in_docs),
+                "documents": lists(np.append(0, np.cumsum(named)),
+                                   pa.array(np.asarray(table["id"])[doc[ranges(by_lang, named)]]))}
 
     return map_batches(docs, _CHUNKS, count)
 
@@ -80,19 +86,24 @@ def _gap(p, q):
 def term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
     """Occurrences of each term by language and source, for terms in at least ``min_docs`` documents of the language."""
     chunks = stored(count_chunks(docs, min_docs), "divergence-chunks")
+    in_docs = stored(chunks.groupBy("chunk", "lang").agg(F.sum("in_docs").alias("in_docs")), "divergence-documents")
     # Each distinct chunk is split once; "times" is how often it holds the term.
-    terms = stored(chunks.select("chunk").distinct()
-                   .select("chunk", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
-                   .groupBy("chunk", "term").agg(F.count("*").alias("times")), "divergence-terms")
-    # Summed before the join: a frequent chunk has a row for each source, not one for each task.
-    totals = chunks.groupBy(*GROUP, "chunk").agg(F.sum("n").alias("n"), F.max("many").alias("many"))
-    counts = stored(totals.join(terms, "chunk").groupBy(*GROUP, "term").agg(
-        F.sum(F.col("n") * F.col("times")).alias("count"), F.max("many").alias("many")), "divergence-counts")
-    sure = counts.where("many").select("lang", "term").distinct()
-    rare = (chunks.where(~F.col("many")).select("lang", "chunk", F.explode("documents").alias("document")).distinct()
-            .join(terms, "chunk").groupBy("lang", "term").agg(F.count_distinct("document").alias("n"))
-            .where(F.col("n") >= min_docs).select("lang", "term"))
-    return counts.drop("many").join(sure.union(rare).distinct(), ["lang", "term"], "left_semi")
+    terms = (in_docs.select("chunk").distinct()
+             .select("chunk", F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term"))
+             .groupBy("chunk", "term").agg(F.count("*").alias("times")))
+    terms = stored(in_docs.join(terms, "chunk"), "divergence-terms")
+    bounds = terms.groupBy("lang", "term").agg(F.max("in_docs").alias("least"), F.sum("in_docs").alias("most"))
+    bounds = stored(bounds.where(F.col("most") >= min_docs), "divergence-bounds")
+    unclear = terms.join(bounds.where(F.col("least") < min_docs), ["lang", "term"], "left_semi")
+    counted = (chunks.select("lang", "chunk", "documents")
+               .join(unclear.select("lang", "chunk", "term"), ["lang", "chunk"])
+               .select("lang", "term", F.explode("documents").alias("document"))
+               .groupBy("lang", "term").agg(F.count_distinct("document").alias("n")).where(F.col("n") >= min_docs))
+    kept = bounds.where(F.col("least") >= min_docs).select("lang", "term").union(counted.select("lang", "term"))
+    return (chunks.select("lang", "chunk", "counts")
+            .join(terms.join(kept, ["lang", "term"], "left_semi").select("lang", "chunk", "term", "times"), ["lang", "chunk"])
+            .select("lang", "term", "times", F.inline("counts"))
+            .groupBy(*GROUP, "term").agg(F.sum(F.col("n") * F.col("times")).alias("count")))
 
 
 def _compare(cells: DataFrame) -> DataFrame:
