@@ -18,9 +18,8 @@ that its side has too.
 from __future__ import annotations
 
 import json
-import os
 import unicodedata
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,23 +38,37 @@ class Joiner:
     """Cuts texts and joins the ids of their pieces, for a tokenizer whose model marks word ends."""
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        self.full = Tokenizer.from_file(path)
+        self.encoder = WordEncoder(path)
+        self.full = self.encoder.full
         parts = json.loads(self.full.to_str())
-        mark = parts["model"].get("end_of_word_suffix")
-        if not mark:
+        self.mark = parts["model"].get("end_of_word_suffix")
+        if not self.mark:
             raise ValueError(f"{path}: the tokenizer's model marks no word ends")
         self.added = [t["content"] for t in parts["added_tokens"]]
-        # The model alone, for words that are split and normalised: ended ones, and one that goes on after the window.
-        parts |= {"normalizer": None, "pre_tokenizer": None}
-        self.ended = Tokenizer.from_str(json.dumps(parts))
-        parts["model"]["end_of_word_suffix"] = None
-        self.unended = Tokenizer.from_str(json.dumps(parts))
-        # Each id's characters, with a space after a word's end; no word holds a space.
-        self.characters = [""] * self.full.get_vocab_size()
+
+    def _model(self, mark: str | None) -> Tokenizer:
+        """The model alone, for words that are normalised and split."""
+        parts = json.loads(self.full.to_str()) | {"normalizer": None, "pre_tokenizer": None}
+        parts["model"]["end_of_word_suffix"] = mark
+        return Tokenizer.from_str(json.dumps(parts))
+
+    @cached_property
+    def ended(self) -> Tokenizer:
+        return self._model(self.mark)
+
+    @cached_property
+    def unended(self) -> Tokenizer:
+        """For a word that goes on after the window."""
+        return self._model(None)
+
+    @cached_property
+    def characters(self) -> list[str]:
+        """Each id's characters, with a space after a word's end; no word holds a space."""
+        found = [""] * self.full.get_vocab_size()
         for token, i in self.full.get_vocab().items():
-            self.characters[i] = (token if token in self.added else token.removesuffix(mark)) + (
-                " " if token in self.added or token.endswith(mark) else "")
+            whole = token in self.added
+            found[i] = token + " " if whole else token.removesuffix(self.mark) + " " * token.endswith(self.mark)
+        return found
 
     def words(self, text: str) -> list[str]:
         return [word for word, _ in self.full.pre_tokenizer.pre_tokenize_str(self.full.normalizer.normalize_str(text))]
@@ -116,35 +129,42 @@ def _joiner(path: str) -> Joiner:
     return Joiner(path)
 
 
-@lru_cache(maxsize=2)
-def _encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
-
-
-def _encode(batch: pa.RecordBatch, tokenizer: str) -> pa.Array:
+def _encode(batch: pa.RecordBatch, tokenizer: str) -> list[bytes]:
     """The ids of each text as little-endian unsigned 32-bit integers."""
     out = []
     for part in slices(list(text_bytes(batch.column("text")))):
-        ids, sizes = _encoder(tokenizer).texts(part, 0)
+        ids, sizes = _joiner(tokenizer).encoder.texts(part, 0)
         raw, ends = ids.astype("<u4").tobytes(), np.cumsum(sizes) * 4
         out += [raw[end - 4 * size:end - 4] for size, end in zip(sizes.tolist(), ends.tolist())]
-    return pa.array(out, pa.binary())
+    return out
 
 
-def encode(docs: DataFrame, tokenizer: str, piece: int = PIECE) -> DataFrame:
+def _decode(encoded: list[bytes], tokenizer: str) -> list[str]:
+    full = _joiner(tokenizer).full
+    return [full.decode(np.frombuffer(ids, "<u4").tolist(), skip_special_tokens=False) for ids in encoded]
+
+
+def encode(docs: DataFrame, tokenizer: str, piece: int = PIECE, decoded: bool = False) -> DataFrame:
     """doc_id and ids of every text, as the tokenizers library encodes it without special tokens around it.
 
     ``tokenizer`` is a tokenizers file whose model marks word ends and whose
     words hold no white space. ``ids`` are little-endian unsigned 32-bit
     integers in a binary. Texts of over ``piece`` bytes are encoded in halves.
     Each row is encoded on its own, repeated rows and rows without a doc_id
-    too; null is an empty text; other columns are ignored.
+    too; null is an empty text; other columns are ignored. With ``decoded``,
+    ``text`` is what ``decode`` makes of the ids, in the same pass.
     """
+    schema = "doc_id long, ids binary" + ", text string" * decoded
+
+    def result(batch: pa.RecordBatch, ids: list[bytes]) -> dict[str, object]:
+        return {"doc_id": batch.column("doc_id"), "ids": pa.array(ids, pa.binary())} | (
+            {"text": _decode(ids, tokenizer)} if decoded else {})
+
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     long = F.octet_length("text") > piece
 
     def whole(batch: pa.RecordBatch) -> dict[str, object]:
-        return {"doc_id": batch.column("doc_id"), "ids": _encode(batch, tokenizer)}
+        return result(batch, _encode(batch, tokenizer))
 
     def cut(batch: pa.RecordBatch) -> dict[str, object]:
         rows = [(row, doc, part, *found) for row, doc, text in zip(*(batch.column(c).to_pylist() for c in (
@@ -152,12 +172,13 @@ def encode(docs: DataFrame, tokenizer: str, piece: int = PIECE) -> DataFrame:
         return dict(zip(("row", "doc_id", "part", "inside", "text"), map(list, zip(*rows))))
 
     def encode_pieces(batch: pa.RecordBatch) -> dict[str, object]:
-        return {**{c: batch.column(c) for c in ("row", "doc_id", "part", "inside")}, "ids": _encode(batch, tokenizer)}
+        return {**{c: batch.column(c) for c in ("row", "doc_id", "part", "inside")},
+                "ids": pa.array(_encode(batch, tokenizer), pa.binary())}
 
     def join(batch: pa.RecordBatch) -> dict[str, object]:
-        joined = [_joiner(tokenizer).join_all([(p["inside"], np.frombuffer(p["ids"], "<u4")) for p in pieces]).tobytes()
-                  for pieces in batch.column("pieces").to_pylist()]
-        return {"doc_id": batch.column("doc_id"), "ids": pa.array(joined, pa.binary())}
+        return result(batch, [_joiner(tokenizer).join_all(
+            [(p["inside"], np.frombuffer(p["ids"], "<u4")) for p in pieces]).tobytes()
+            for pieces in batch.column("pieces").to_pylist()])
 
     # Stored, so that the row numbers stay the same whichever task is run again.
     pieces = stored(map_batches(texts.where(long).withColumn("row", F.monotonically_increasing_id()),
@@ -166,7 +187,6 @@ def encode(docs: DataFrame, tokenizer: str, piece: int = PIECE) -> DataFrame:
                           "row long, doc_id long, part long, inside boolean, ids binary", encode_pieces)
     by_text = encoded.groupBy("row", "doc_id").agg(
         F.sort_array(F.collect_list(F.struct("part", "inside", "ids"))).alias("pieces"))
-    schema = "doc_id long, ids binary"
     return map_batches(texts.where(~long), schema, whole).union(
         map_batches(by_text.select("doc_id", "pieces"), schema, join))
 
@@ -174,9 +194,7 @@ def encode(docs: DataFrame, tokenizer: str, piece: int = PIECE) -> DataFrame:
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """Add the text that the tokenizers library decodes from ``ids``, special tokens included."""
     def run(batch: pa.RecordBatch) -> dict[str, object]:
-        full = _joiner(tokenizer).full
-        texts = [full.decode(np.frombuffer(ids, "<u4").tolist(), skip_special_tokens=False)
-                 for ids in batch.column("ids").to_pylist()]
-        return {"doc_id": batch.column("doc_id"), "ids": batch.column("ids"), "text": texts}
+        ids = batch.column("ids")
+        return {"doc_id": batch.column("doc_id"), "ids": ids, "text": _decode(ids.to_pylist(), tokenizer)}
 
     return map_batches(encoded.select("doc_id", "ids"), "doc_id long, ids binary, text string", run)

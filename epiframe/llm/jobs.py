@@ -93,7 +93,6 @@ def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_and_decoded(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Number and checksum of each document's token ids, and the checksum of the text decoded from them."""
-    path = tokenizer or _default_tokenizer()
-    texts = bpe.decode(bpe.encode(_documents(spark, data_dir), path), path)
+    texts = bpe.encode(_documents(spark, data_dir), tokenizer or _default_tokenizer(), decoded=True)
     return texts.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

@@ -117,7 +117,9 @@ def test_long_texts_have_the_ids_of_the_whole(table, piece):
     texts = long_texts()
     docs = table([(i % 30, t, b"clash") for i, t in enumerate(texts)], "doc_id long, text string, ids binary")
     full = bpe.Joiner(TOKENIZER).full
-    found = bpe.decode(bpe.encode(docs, TOKENIZER, piece), TOKENIZER).collect()
+    encoded = bpe.encode(docs, TOKENIZER, piece, decoded=True)
+    found = encoded.collect()
+    assert sorted(map(tuple, found)) == sorted(map(tuple, bpe.decode(encoded, TOKENIZER).collect()))
     expected = []
     for i, text in enumerate(texts):
         ids = full.encode(text or "", add_special_tokens=False).ids
