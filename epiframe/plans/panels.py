@@ -92,6 +92,20 @@ def write_panel(spark: SparkSession, data_dir: str, out_path: str | None = None)
     return write_entity_table(panel_frame(spark, data_dir), path)
 
 
+def panel_from_csv(spark: SparkSession, confirmed: str, deaths: str, covariates: str) -> DataFrame:
+    """The enriched panel of public CSV files (or folders of them), written as a table."""
+    panel = assemble_panel(read_wide_counts(spark, confirmed, "csv"), read_wide_counts(spark, deaths, "csv"),
+                           read_covariates(spark, covariates, "csv"))
+    return write_entity_table(panel, run_path(spark, "panel", confirmed, deaths, covariates))
+
+
+def import_csv(spark: SparkSession, confirmed: str, deaths: str, covariates: str, data_dir: str) -> None:
+    """Turn public CSV files into a data folder on which every job runs; existing tables are not replaced."""
+    for name, path in (("confirmed_wide", confirmed), ("deaths_wide", deaths)):
+        read_wide_counts(spark, path, "csv").write.parquet(table_path(data_dir, name))
+    read_covariates(spark, covariates, "csv").write.parquet(table_path(data_dir, "covariates"))
+
+
 def write_feature_panel(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     path = out_path or run_path(spark, "feature_panel", data_dir)
     return write_entity_table(feature_frame(spark, data_dir), path)

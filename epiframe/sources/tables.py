@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epiframe.functions.columns import nan_to_null
+from epiframe.sources.csv_files import read_by_header, write_csv
 
 # Id columns of the wide layout, in the names used by the Parquet tables and
 # by the public CSV files.
@@ -53,7 +54,7 @@ FEED_SCHEMA = T.StructType([
 ])
 
 _PARQUET_DAY = re.compile(r"^d_(\d{4})_(\d{2})_(\d{2})$")
-_CSV_DAY = re.compile(r"^(\d{1,2})/(\d{1,2})/(\d{2})$")
+_CSV_DAY = re.compile(r"^([1-9]\d?)/([1-9]\d?)/(\d{2})$")
 
 
 class SchemaError(ValueError):
@@ -97,7 +98,7 @@ def wide_counts_schema(columns: list[str], fmt: str = "parquet") -> T.StructType
             parts.append(f"columns that are not days ({shown}): " + ", ".join(bad))
         raise SchemaError("wide count table rejected; " + "; ".join(parts))
     fields = [T.StructField(c, WIDE_ID_TYPES[c]) if c in WIDE_ID_TYPES
-              else T.StructField(c, T.LongType()) for c in columns]
+              else T.StructField(f"d_{parse_day_column(c):%Y_%m_%d}", T.LongType()) for c in columns]
     return T.StructType(fields)
 
 
@@ -106,23 +107,26 @@ def read_wide_counts(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
 
     Parquet: names come from the footers of all files, the declared schema is then
     imposed (the scan casts nothing it does not have to). CSV: names come
-    from the header line; the public CSV id names are mapped to ours.
-    Day columns keep their names; counts are longs, nulls stay null.
+    from each file's own header line; the public id names are mapped to ours.
+    Day columns are named d_YYYY_MM_DD; counts are longs, nulls stay null.
     """
     if fmt == "parquet":
         columns = spark.read.option("mergeSchema", True).parquet(path).columns
         schema = wide_counts_schema(columns)
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        header = spark.read.option("header", True).csv(path).columns
-        renamed = [CSV_ID_COLUMNS.get(c, c) for c in header]
-        schema = wide_counts_schema(renamed, "csv")
-        raw = (spark.read.option("header", True).option("mode", "FAILFAST")
-               .schema(schema).csv(path))
-        return raw
+        return read_by_header(spark, path, lambda header: wide_counts_schema(
+            [CSV_ID_COLUMNS.get(c, c) for c in header], "csv"))
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def write_public_counts(wide: DataFrame, path: str) -> None:
+    """Write a wide count table as public trackers do: CSV, with days named month/day/two-digit year."""
+    public = {ours: name for name, ours in CSV_ID_COLUMNS.items()}
+    days = {c: f"{d.month}/{d.day}/{d:%y}" for c, d in day_columns(wide)}
+    write_csv(wide.toDF(*[public.get(c) or days[c] for c in wide.columns]), path)
+
+
 def covariates_schema(columns: list[str], keep_all: bool = False) -> T.StructType:
     """Declare the covariate schema from the column names present.
 
@@ -143,7 +147,7 @@ def covariates_schema(columns: list[str], keep_all: bool = False) -> T.StructTyp
 def read_covariates(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the long covariate table: location, date and the known measures.
 
-    Only the column names are taken from the files (all footers, or the header); the
+    Only the column names are taken from the files (all footers, or each header); the
     types are declared, so a column of an unexpected type fails the read
     instead of being inferred. Measures are doubles with NaN as null; a
     measure the file lacks is simply not output, and every other column is
@@ -153,9 +157,7 @@ def read_covariates(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
         schema = covariates_schema(spark.read.option("mergeSchema", True).parquet(path).columns)
         raw = spark.read.schema(schema).parquet(path)
     elif fmt == "csv":
-        header = spark.read.option("header", True).csv(path).columns
-        raw = (spark.read.option("header", True).option("mode", "FAILFAST")
-               .schema(covariates_schema(header, keep_all=True)).csv(path))
+        raw = read_by_header(spark, path, lambda header: covariates_schema(header, keep_all=True))
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     measures = [m for m in DYNAMIC_MEASURES + STATIC_MEASURES if m in raw.columns]

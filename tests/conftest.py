@@ -22,3 +22,9 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def table_of(spark):
+    """Builds a DataFrame from rows and a schema string."""
+    return spark.createDataFrame
