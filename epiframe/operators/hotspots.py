@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiframe.functions.columns import ENTITY, clip
-from epiframe.operators.reports import CLUSTER_MEASURES, standardize
+from epiframe.operators.reports import CLUSTER_MEASURES, apply_standardize, standardize, standardize_stats
 
 # Names of clusters ranked by mean cases per million, highest first.
 BURDEN_LABELS = ["Very High Burden", "High Burden", "Moderate Burden", "Low Burden"]
@@ -34,22 +34,27 @@ def _vectors(z: DataFrame, columns: list[str]) -> DataFrame:
 def best_kmeans(z: DataFrame, columns: list[str], k: int, starts: int = 10,
                 max_iter: int = 300, seed: int = 42, parallelism: int = 4
                 ) -> tuple[KMeansModel, float] | None:
-    """The lowest-cost of ``starts`` k-means fits, with its cost; None if k > rows."""
+    """The lowest-cost of ``starts`` k-means fits, with its cost; None if k > rows.
+
+    A fit that leaves a cluster empty is taken only if all do, as when there
+    are fewer than k distinct rows.
+    """
     data = _vectors(z, columns).select("__zvec").cache()
     try:
         n = data.count()
         if k > n:
             return None
 
-        def fit(i: int) -> tuple[KMeansModel, float]:
+        def fit(i: int) -> tuple[KMeansModel, float, bool]:
             km = KMeans(featuresCol="__zvec", predictionCol="cluster", k=k, maxIter=max_iter,
                         tol=0.0, seed=seed + i, initMode="k-means||")
             model = km.fit(data)
-            return model, float(model.summary.trainingCost)
+            sizes = model.summary.clusterSizes
+            return model, float(model.summary.trainingCost), len(sizes) < k or min(sizes) == 0
 
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, starts))) as pool:
             fits = list(pool.map(fit, range(starts)))
-        return min(fits, key=lambda mc: mc[1])
+        return min(fits, key=lambda found: (found[2], found[1]))[:2]
     finally:
         data.unpersist()
 
@@ -70,7 +75,6 @@ def hotspot_clusters(profiles: DataFrame, n_clusters: int = 4, starts: int = 10,
                      columns: list[str] | None = None) -> tuple[DataFrame, float | None]:
     """k-means clusters of standardized profiles and the chosen fit's cost."""
     z, zcols = standardized_profiles(profiles, columns or CLUSTER_MEASURES)
-    z = z.cache()
     best = best_kmeans(z, zcols, n_clusters, starts, max_iter, seed)
     if best is None:
         return z.select(ENTITY, F.lit(None).cast("int").alias("cluster")).limit(0), None
@@ -78,6 +82,47 @@ def hotspot_clusters(profiles: DataFrame, n_clusters: int = 4, starts: int = 10,
     return assign_clusters(z, zcols, model), cost
 
 
+def save_clustering(profiles: DataFrame, path: str, n_clusters: int = 4, starts: int = 10,
+                    columns: list[str] | None = None, seed: int = 42) -> None:
+    """Cluster profiles and keep what is needed to place others later, in a new folder.
+
+    ``path``/scale has the means and deviations of the measures. ``path``/clusters
+    has a row per cluster: number, mean of the standardized measures, burden
+    rank and label. With fewer distinct profiles than clusters, each is one.
+    """
+    columns = columns or CLUSTER_MEASURES
+    standardize_stats(profiles, columns).write.parquet(f"{path}/scale")
+    z, zcols = standardized_profiles(profiles, columns)
+    k = min(n_clusters, z.select(*zcols).distinct().limit(n_clusters).count())
+    if k > 1:
+        means = [m.tolist() for m in best_kmeans(z, zcols, k, starts, seed=seed)[0].clusterCenters()]
+    else:  # a single cluster needs no search; standardized measures have mean 0
+        means = [[0.0] * len(columns)] * k
+    centres = profiles.sparkSession.createDataFrame(list(enumerate(means)), "cluster int, mean array<double>")
+    placed = profiles.join(_nearest(z, zcols, dict(enumerate(means))), ENTITY)
+    labels = burden_labels(placed).select("cluster", "burden_rank", "burden_label")
+    centres.join(labels, "cluster").write.parquet(f"{path}/clusters")
+
+
+def _nearest(z: DataFrame, columns: list[str], means: dict[int, list[float]]) -> DataFrame:
+    """entity and the number of the nearest mean, the smaller one of two at the same distance."""
+    distance = lambda mean: sum(((F.col(c) - m) * (F.col(c) - m) for c, m in zip(columns, mean)), F.lit(0.0))
+    each = [F.struct(distance(mean).alias("distance"), F.lit(i).alias("cluster")) for i, mean in means.items()]
+    nearest = F.array_min(F.array(*each))["cluster"] if each else F.lit(None)
+    return z.select(ENTITY, nearest.cast("int").alias("cluster"))
+
+
+def place_profiles(profiles: DataFrame, path: str, columns: list[str] | None = None) -> DataFrame:
+    """entity, cluster and burden_label of profiles in a saved clustering, without a new fit."""
+    columns = columns or CLUSTER_MEASURES
+    spark = profiles.sparkSession
+    clusters = spark.read.parquet(f"{path}/clusters")
+    means = {r.cluster: r.mean for r in clusters.orderBy("cluster").collect()}  # one row a cluster
+    z = apply_standardize(profiles, spark.read.parquet(f"{path}/scale"), columns)
+    return (_nearest(z, [f"z_{c}" for c in columns], means)
+            .join(F.broadcast(clusters), "cluster", "left").select(ENTITY, "cluster", "burden_label"))
+
+
 def absolute_clusters(profiles: DataFrame, n_clusters: int = 4, starts: int = 10,
                       max_iter: int = 300, seed: int = 42) -> tuple[DataFrame, float | None]:
     """As ``hotspot_clusters`` with raw total and peak counts instead of per-capita burden."""

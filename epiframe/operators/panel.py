@@ -103,6 +103,19 @@ def join_cases_deaths(cases: DataFrame, deaths: DataFrame) -> DataFrame:
     return cases.join(deaths, [ENTITY, DATE], "left").select(ENTITY, DATE, "confirmed", "deaths")
 
 
+def count_differences(feed: DataFrame, wide: DataFrame) -> DataFrame:
+    """Country-days on which two panels of counts disagree, with both sides' values.
+
+    A day that only one side has is a difference; two nulls are equal.
+    """
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(ENTITY, DATE, F.struct("confirmed", "deaths").alias(name))
+
+    both = side(feed, "feed").join(side(wide, "wide"), [ENTITY, DATE], "full")
+    return both.where(~F.col("feed").eqNullSafe(F.col("wide"))).select(
+        ENTITY, DATE, *[F.col(f"{s}.{c}").alias(f"{s}_{c}") for c in ("confirmed", "deaths") for s in ("feed", "wide")])
+
+
 def dynamic_covariates(covariates: DataFrame) -> DataFrame:
     """location, date and the time-varying measures present, one row per distinct row."""
     measures = [m for m in DYNAMIC_MEASURES if m in covariates.columns]

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.functions.columns import DATE, ENTITY
-from epiframe.operators import (evaluation, forecast, hotspots, indicators, learn, panel, reports,
-                                response, risk, scoring, waves)
+from epiframe.operators import (evaluation, forecast, hotspots, indicators, learn, locations, panel,
+                                provinces, reports, response, risk, scoring, waves)
 from epiframe.plans import panels
 from epiframe.session import run_path, stored_once
 from epiframe.sources import tables
@@ -98,6 +98,17 @@ def prepare_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.write_panel(spark, data_dir)
 
 
+def reconcile_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which covariate location each country means; the panel built through the mapping is written beside it."""
+    confirmed, deaths, covariates = panels.load_inputs(spark, data_dir)
+    root = run_path(spark, "reconciled", data_dir)
+    locations.match_names(confirmed.select("country_region"), covariates.select("location")).write.parquet(f"{root}/mapping")
+    mapping = spark.read.parquet(f"{root}/mapping")
+    panels.write_entity_table(panel.assemble_panel(
+        confirmed, deaths, locations.rename_locations(covariates, mapping)), f"{root}/panel")
+    return mapping
+
+
 def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.panel_summary(panels.panel_frame(spark, data_dir))
 
@@ -377,26 +388,74 @@ def forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def monthly_outlook(spark: SparkSession, data_dir: str, baseline: str = "highest") -> DataFrame:
+    """Bands of every country's cumulative cases for the next 30 days, written as a table."""
+    bands = forecast.outlook(panels.feature_frame(spark, data_dir), latest_feature_rows(spark, data_dir),
+                             boosted_model(spark, data_dir), baseline=baseline)
+    return _written(bands, "monthly-outlook")
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error and coverage of the four-week forecast, replayed from each month's first day.
+
+    Start dates come after the last day that training targets reach. The
+    forecasts with their later counts are written beside the report.
+    """
+    counts = panels.panel_frame(spark, data_dir)
+    starts = forecast.monthly_starts(panels.feature_frame(spark, data_dir), counts, after="2022-01-07")
+    replayed = forecast.replay_forecasts(starts, counts, forest_model(spark, data_dir))
+    return forecast.backtest_errors(_written(replayed, "forecast-backtest"))
+
+
+def province_outlook(spark: SparkSession, data_dir: str, cutoff: str = reports.TRAIN_CUTOFF) -> DataFrame:
+    """Each province's new cases of the coming week and its share of the country's, from a date on.
+
+    The model learns from counts before the date and is saved. Its errors, and
+    the forecast of the week after the last day for every province, are
+    written beside the result.
+    """
+    series = _written(provinces.province_series(_confirmed(spark, data_dir)), "province-series")
+    model = _fit_or_load(spark, data_dir, "provinces", lambda before: provinces.fit_outlook(series, before), before=cutoff)
+    recent = series.where(F.col(DATE) >= F.lit(cutoff).cast("date"))
+    known = _written(provinces.predict_outlook(recent.where("cases_next_7d is not null"), model), "province-outlook")
+    last_day = recent.agg(F.max(DATE).alias(DATE))
+    _written(provinces.predict_outlook(recent.join(F.broadcast(last_day), DATE), model).drop("cases_next_7d"), "province-next-week")
+    _report_metrics(spark, "provinces", (data_dir,), evaluation.regression_metrics(
+        known.select(F.col("cases_next_7d").alias("target_7d"), "prediction")))
+    return known
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    path = run_path(df.sparkSession, "reports", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 # Hotspots --------------------------------------------------------------------------------------
 
+def _profiles(spark, data_dir) -> DataFrame:
+    """Profiles as a written table: clustering reads them many times, and files need no release."""
+    return _written(entity_profiles(spark, data_dir), "profiles")
+
+
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hotspots.elbow_curve(entity_profiles(spark, data_dir).cache())
+    return hotspots.elbow_curve(_profiles(spark, data_dir))
 
 
 def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    clusters, cost = hotspots.hotspot_clusters(entity_profiles(spark, data_dir).cache())
+    clusters, cost = hotspots.hotspot_clusters(_profiles(spark, data_dir))
     log.info("hotspot clustering cost: %s", cost)
     return clusters
 
 
 def absolute_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    clusters, _ = hotspots.absolute_clusters(entity_profiles(spark, data_dir).cache())
+    clusters, _ = hotspots.absolute_clusters(_profiles(spark, data_dir))
     return clusters
 
 
 def hotspot_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four hotspot clusters with burden labels, written with a per-cluster summary."""
-    profiles = entity_profiles(spark, data_dir).cache()
+    profiles = _profiles(spark, data_dir)
     clusters, cost = hotspots.hotspot_clusters(profiles)
     with_cluster = profiles.join(clusters, ENTITY)
     labels = hotspots.burden_labels(with_cluster)
@@ -409,6 +468,20 @@ def hotspot_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(root + "/assignments")
 
 
+def hotspot_reassignment(spark: SparkSession, data_dir: str, until: str = reports.TRAIN_CUTOFF) -> DataFrame:
+    """Which countries changed hotspot group since a date, in the clustering made then."""
+    features = panels.feature_frame(spark, data_dir)
+    early = _written(reports.entity_profiles(features.where(F.col(DATE) < F.lit(until).cast("date"))), "early-profiles")
+    path = run_path(spark, "hotspots", data_dir, until)
+    hotspots.save_clustering(early, path)
+    before = hotspots.place_profiles(early, path).select(
+        ENTITY, F.col("cluster").alias("early_cluster"), F.col("burden_label").alias("early_label"))
+    now = hotspots.place_profiles(reports.entity_profiles(features), path)
+    return now.join(before, ENTITY, "left").select(
+        ENTITY, "early_cluster", "early_label", "cluster", "burden_label",
+        (F.col("cluster") != F.col("early_cluster")).alias("moved"))
+
+
 # Waves and transmission ------------------------------------------------------------------------
 
 def _series(spark, data_dir) -> DataFrame:
@@ -505,6 +578,11 @@ def streaming_risk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
                            tables.table_path(data_dir, "covariates")).labels()
 
 
+def feed_wide_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country-days on which the panel kept from the feed and the published wide tables disagree."""
+    return panel.count_differences(feed_panel_stream(spark, data_dir), join_cases_deaths(spark, data_dir))
+
+
 def feed_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return _feed(spark, data_dir).revisions()
 
