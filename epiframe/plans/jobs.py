@@ -587,6 +587,11 @@ def feed_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return _feed(spark, data_dir).revisions()
 
 
+def feed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every province count, with the time in which it was current."""
+    return _feed(spark, data_dir).history()
+
+
 def late_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _feed(spark, data_dir).late_reports()
 

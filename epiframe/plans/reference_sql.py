@@ -510,6 +510,24 @@ SELECT *, n_late::DOUBLE / n_reports AS late_share,
     - lag(n_late::DOUBLE / n_reports) OVER (PARTITION BY country_region ORDER BY month)
     AS late_share_change
 FROM per_month""",
+    "feed_wide_reconciliation": "WITH " + PANEL_CTES + ", feed AS (" + FEED_PANEL_SQL + """)
+SELECT coalesce(f.entity, c.entity) AS entity, coalesce(f.date, c.date) AS date,
+  f.confirmed AS feed_confirmed, c.confirmed AS wide_confirmed, f.deaths AS feed_deaths, c.deaths AS wide_deaths
+FROM feed f FULL JOIN cases_deaths c ON f.entity = c.entity AND f.date = c.date
+WHERE f.entity IS NULL OR c.entity IS NULL OR f.confirmed IS DISTINCT FROM c.confirmed
+  OR f.deaths IS DISTINCT FROM c.deaths""",
+    "feed_history": """WITH moments AS (
+  SELECT * FROM case_feed
+  QUALIFY row_number() OVER (PARTITION BY province_state, country_region, report_date, ingested_at
+                             ORDER BY feed_id DESC) = 1),
+changes AS (
+  SELECT * FROM moments
+  WINDOW w AS (PARTITION BY province_state, country_region, report_date ORDER BY ingested_at)
+  QUALIFY row_number() OVER w = 1 OR confirmed IS DISTINCT FROM lag(confirmed) OVER w
+    OR deaths IS DISTINCT FROM lag(deaths) OVER w)
+SELECT province_state, country_region, report_date, (row_number() OVER w)::INTEGER AS version,
+  confirmed, deaths, ingested_at AS valid_from, lead(ingested_at) OVER w AS valid_to
+FROM changes WINDOW w AS (PARTITION BY province_state, country_region, report_date ORDER BY ingested_at)""",
     "feed_revision_log": """WITH msgs AS (SELECT DISTINCT * FROM case_feed),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY province_state, country_region, report_date

@@ -20,7 +20,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Layout version of everything written under the checkpoint folder; a change
 # of any stored table or stream state gets a new number, so state written by
 # an older layout is never resumed.
-STATE_FORMAT = "5"
+STATE_FORMAT = "6"
 
 
 def build_session(master: str | None = None, app_name: str = "epiframe",
@@ -147,6 +147,13 @@ def partition_values(spark: SparkSession, table: str, column: str, **fixed: obje
     return sorted(set(values))
 
 
+def partition_parts(spark: SparkSession, table: str, *columns: str) -> list[tuple[str, ...]]:
+    """The values of several partition columns, outermost first, for every partition, from one listing of folders."""
+    pattern, fs = _hadoop_path(spark, "/".join([table, *(f"{c}=*" for c in columns)]))
+    paths = [status.getPath().toString().split("/")[-len(columns):] for status in fs.globStatus(pattern) or []]
+    return sorted(tuple(part.split("=", 1)[1] for part in path) for path in paths)
+
+
 def stored_once(spark: SparkSession, kind: str, *key_parts: str, write: Callable[[str], object]) -> str:
     """The folder that holds what ``write(folder)`` stores for a key, written only the first time.
 
@@ -156,11 +163,20 @@ def stored_once(spark: SparkSession, kind: str, *key_parts: str, write: Callable
     finish at once, both folders are whole and later readers agree on one.
     """
     base = scratch_path(spark, kind, *key_parts)
-    marks, fs = _hadoop_path(spark, f"{base}/*.done")
-    finished = sorted(status.getPath().getName() for status in fs.globStatus(marks) or [])
-    if finished:
-        return f"{base}/{finished[0].removesuffix('.done')}"
-    path = f"{base}/run-{uuid.uuid4().hex}"
+    finished = finished_runs(spark, base)
+    return finished[0] if finished else write_run(spark, base, write)
+
+
+def write_run(spark: SparkSession, base: str, write: Callable[[str], object], name: str = "run") -> str:
+    """Write a new folder under ``base`` and mark it as finished; returns the folder."""
+    path = f"{base}/{name}-{uuid.uuid4().hex}"
     write(path)
-    fs.create(_hadoop_path(spark, f"{path}.done")[0], False).close()
+    mark, fs = _hadoop_path(spark, f"{path}.done")
+    fs.create(mark, False).close()
     return path
+
+
+def finished_runs(spark: SparkSession, base: str) -> list[str]:
+    """Folders under ``base`` (which may be a pattern) that ``write_run`` finished, by name."""
+    marks, fs = _hadoop_path(spark, f"{base}/*.done")
+    return sorted(status.getPath().toString().removesuffix(".done") for status in fs.globStatus(marks) or [])

@@ -4,40 +4,36 @@ The feed carries cumulative province counts as they arrive: re-sent
 messages repeat a whole row, late reports arrive days after their date,
 and revisions replace an earlier report for the same province and day.
 
-One Structured Streaming query aggregates the feed per province-day with
-built-in aggregates, in update mode:
-
-* the winning report, the latest arrival (ties by larger feed id), with
-  ``max_by``; the first report with ``min_by``;
-* the set of distinct messages (feed id and delay) and of distinct counts
-  with ``collect_set``. A re-sent copy is identical, so it adds nothing to
-  either set, and the winner is the same whichever copy is seen: no
-  global deduplication state and no watermark are needed, and late rows
-  for any earlier date are accepted.
+One Structured Streaming query keeps the set of distinct messages of each
+province-day, in update mode. A re-sent copy is identical, so it adds nothing:
+no global deduplication state and no watermark are needed, and late rows for
+any earlier date are accepted. The report that counts (the latest arrival, ties
+by larger feed id), the first one and all versions between follow from the set.
 
 State is keyed by province-day, so a country holding a large share of the
-provinces is spread over its provinces and days. Each micro-batch writes
-the province-days it changed to partitions named by report month and
-batch id (dynamic partition overwrite), recomputes the country-days they
-belong to from the current province rows, and writes those by batch id.
-Recomputing reads only the report months the batch touched: a feed whose
-reports arrive at most weeks late touches one or two months per batch, so
-a batch reads a small, calendar-bounded slice of the province history
-instead of all of it. A batch replayed after a failure rewrites the same
-partitions, so the tables are exactly-once; the query's checkpoint records
-progress, so a restart neither loses nor repeats input. Readers see the
-latest version of each key (merge on read).
+provinces is spread over its provinces and days. Each micro-batch adds the
+province-days it changed to a table kept by report month (``MonthlyTable``),
+and recomputes the country-days they belong to from those months alone. A batch
+replayed after a failure writes the same parts again, so the tables are
+exactly-once; the query's checkpoint records progress, so a restart neither
+loses nor repeats input.
+
+A file stream never reads a file name twice. If a file that was taken in is
+replaced by another of the same name, the ledger therefore starts anew in a
+folder of its own.
 """
 
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiframe.functions.columns import DATE, ENTITY
 from epiframe.session import is_file, partition_values, path_exists, scratch_path
+from epiframe.sources.monthly import MonthlyTable
 from epiframe.sources.tables import FEED_SCHEMA, stream_case_feed
 
 LATE_SECONDS = 2 * 24 * 3600
@@ -46,30 +42,17 @@ LATENESS_SCHEMA = ("country_region string, month date, n_reports long, n_late lo
                    "max_delay_hours double, late_share_change double")
 PROVINCE_KEYS = ["province_state", "country_region", "report_date"]
 COUNTRY_KEYS = ["country_region", "report_date"]
-
-
-def report_month(date_col: str = "report_date") -> F.Column:
-    """Month of a report date as yyyymm, the coarse partition key of the province table."""
-    return (F.year(date_col) * 100 + F.month(date_col)).cast("int")
-
-
-def upsert_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
-    """Overwrite only the partitions present in ``df``, whatever the session's overwrite mode."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+HISTORY_SCHEMA = ("province_state string, country_region string, report_date date, version int, "
+                  "confirmed long, deaths long, valid_from timestamp, valid_to timestamp")
 
 
 def province_day_state(feed: DataFrame) -> DataFrame:
-    """Per province-day: winner, first report, distinct messages and counts."""
-    order = F.struct("ingested_at", "feed_id")
-    delay = (F.unix_timestamp("ingested_at")
-             - F.unix_timestamp(F.col("report_date").cast("timestamp")))
-    return feed.groupBy(*PROVINCE_KEYS).agg(
-        F.max_by(F.struct("confirmed", "deaths"), order).alias("winner"),
-        F.min_by("confirmed", order).alias("first_confirmed"),
-        F.collect_set(F.struct("feed_id", delay.alias("delay_s"))).alias("messages"),
-        F.collect_set("confirmed").alias("values"),
-        F.max("ingested_at").alias("last_ingested_at"))
+    """Per province-day: its distinct messages in order of arrival, the one that counts and the first."""
+    delay = F.unix_timestamp("ingested_at") - F.unix_timestamp(F.col("report_date").cast("timestamp"))
+    message = F.struct("ingested_at", "feed_id", "confirmed", "deaths", delay.alias("delay_s"))
+    days = feed.groupBy(*PROVINCE_KEYS).agg(F.sort_array(F.collect_set(message)).alias("messages"))
+    return days.select(*PROVINCE_KEYS, "messages", F.element_at("messages", -1).alias("winner"),
+                       F.element_at("messages", 1)["confirmed"].alias("first_confirmed"))
 
 
 def country_day_rows(provinces: DataFrame) -> DataFrame:
@@ -85,53 +68,54 @@ def country_day_rows(provinces: DataFrame) -> DataFrame:
         .cast("double").alias("max_delay_hours"))
 
 
-def latest_version(df: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of the greatest batch id per key."""
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
-
-
 class FeedLedger:
-    """One feed's streaming state and its upserted province and country-day tables."""
+    """One feed's streaming state and its province and country-day tables."""
 
-    def __init__(self, spark: SparkSession, feed_path: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, feed_path: str, root: str | None = None,
+                 files_per_batch: int | None = None):
         self.spark = spark
         self.feed_path = feed_path
+        self.files_per_batch = files_per_batch
         self.root = root or scratch_path(spark, "feed_ledger", feed_path)
-        self.checkpoint = os.path.join(self.root, "checkpoint")
-        self.province_path = os.path.join(self.root, "provinces")
-        self.country_path = os.path.join(self.root, "country_days")
+        self._open(max(map(int, partition_values(spark, self.root, "start")), default=0))
+
+    def _open(self, start: int) -> None:
+        self.start = start
+        self.folder = os.path.join(self.root, f"start={start}")
+        self.checkpoint = os.path.join(self.folder, "checkpoint")
+        self.files = os.path.join(self.folder, "files")
+        self.provinces = MonthlyTable(self.spark, os.path.join(self.folder, "provinces"), PROVINCE_KEYS, "report_date")
+        self.countries = MonthlyTable(self.spark, os.path.join(self.folder, "country_days"), COUNTRY_KEYS, "report_date")
 
     def source(self) -> DataFrame:
         path = self.feed_path
         if is_file(self.spark, path):
             # The file source watches folders or globs; a one-file glob names a single file.
             path = path[:-1] + "[" + path[-1] + "]"
-        return stream_case_feed(self.spark, path)
+        return stream_case_feed(self.spark, path, self.files_per_batch)
+
+    def _note_files(self) -> None:
+        """Keep name, size and time of the files to take in; start anew if one taken in was replaced."""
+        now = self.spark.read.format("binaryFile").load(self.feed_path).select("path", "length", "modificationTime")
+        if path_exists(self.spark, self.files):
+            taken = self.spark.read.schema(now.schema).parquet(self.files)
+            if now.join(taken.select("path"), "path", "left_semi").exceptAll(taken).isEmpty():
+                now = now.join(taken, "path", "left_anti")
+            else:
+                self._open(self.start + 1)
+        now.write.mode("append").parquet(self.files)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        upsert_partitions(batch.withColumns({"report_month": report_month(),
-                                             "batch_id": F.lit(batch_id)}),
-                          self.province_path, "report_month", "batch_id")
-        # Months are bounded by the calendar (a dozen a year), so the list is small.
-        months = [int(m) for m in partition_values(spark, self.province_path, "report_month",
-                                                   batch_id=batch_id)]
+        months = self.provinces.add(batch, batch_id)
         if not months:
             return  # an empty micro-batch changes nothing
-        history = spark.read.parquet(self.province_path).where(F.col("report_month").isin(months))
-        touched = history.where(F.col("batch_id") == batch_id).select(*COUNTRY_KEYS).distinct()
-        # One exchange on the country-day serves the semi-join, the per-province
-        # window and the country sums, since each groups by a superset of it.
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        current = latest_version(
-            history.repartition(n, *COUNTRY_KEYS).join(touched, COUNTRY_KEYS, "left_semi"),
-            PROVINCE_KEYS)
-        upsert_partitions(country_day_rows(current).withColumn("batch_id", F.lit(batch_id)),
-                          self.country_path, "batch_id")
+        touched = self.provinces.changed(batch_id - 1).select(*COUNTRY_KEYS).distinct()
+        current = self.provinces.current(months).join(touched, COUNTRY_KEYS, "left_semi")
+        self.countries.add(country_day_rows(current), batch_id)
 
     def run(self) -> None:
         """Process everything available now, then stop; resumes from the checkpoint."""
+        self._note_files()
         feed = self.source().select("feed_id", *PROVINCE_KEYS, "confirmed", "deaths",
                                     "ingested_at")
         query = (province_day_state(feed).writeStream
@@ -143,9 +127,7 @@ class FeedLedger:
         query.awaitTermination()
 
     def _country_days(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.country_path):
-            return None
-        return latest_version(self.spark.read.parquet(self.country_path), COUNTRY_KEYS)
+        return self.countries.current() if self.countries.exists() else None
 
     def panel(self) -> DataFrame:
         """One row per country and report date: the current sums over province winners."""
@@ -167,17 +149,42 @@ class FeedLedger:
 
     def revisions(self) -> DataFrame:
         """Province-days whose reported count changed after first receipt."""
-        if not path_exists(self.spark, self.province_path):
+        if not self.provinces.exists():
             return self.spark.createDataFrame(
                 [], "province_state string, country_region string, report_date date, "
                     "first_confirmed long, final_confirmed long, n_versions long, "
                     "last_ingested_at timestamp")
-        current = latest_version(self.spark.read.parquet(self.province_path), PROVINCE_KEYS)
-        return (current.where(F.size("values") >= 2)
+        counts = F.array_distinct(F.filter("messages.confirmed", lambda c: c.isNotNull()))
+        return (self.provinces.current().where(F.size(counts) >= 2)
                 .select(*PROVINCE_KEYS, "first_confirmed",
                         F.col("winner.confirmed").alias("final_confirmed"),
                         F.size("messages").cast("long").alias("n_versions"),
-                        "last_ingested_at"))
+                        F.col("winner.ingested_at").alias("last_ingested_at")))
+
+    def history(self) -> DataFrame:
+        """Every version of each province-day, with the time from which and until which it was current.
+
+        Of several messages at one moment the one with the largest feed id
+        counts. A message that repeats the counts before it opens no version.
+        """
+        if not self.provinces.exists():
+            return self.spark.createDataFrame([], HISTORY_SCHEMA)
+        after = lambda column, i: F.get(column, i + 1)["ingested_at"]
+        same = lambda m, column, i: F.struct(m["confirmed"], m["deaths"]).eqNullSafe(
+            F.struct(F.get(column, i - 1)["confirmed"], F.get(column, i - 1)["deaths"]))
+        return (self.provinces.current()
+                .withColumn("m", F.filter("messages", lambda m, i: ~m["ingested_at"].eqNullSafe(after("messages", i))))
+                .withColumn("v", F.filter("m", lambda m, i: (i == 0) | ~same(m, "m", i)))
+                .select(*PROVINCE_KEYS, "v", F.posexplode("v").alias("place", "version"))
+                .select(*PROVINCE_KEYS, (F.col("place") + 1).alias("number"), "version.confirmed", "version.deaths",
+                        F.col("version.ingested_at").alias("valid_from"), after("v", F.col("place")).alias("valid_to"))
+                .withColumnRenamed("number", "version"))
+
+    def as_of(self, moment: datetime) -> DataFrame:
+        """Province counts as they stood at a moment."""
+        at = F.lit(moment)
+        return (self.history().where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+                .select(*PROVINCE_KEYS, "confirmed", "deaths"))
 
     def lateness_profile(self) -> DataFrame:
         """Per country and report month: reports, late share, delay quantiles and their trend.
@@ -190,10 +197,9 @@ class FeedLedger:
         country's previous reported month: a run of positive values flags
         reporting that is getting slower.
         """
-        if not path_exists(self.spark, self.province_path):
+        if not self.provinces.exists():
             return self.spark.createDataFrame([], LATENESS_SCHEMA)
-        current = latest_version(self.spark.read.parquet(self.province_path), PROVINCE_KEYS)
-        msgs = current.select("country_region", F.trunc("report_date", "month").alias("month"),
+        msgs = self.provinces.current().select("country_region", F.trunc("report_date", "month").alias("month"),
                               F.explode("messages").alias("m"))
         hours = F.floor(F.col("m.delay_s") / 3600)
         per_month = msgs.groupBy("country_region", "month").agg(
@@ -212,12 +218,14 @@ class FeedLedger:
 
     def last_batch(self) -> int | None:
         """The latest micro-batch that changed the panel; None before the first."""
-        return max(map(int, partition_values(self.spark, self.country_path, "batch_id")), default=None)
+        return max(self.countries.batches(), default=None)
 
     def changed_entities(self, after: int) -> DataFrame:
         """Countries with a country-day rewritten by a micro-batch later than ``after``."""
-        return (self.spark.read.parquet(self.country_path).where(F.col("batch_id") > after)
-                .select(F.col("country_region").alias(ENTITY)).distinct())
+        rows = self.countries.changed(after)
+        if rows is None:
+            return self.spark.createDataFrame([], f"{ENTITY} string")
+        return rows.select(F.col("country_region").alias(ENTITY)).distinct()
 
 
 def batch_feed_panel(feed: DataFrame) -> DataFrame:

@@ -27,8 +27,9 @@ from epiframe.operators.indicators import add_features
 from epiframe.operators.panel import enrich_counts, join_static, static_covariates
 from epiframe.operators.risk import add_risk_labels
 from epiframe.session import partition_values, path_exists, scratch_path
+from epiframe.sources.monthly import latest_version
 from epiframe.sources.tables import read_covariates
-from epiframe.streaming.feed import FeedLedger, latest_version
+from epiframe.streaming.feed import FeedLedger
 
 LABEL_COLUMNS = [ENTITY, "date", "risk_points", "risk_label", "risk_label_text"]
 LABEL_SCHEMA = f"{ENTITY} string, date date, risk_points int, risk_label int, risk_label_text string"
@@ -127,7 +128,8 @@ def maintain_labels(spark: SparkSession, feed_path: str, covariates_path: str,
                     root: str | None = None) -> LabelMaintainer:
     """Run the feed ledger, then bring the risk labels up to date with it and the covariates."""
     ledger = maintain_feed(spark, feed_path, root)
-    maintainer = LabelMaintainer(spark, covariates_path,
-                                 root or scratch_path(spark, "feed_labels", feed_path, covariates_path))
+    # Labels belong to one start of the ledger, whose batches they count.
+    folder = root or scratch_path(spark, "feed_labels", feed_path, covariates_path)
+    maintainer = LabelMaintainer(spark, covariates_path, os.path.join(folder, f"labels-{ledger.start}"))
     maintainer.update(ledger)
     return maintainer

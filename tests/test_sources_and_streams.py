@@ -181,7 +181,7 @@ def test_label_upkeep_after_restart_equals_a_full_recompute(spark):
 
 def test_partition_values_list_only_the_named_inner_partition(spark):
     from epiframe.session import partition_values
-    from epiframe.streaming.feed import upsert_partitions
+    from epiframe.sources.monthly import upsert_partitions
     path = os.path.join(tempfile.mkdtemp(prefix="parts-"), "t")
     rows = [(1, 202101, 0), (2, 202102, 0), (3, 202102, 1), (4, 202103, 1)]
     df = spark.createDataFrame(rows, "v int, report_month int, batch_id int")
