@@ -145,29 +145,20 @@ CORRELATION_FACTORS = ["cases_per_million", "avg_vaccination", "avg_stringency",
 def factor_correlations(profiles: DataFrame, factors: list[str] | None = None) -> DataFrame:
     """Pearson r for every ordered pair of factors; null when either is constant.
 
-    One aggregate computes the co-moments of each unordered pair with
-    Spark's numerically stable ``regr_*`` functions; a stack expands them
-    to all ordered pairs.
+    Profiles are complete, so one variance per factor and one covariance per
+    unordered pair are all there is to aggregate.
     """
     factors = factors or CORRELATION_FACTORS
-    aggs = []
-    for i, a in enumerate(factors):
-        for b in factors[i:]:
-            sxy = F.regr_sxy(F.col(b), F.col(a))
-            sxx = F.regr_sxx(F.col(b), F.col(a))
-            syy = F.regr_syy(F.col(b), F.col(a))
-            if a == b:
-                r = F.when(sxx > 0, F.lit(1.0))
-            else:
-                r = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-            aggs.append(clip(r, -1.0, 1.0).alias(f"{a}__{b}"))
-    wide = profiles.agg(*aggs)
-    pairs = []
-    for i, a in enumerate(factors):
-        for j, b in enumerate(factors):
-            key = f"{a}__{b}" if i <= j else f"{b}__{a}"
-            pairs.append(f"'{a}', '{b}', `{key}`")
-    return wide.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (a, b, r)")
+    pairs = [(a, b) for i, a in enumerate(factors) for b in factors[i + 1:]]
+    moments = profiles.agg(*[F.var_pop(c).alias(f"v_{c}") for c in factors],
+                           *[F.covar_pop(a, b).alias(f"{a}__{b}") for a, b in pairs])
+    spread = lambda c: F.col(f"v_{c}")
+    r = {(c, c): F.when(spread(c) > 0, F.lit(1.0)) for c in factors}
+    for a, b in pairs:
+        both = (spread(a) > 0) & (spread(b) > 0)
+        r[a, b] = r[b, a] = F.when(both, clip(F.col(f"{a}__{b}") / F.sqrt(spread(a) * spread(b)), -1.0, 1.0))
+    cells = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r[a, b].alias("r")) for a in factors for b in factors]
+    return moments.select(F.inline(F.array(*cells)))
 
 
 CLUSTER_MEASURES = ["peak_growth_rate", "avg_rt", "cases_per_million", "peak_cases_per_million",

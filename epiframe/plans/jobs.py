@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from epiframe.functions.columns import DATE, ENTITY
 from epiframe.operators import (evaluation, forecast, hotspots, indicators, learn, locations, panel,
-                                provinces, reports, response, risk, scoring, waves)
+                                provinces, reports, response, risk, scoring, situation, waves)
 from epiframe.plans import panels
 from epiframe.session import run_path, stored_once
 from epiframe.sources import tables
@@ -254,6 +254,25 @@ def vulnerability_table(spark: SparkSession, data_dir: str) -> DataFrame:
                                        latest_risk_snapshot(spark, data_dir))
 
 
+def weekly_situation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New cases and deaths of each week by country, continent and worldwide, written as a table."""
+    daily = panels.feature_frame(spark, data_dir, trim=False)
+    continents = spark.read.parquet(tables.table_path(data_dir, "covariates")).select("location", DATE, "continent")
+    return _written(situation.weekly_report(daily, continents), "weekly-situation")
+
+
+def spread_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quiet places beside surging ones, week by week; the last week's alerts are written beside it."""
+    return _with_summary(situation.spread_watch(_confirmed(spark, data_dir)), lambda rows: rows.where("alert").join(
+        F.broadcast(rows.agg(F.max("week_end").alias("week_end"))), "week_end", "left_semi"), "spread-watch")
+
+
+def delay_adjusted_fatality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fatality ratios corrected for the delay of deaths; a comparison by age is written beside them."""
+    return _with_summary(situation.delay_adjusted_fatality(
+        panels.feature_frame(spark, data_dir, trim=False), static_covariates(spark, data_dir)), situation.age_comparison, "fatality")
+
+
 # Model frames and learners ---------------------------------------------------------------------
 
 def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,9 +87,14 @@ def write_entity_table(df: DataFrame, path: str, partitions: int | None = None)
 LABEL_COLUMNS = ["risk_points", "risk_label", "risk_label_text"]
 
 
+def _copy(df: DataFrame, path: str) -> DataFrame:
+    """Write columns of the enriched table, which is clustered and sorted already, without a further shuffle."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_panel(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    path = out_path or run_path(spark, "panel", data_dir)
-    return write_entity_table(panel_frame(spark, data_dir), path)
+    return _copy(panel_frame(spark, data_dir), out_path or run_path(spark, "panel", data_dir))
 
 
 def panel_from_csv(spark: SparkSession, confirmed: str, deaths: str, covariates: str) -> DataFrame:
@@ -107,13 +112,11 @@ def import_csv(spark: SparkSession, confirmed: str, deaths: str, covariates: str
 
 
 def write_feature_panel(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    path = out_path or run_path(spark, "feature_panel", data_dir)
-    return write_entity_table(feature_frame(spark, data_dir), path)
+    return _copy(feature_frame(spark, data_dir), out_path or run_path(spark, "feature_panel", data_dir))
 
 
 def write_labelled_panel(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    path = out_path or run_path(spark, "labelled_panel", data_dir)
-    return write_entity_table(labelled_frame(spark, data_dir), path)
+    return _copy(labelled_frame(spark, data_dir), out_path or run_path(spark, "labelled_panel", data_dir))
 
 
 def latest_rows(df: DataFrame) -> DataFrame:

@@ -510,6 +510,68 @@ SELECT *, n_late::DOUBLE / n_reports AS late_share,
     - lag(n_late::DOUBLE / n_reports) OVER (PARTITION BY country_region ORDER BY month)
     AS late_share_change
 FROM per_month""",
+    "weekly_situation_report": _W + """, weeks AS (
+  SELECT entity, date_trunc('week', date)::DATE + 6 AS week_end, sum(new_cases) AS new_cases,
+    sum(new_deaths) AS new_deaths, any_value(population) AS population
+  FROM features_all GROUP BY 1, 2 HAVING count(*) = 7),
+continents AS (SELECT location, arg_max(continent, date) FILTER (WHERE continent IS NOT NULL) AS continent
+  FROM covariates GROUP BY location),
+regions AS (
+  SELECT w.*, 'country' AS level, entity AS name FROM weeks w
+  UNION ALL SELECT w.*, 'continent', coalesce(c.continent, 'Unassigned') FROM weeks w LEFT JOIN continents c ON location = entity
+  UNION ALL SELECT w.*, 'world', 'World' FROM weeks w),
+report AS (SELECT week_end, level, name, sum(new_cases) AS cases, sum(new_deaths) AS new_deaths, sum(population) AS people
+  FROM regions GROUP BY 1, 2, 3)
+SELECT week_end, level, name, cases::BIGINT AS new_cases, new_deaths::BIGINT AS new_deaths,
+  cases / greatest(people, 1) * 1e6 AS cases_per_million,
+  100 * (cases - lag(cases) OVER w) / (lag(cases) OVER w + 1) AS change_pct
+FROM report WINDOW w AS (PARTITION BY level, name ORDER BY week_end)""",
+    "spread_watch": """WITH places AS (
+  SELECT DISTINCT ON (province_state, country_region) * FROM confirmed_wide
+  WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)),
+days AS (
+  SELECT province_state AS p, country_region AS c, lat, lon, strptime(substr(day, 3), '%Y_%m_%d')::DATE AS date, n
+  FROM places UNPIVOT INCLUDE NULLS (n FOR day IN (COLUMNS('^d_')))),
+filled AS (
+  SELECT *, coalesce(last_value(n IGNORE NULLS) OVER (PARTITION BY p, c ORDER BY date), 0) AS total,
+    max(date) OVER () AS last_day FROM days),
+lagged AS (
+  SELECT *, lag(total, 7) OVER w AS t7, lag(total, 14) OVER w AS t14 FROM filled
+  WINDOW w AS (PARTITION BY p, c ORDER BY date)),
+weeks AS (
+  SELECT p, c, lat, lon, date, greatest(total - t7, 0) AS cases, greatest(t7 - t14, 0) AS previous
+  FROM lagged WHERE (last_day - date) % 7 = 0 AND t14 IS NOT NULL),
+around AS (
+  SELECT a.p, a.c, a.date, count(b.c) AS n, coalesce(sum(b.cases), 0) AS cases, coalesce(sum(b.previous), 0) AS previous
+  FROM weeks a LEFT JOIN weeks b ON a.date = b.date AND (a.p, a.c) IS DISTINCT FROM (b.p, b.c)
+    AND 6371 * acos(least(1, greatest(-1, sin(radians(a.lat)) * sin(radians(b.lat))
+      + cos(radians(a.lat)) * cos(radians(b.lat)) * cos(radians(a.lon - b.lon))))) <= 1000
+  GROUP BY 1, 2, 3),
+growth AS (
+  SELECT w.p, w.c, w.date, w.cases, least(greatest((w.cases - w.previous) / (w.previous + 1), -1), 10) AS growth,
+    a.n, a.cases AS nearby, least(greatest((a.cases - a.previous) / (a.previous + 1), -1), 10) AS nearby_growth
+  FROM weeks w JOIN around a ON w.p IS NOT DISTINCT FROM a.p AND w.c = a.c AND w.date = a.date)
+SELECT p AS province_state, c AS country_region, date AS week_end, cases::BIGINT AS cases, growth,
+  n::BIGINT AS n_nearby, nearby::BIGINT AS nearby_cases, nearby_growth, growth <= 0.05 AND nearby_growth > 0.5 AS alert
+FROM growth""",
+    "delay_adjusted_fatality": _W + """, pairs AS (
+  SELECT a.entity, d.delay, a.cases_7d_avg AS x, b.deaths_7d_avg AS y
+  FROM features_all a CROSS JOIN (SELECT unnest(range(43)) AS delay) d
+  JOIN features_all b ON a.entity = b.entity AND b.date = a.date + d.delay::INTEGER
+  WHERE a.cases_7d_avg IS NOT NULL AND b.deaths_7d_avg IS NOT NULL),
+fits AS (
+  SELECT entity, delay, covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y)) AS r FROM pairs
+  GROUP BY 1, 2 HAVING min(x) < max(x) AND min(y) < max(y)),
+best AS (
+  SELECT entity, min(delay) AS delay, arg_min(r, delay) AS r
+  FROM (SELECT *, max(r) OVER (PARTITION BY entity) AS highest FROM fits) WHERE r >= highest - 1e-9 GROUP BY entity),
+last_days AS (SELECT * FROM features_all QUALIFY row_number() OVER (PARTITION BY entity ORDER BY date DESC) = 1)
+SELECT l.entity, b.delay::INTEGER AS delay_days, b.r AS correlation,
+  least(greatest(l.deaths / (l.confirmed + 1), 0), 0.3 + 0 * l.deaths) AS cfr,
+  least(greatest(l.deaths / (e.confirmed + 1), 0), 0.3 + 0 * l.deaths) AS adjusted_cfr, s.median_age, s.median_age > 40 AS older
+FROM last_days l LEFT JOIN best b ON b.entity = l.entity
+LEFT JOIN features_all e ON e.entity = l.entity AND e.date = l.date - b.delay::INTEGER
+LEFT JOIN stat s ON s.location = l.entity""",
     "feed_wide_reconciliation": "WITH " + PANEL_CTES + ", feed AS (" + FEED_PANEL_SQL + """)
 SELECT coalesce(f.entity, c.entity) AS entity, coalesce(f.date, c.date) AS date,
   f.confirmed AS feed_confirmed, c.confirmed AS wide_confirmed, f.deaths AS feed_deaths, c.deaths AS wide_deaths
