@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from epiframe.llm import rolling
 from epiframe.llm.common import map_batches, partitions, stored, text_bytes
-from epiframe.llm.repeats import by_document, covered, in_company, segment_table
+from epiframe.llm.repeats import DOC, by_document, covered, in_company, numbered_texts, segment_table
 
 PREFIX = 8
 _FOUND = "gram long, extent long, doc_id long, `from` long, `to` long"
@@ -82,14 +82,15 @@ def remove_passages(docs: DataFrame, length: int = 50, per_tree: int = 4096) ->
     Words are runs of characters other than ASCII white space, unchanged.
     Returns doc_id, n_words, n_removed and kept_sha256 (kept words joined by
     one space) for each row. Null texts have no words. Rows without a doc_id
-    are left out. Other columns are ignored.
+    are left out; texts that share a doc_id, repeated rows among them, take
+    nothing from each other. Other columns are ignored.
     """
-    docs = docs.where("doc_id is not null").select("doc_id", "text")
+    docs = numbered_texts(docs)
     rows = segment_table(docs, _word_sums, length, PREFIX, "passage-segments")
     classes = stored(rows.groupBy("gram", "extent").agg(
-        F.min(F.struct("doc_id", "first", "last")).alias("at"), F.max("doc_id").alias("newest")), "passage-classes")
+        F.min(F.struct(*DOC, "first", "last")).alias("at"), F.max("doc_id").alias("newest")), "passage-classes")
     copies = (rows.join(classes.where("newest > at.doc_id").select("gram", "extent", F.col("at.doc_id").alias("oldest")),
-                        ["gram", "extent"]).where("doc_id > oldest").select("doc_id", "first", "last"))
+                        ["gram", "extent"]).where("doc_id > oldest").select(*DOC, "first", "last"))
     rest = in_company(classes).select("gram", "extent", "extents", "at.*")
 
     def cut_out(batch: pa.RecordBatch) -> dict[str, object]:
@@ -140,7 +141,7 @@ def remove_passages(docs: DataFrame, length: int = 50, per_tree: int = 4096) ->
 
     # What holds for a piece holds wherever the same document has the same segment.
     edges = (rows.join(in_trees.union(in_rows), ["gram", "extent", "doc_id"])
-             .select("doc_id", (F.col("first") + F.col("from")).alias("first"),
+             .select(*DOC, (F.col("first") + F.col("from")).alias("first"),
                      (F.col("first") + F.col("to")).alias("last")))
 
     def cut(batch: pa.RecordBatch) -> dict[str, object]:

@@ -10,20 +10,31 @@ from pyspark.sql import DataFrame, functions as F
 
 from epiframe.llm import rolling
 from epiframe.llm.common import map_batches, stored, text_bytes
-from epiframe.llm.repeats import ROW, as_rows, by_document, covered, in_company, segment_table
+from epiframe.llm.repeats import DOC, ROW, as_rows, by_document, covered, in_company, numbered_texts, segment_table
 
 GRAM = 64
 CELL = 16
 
 
-def _byte_sums(data: np.ndarray) -> np.ndarray:
-    return rolling.byte_sums(data)
+_MORE = 3  # bytes that a symbol takes beyond its own
+
+
+def _symbol_sums(data: np.ndarray) -> np.ndarray:
+    """Prefix sums over symbols of four bytes, one from each position, so that n bytes are n - 3 symbols.
+
+    Single bytes would give equal names to some long strings that repeat two
+    characters in a regular pattern.
+    """
+    four = np.zeros(max(len(data) - _MORE, 0), np.uint64)
+    for i in range(_MORE + 1):
+        four = (four << np.uint64(8)) | data[i:len(data) - _MORE + i] if len(four) else four
+    return rolling.prefix_sums(rolling.mix(four * np.uint64(0x9E3779B97F4A7C15)))
 
 
 def _cells(sums: np.ndarray, shift: int, windows: int, length: int) -> tuple[np.ndarray, ...]:
     """A piece's windows in cells of 16 starts, counted from the anchor, so that equal windows share a cell.
 
-    A cell's gram is what all its windows contain (``length`` - 15 bytes), its
+    A cell's gram is what all its windows contain (``length`` - 15 symbols), its
     extent everything that those of this piece cover.
     """
     cell = np.arange(-shift // CELL, (windows - 1 - shift) // CELL + 1)
@@ -37,9 +48,9 @@ def _cells(sums: np.ndarray, shift: int, windows: int, length: int) -> tuple[np.
 def _ranked(rows: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
     """Spans whose every window is repeated, and one row of each class that needs a longer comparison."""
     classes = stored(rows.groupBy("gram", "extent").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "last", "shift")).alias("at")), kind)
+        F.count("*").alias("n"), F.min(F.struct(*DOC, "first", "last", "shift")).alias("at")), kind)
     repeated = rows.join(classes.where("n > 1").select("gram", "extent"), ["gram", "extent"])
-    return repeated.select("doc_id", "first", "last", "shift"), in_company(classes).select("at.*")
+    return repeated.select(*DOC, "first", "last", "shift"), in_company(classes).select("at.*")
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -56,56 +67,56 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     Texts count as UTF-8, null as empty. Matches stay within documents, may
     overlap and are judged on the input. Returns doc_id, n_bytes, n_removed,
     n_spans and kept_sha256 for each row. Rows without a doc_id are left out;
-    a repeated row counts as another place. Other columns are ignored.
+    a repeated row counts as another place, and texts that share a doc_id are
+    documents of their own. Other columns are ignored.
     """
-    docs = docs.where("doc_id is not null").select("doc_id", "text")
-    spans, rest = _ranked(segment_table(docs, _byte_sums, length, GRAM, "suffix-segments"), "suffix-classes")
+    docs = numbered_texts(docs)
+    symbols = length - _MORE
+    spans, rest = _ranked(segment_table(docs, _symbol_sums, symbols, GRAM - _MORE, "suffix-segments"), "suffix-classes")
 
     def cut_out(batch: pa.RecordBatch) -> dict[str, object]:
-        out: dict[str, list] = {c: [] for c in ("doc_id", "base", "windows", "shift", "piece")}
-        for doc_id, data, rows in zip(batch.column("doc_id").to_pylist(), text_bytes(batch.column("text")),
-                                      batch.column("rows").to_pylist()):
+        out: dict[str, list] = {c: [] for c in (*DOC, "base", "windows", "shift", "piece")}
+        for doc_id, version, data, rows in zip(*(batch.column(c).to_pylist() for c in DOC), text_bytes(batch.column("text")),
+                                               batch.column("rows").to_pylist()):
             for r in rows:
-                for c, v in zip(out, (doc_id, r["first"], r["last"] - r["first"] + 1, r["shift"],
+                for c, v in zip(out, (doc_id, version, r["first"], r["last"] - r["first"] + 1, r["shift"],
                                       data[r["first"]:r["last"] + length].tobytes())):
                     out[c].append(v)
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-        return {c: pa.array(v, k) for (c, v), k in zip(out.items(), kinds)}
+        return {c: pa.array(v, pa.binary() if c == "piece" else pa.int64()) for c, v in out.items()}
 
     pieces = stored(map_batches(by_document(docs, rest, ["first", "last", "shift"], "inner"),
-                                "doc_id long, base long, windows long, shift long, piece binary", cut_out),
+                                "doc_id long, version long, base long, windows long, shift long, piece binary", cut_out),
                     "suffix-pieces")
 
     def in_cells(batch: pa.RecordBatch) -> dict[str, object]:
-        found = [_cells(rolling.byte_sums(np.frombuffer(p, np.uint8)), s, w, length) for p, s, w in zip(
+        found = [_cells(_symbol_sums(np.frombuffer(p, np.uint8)), s, w, symbols) for p, s, w in zip(
             *(batch.column(c).to_pylist() for c in ("piece", "shift", "windows")))]
         # The place of a cell is (doc_id, base); first and last count from there.
-        rows = as_rows(batch.column("doc_id").to_pylist(), found)
+        rows = as_rows(batch, found)
         rows["shift"] = pa.array(np.repeat(np.asarray(batch.column("base")), [len(f[0]) for f in found]))
         return rows
 
     cells = stored(map_batches(pieces, ROW, in_cells), "suffix-cells")
     more, rest = _ranked(cells, "suffix-cell-classes")
-    more = more.select("doc_id", F.col("first") + F.col("shift"), F.col("last") + F.col("shift"))
+    more = more.select(*DOC, F.col("first") + F.col("shift"), F.col("last") + F.col("shift"))
 
     def in_full(batch: pa.RecordBatch) -> dict[str, object]:
-        doc_ids, places, ranks = [], [], []
-        for doc_id, base, piece, rows in zip(*(batch.column(c).to_pylist()
-                                               for c in ("doc_id", "base", "piece", "rows"))):
-            sums = rolling.byte_sums(np.frombuffer(piece, np.uint8))
+        places, ranks = [], []
+        for base, piece, rows in zip(*(batch.column(c).to_pylist() for c in ("base", "piece", "rows"))):
+            sums = _symbol_sums(np.frombuffer(piece, np.uint8))
             at = np.unique(np.concatenate([np.arange(r["first"], r["last"] + 1) for r in rows]))
-            doc_ids.append(np.full(len(at), doc_id))
             places.append(at + base)
-            ranks.append(rolling.names(sums, at, at + length))
-        return {"doc_id": pa.array(np.concatenate(doc_ids)), "first": pa.array(np.concatenate(places)),
+            ranks.append(rolling.names(sums, at, at + symbols))
+        owner = {c: pa.array(np.repeat(np.asarray(batch.column(c)), list(map(len, places)))) for c in DOC}
+        return {**owner, "first": pa.array(np.concatenate(places)),
                 "rank": pa.array(np.concatenate(ranks).view(np.int64))}
 
-    open_cells = rest.groupBy("doc_id", F.col("shift").alias("base")).agg(
+    open_cells = rest.groupBy(*DOC, F.col("shift").alias("base")).agg(
         F.collect_list(F.struct("first", "last")).alias("rows"))
-    full = stored(map_batches(pieces.join(open_cells, ["doc_id", "base"]).select("doc_id", "base", "piece", "rows"),
-                              "doc_id long, first long, rank long", in_full), "suffix-full")
+    full = stored(map_batches(pieces.join(open_cells, [*DOC, "base"]).select(*DOC, "base", "piece", "rows"),
+                              "doc_id long, version long, first long, rank long", in_full), "suffix-full")
     twice = full.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank")
-    last = full.join(twice, "rank").select("doc_id", "first", F.col("first").alias("last"))
+    last = full.join(twice, "rank").select(*DOC, "first", F.col("first").alias("last"))
 
     def cut(batch: pa.RecordBatch) -> dict[str, object]:
         out: dict[str, list] = {c: [] for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")}
