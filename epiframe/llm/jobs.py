@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from epiframe.llm import (bpe, centroids, divergence, embeddings, exact, minhash, mixing, packing, passages, suffixes,
                           tokens, toxicity)
-from epiframe.llm.common import n_words
 from epiframe.sources.tables import table_path
 
 
@@ -41,15 +40,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.remove_passages(_documents(spark, data_dir))
 
 
-def pack_items(docs: DataFrame) -> DataFrame:
-    """Documents as items to pack: sized in words, equal texts as one duplicate cluster."""
-    return docs.select("doc_id", "source", n_words(F.col("text")).alias("size"),
-                       F.xxhash64(F.coalesce("text", F.lit(""))).alias("cluster"))
-
-
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into training sequences of 2,048 words."""
-    return packing.pack(pack_items(_documents(spark, data_dir)))
+    """All documents packed into training sequences of 2,048 words, with their texts."""
+    return packing.sequences(_documents(spark, data_dir))
 
 
 def token_store(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:

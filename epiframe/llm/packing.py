@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from epiframe.llm.common import stored
+from epiframe.llm import rolling
+from epiframe.llm.common import map_batches, n_words, stored, text_bytes
 
 
 def best_fit(sizes: list[int], clusters: list[int], sources: list[int], capacity: int,
@@ -104,3 +107,45 @@ def pack(items: DataFrame, capacity: int = 2048, max_sources: int = 4, per_task:
     return (pieces.groupBy(F.pmod(F.xxhash64("doc_id", "piece", "_draw"), F.lit(groups)).alias("_group"))
             .applyInPandas(run, "doc_id long, piece int, start long, size long, source string, "
                                 "cluster long, bin_id long"))
+
+
+def items_of(docs: DataFrame) -> DataFrame:
+    """Documents as items to pack: sized in words, equal texts as one duplicate cluster."""
+    text = F.coalesce("text", F.lit(""))
+    return docs.select("doc_id", "source", n_words(text).alias("size"), F.xxhash64(text).alias("cluster"))
+
+
+def sequences(docs: DataFrame, capacity: int = 2048, max_sources: int = 4) -> DataFrame:
+    """Training sequences of at most ``capacity`` words, with their texts.
+
+    Returns bin_id, size (words), doc_ids and pieces, a row per sequence. A
+    piece has doc_id, piece, source and text; the texts of a document's pieces
+    in order give the document, white space included. See ``pack`` for what
+    shares a sequence and for odd rows; a null text is empty.
+    """
+    placed = pack(items_of(docs), capacity, max_sources)
+    # Repeated rows have equal places to cut, so one copy of the text serves them all.
+    wanted = placed.groupBy("doc_id", "cluster").agg(F.collect_list(F.struct("bin_id", "piece", "start", "size", "source")).alias("places"))
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.select("doc_id", F.xxhash64(text).alias("cluster"), text.alias("text")).dropDuplicates(["doc_id", "cluster"])
+    same = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["cluster"] == wanted["cluster"])
+
+    def cut(batch: pa.RecordBatch) -> dict[str, object]:
+        out: dict[str, list] = {c: [] for c in ("bin_id", "size", "doc_id", "piece", "source", "text")}
+        for doc_id, data, places in zip(batch.column("doc_id").to_pylist(), text_bytes(batch.column("text")),
+                                        batch.column("places").to_pylist()):
+            # A piece goes up to the next one's first word; the first and last take what is around the words.
+            edges = np.append(rolling.word_spans(data)[0], len(data)) if len(places) > 1 else None
+            for p in places:
+                first, last = p["start"], p["start"] + p["size"]
+                part = data if edges is None else data[edges[first] if first else 0:edges[last]]
+                for c, v in zip(out, (p["bin_id"], p["size"], doc_id, p["piece"], p["source"], part.tobytes().decode())):
+                    out[c].append(v)
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.string())
+        return {c: pa.array(v, kind) for (c, v), kind in zip(out.items(), kinds)}
+
+    pieces = map_batches(texts.join(wanted, same).select(texts["doc_id"], "text", "places"),
+                         "bin_id long, size long, doc_id long, piece int, source string, text string", cut)
+    return pieces.groupBy("bin_id").agg(
+        F.sum("size").alias("size"), F.collect_list("doc_id").alias("doc_ids"),
+        F.collect_list(F.struct("doc_id", "piece", "source", "text")).alias("pieces"))

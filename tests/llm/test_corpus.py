@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from epiframe.llm import chat, embeddings, exact, huffman, minhash, mixing, packing, passages, suffixes, tokens, toxicity
+from epiframe.llm.common import stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, size string"
@@ -281,13 +282,56 @@ def test_pipeline_keeps_texts_with_a_shared_doc_id_or_none(spark, table):
     ids = {"one two": 2**60 + 1, "three four": 2**60 + 1, "five six": None, "seven eight": None, "nine ten": 3}
     docs = table([(i, t, "a", "") for t, i in [*ids.items(), *ids.items(), ("nine ten", None)]], SCHEMA)
     for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
-        docs = stage(spark, docs, "").localCheckpoint()
+        docs = stored(stage(spark, docs, ""), "test")
         assert sorted((r.text, r.doc_id) for r in docs.collect()) == sorted(ids.items())
-    mixed = corpus_pipeline.mix(spark, docs, "").localCheckpoint()
+    mixed = stored(corpus_pipeline.mix(spark, docs, ""), "test")
     # The mix takes one and a half times the words: every text once, and two of the five again.
     assert mixed.count() == 7 and {(r.text, r.doc_id) for r in mixed.collect()} == set(ids.items())
-    packed = corpus_pipeline.pack(spark, mixed, "").collect()
-    assert len(packed) == 7 and {r.doc_id for r in packed} == set(ids.values())
+    packed = [p for r in corpus_pipeline.pack(spark, mixed, "").collect() for p in r.pieces]
+    assert len(packed) == 7 and {(p.text, p.doc_id) for p in packed} == set(ids.items())
+
+
+def test_pipeline_stages_keep_columns_of_any_name(spark, table):
+    names = ["row", "digest", "number", "one", "_part", "_within", "_copy", "_row", "_digest", "copies", "kept", "col"]
+    docs = table([(i, f"text {i} " + "w " * i, "a", *names) for i in range(4)],
+                 "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names))
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.mix):
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns and {tuple(r)[3:] for r in found.collect()} == {tuple(names)}
+
+
+def test_sequences_hold_whole_texts(table, texts, docs):
+    sequences = packing.sequences(docs.union(docs.limit(5)), 100).collect()
+    pieces = {}
+    for r in sequences:
+        assert sorted(r.doc_ids) == sorted(p.doc_id for p in r.pieces)
+        assert r["size"] == sum(len(WORD.findall(p.text)) for p in r.pieces) <= 100
+        for p in r.pieces:
+            pieces.setdefault(p.doc_id, set()).add((p.piece, p.text))
+    assert {i: "".join(t for _, t in sorted(found)) for i, found in pieces.items()} == texts
+
+
+def test_packing_leaves_little_room(table):
+    # Every size once in a fixed order; the best any packing can do is the total over the capacity.
+    sizes = [1 + (i * 37) % 97 for i in range(2000)]
+    rows = packing.pack(table([(i, "a", s, i) for i, s in enumerate(sizes)], "doc_id long, source string, size long, cluster long"), 100)
+    bins = rows.select("bin_id").distinct().count()
+    assert -(-sum(sizes) // 100) <= bins <= 1.02 * sum(sizes) / 100 + 1
+
+
+@pytest.mark.parametrize("job", [suffixes.remove_repeats, passages.remove_passages])
+def test_repeats_in_texts_with_a_shared_doc_id(table, job):
+    words = [f"word{i}" for i in range(200)]
+    texts = {"long": " ".join(words), "part": " ".join(words[60:160]), "other": "x", "none": None}
+    ids = {"long": 1, "part": 1, "other": 1, "none": 2}
+    rows = [(ids[n], t) for n, t in texts.items()] + [(3, " ".join(words[20:130]))]
+    found = job(table(rows, "doc_id long, text string")).collect()
+    alone = job(table([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    if job is suffixes.remove_repeats:  # which document a repeat is in does not matter here
+        assert sorted(r.kept_sha256 for r in found) == sorted(r.kept_sha256 for r in alone)
+    else:  # texts with one doc_id take nothing from each other
+        assert sorted((r.doc_id, r.n_removed) for r in found) == [(1, 0), (1, 0), (1, 0), (2, 0), (3, 110)]
 
 
 def test_operators_take_empty_tables(table):
@@ -297,3 +341,23 @@ def test_operators_take_empty_tables(table):
                 lambda d: tokens.token_store(d, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))):
         assert job(empty).collect() == []
     assert embeddings.near_vectors(table([], "vec_id long, embedding array<float>")).collect() == []
+
+
+def test_long_regular_patterns_are_told_apart(table):
+    # Words and texts of two letters in the pattern that makes sums of powers equal, whatever the base.
+    swap, pattern = str.maketrans("ab", "ba"), "a"
+    while len(pattern) < 2048:
+        pattern += pattern.translate(swap)
+    pair = [pattern, pattern.translate(swap)]
+    rest = " ".join(f"w{i}" for i in range(59))
+    docs = table([(i, f"{word} {rest}{i}") for i, word in enumerate(pair)], "doc_id long, text string")
+    assert {r.n_removed for r in passages.remove_passages(docs).where("doc_id = 0").collect()} == {0}
+    long = table([(i, word) for i, word in enumerate(pair)], "doc_id long, text string")
+    assert {r.component_id for r in minhash.near_duplicates(long).collect()} == {0, 1}
+    seen = {}
+    for i, word in enumerate(pair):
+        for at in range(len(word) - 399):
+            seen.setdefault(word[at:at + 400], []).append((i, at))
+    gone = {(i, at + j) for places in seen.values() if len(places) > 1 for i, at in places for j in range(400)}
+    found = {r.doc_id: r.n_removed for r in suffixes.remove_repeats(long).collect()}
+    assert found == {i: sum(d == i for d, _ in gone) for i in (0, 1)}
