@@ -8,7 +8,7 @@ columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from epiframe.llm import exact, jobs, minhash, mixing, packing, toxicity
 from epiframe.llm.common import running_total, stored
@@ -16,15 +16,17 @@ from epiframe.session import run_path
 from epiframe.sources.tables import table_path
 
 
-def _digest() -> Column:
-    return exact.sha256(F.coalesce("text", F.lit("")))
+def _rows(docs: DataFrame) -> DataFrame:
+    """Each input row as one column beside what the stages need, so that no column of the input can clash."""
+    text = F.coalesce("text", F.lit(""))
+    return docs.select(F.struct("*").alias("row"), "doc_id", "source", "text", exact.sha256(text).alias("digest"))
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Add _row, a number in the order of doc_id, so that rows with a shared doc_id or none stay apart."""
-    rows = docs.withColumns({"_one": F.lit(1), "_digest": _digest()})
-    order = [F.col("doc_id").asc_nulls_last(), F.col("_digest")]
-    return running_total(rows, order, "_one", "_row", "pipeline-rows").select(*docs.columns, "_row")
+    """Rows with a number in the order of doc_id, so that rows with a shared doc_id or none stay apart."""
+    order = [F.col("doc_id").asc_nulls_last(), F.col("digest")]
+    rows = running_total(_rows(docs).withColumn("one", F.lit(1)), order, "one", "number", "pipeline-rows")
+    return rows.select("row", F.col("number").alias("doc_id"), "source", "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,32 +36,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text, one with a doc_id if there is any."""
-    kept = stored(exact.exact_duplicates(docs).where("kept").select("doc_id", F.col("digest").alias("_digest")),
-                  "pipeline-kept")
-    rows = docs.withColumn("_digest", _digest())
-    named = rows.join(kept, ["doc_id", "_digest"], "left_semi").dropDuplicates(["doc_id", "_digest"])
-    nameless = rows.where("doc_id is null").join(kept, "_digest", "left_anti").dropDuplicates(["_digest"])
-    return named.select(docs.columns).union(nameless.select(docs.columns))
+    kept = stored(exact.exact_duplicates(docs).where("kept").select("doc_id", "digest"), "pipeline-kept")
+    rows = _rows(docs)
+    named = rows.join(kept, ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id", "digest"])
+    nameless = rows.where("doc_id is null").join(kept, "digest", "left_anti").dropDuplicates(["digest"])
+    return named.select("row.*").union(nameless.select("row.*"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its 5-word shingles."""
     rows = _numbered(docs)
-    kept = minhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), width=5).where("kept")
-    return rows.join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(docs.columns)
+    kept = minhash.near_duplicates(rows.select("doc_id", "text"), width=5).where("kept")
+    return rows.join(kept.select("doc_id"), "doc_id", "left_semi").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources follow their target weights."""
     rows = _numbered(docs)
-    copies = mixing.mix_sources(rows.select(F.col("_row").alias("doc_id"), "source", "text")).where("copies > 0").select(
-        F.col("doc_id").alias("_row"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
-    return rows.join(copies, "_row").select(docs.columns)
+    copies = mixing.mix_sources(rows.select("doc_id", "source", "text")).where("copies > 0").select(
+        "doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return rows.join(copies, "doc_id").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Assign every piece of every document to a training sequence."""
-    return packing.pack(jobs.pack_items(docs))
+    """Put every piece of every document into a training sequence."""
+    return packing.sequences(docs)
 
 
 STAGES = [
