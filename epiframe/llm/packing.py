@@ -124,11 +124,14 @@ def sequences(docs: DataFrame, capacity: int = 2048, max_sources: int = 4) -> Da
     shares a sequence and for odd rows; a null text is empty.
     """
     placed = pack(items_of(docs), capacity, max_sources)
-    # Repeated rows have equal places to cut, so one copy of the text serves them all.
-    wanted = placed.groupBy("doc_id", "cluster").agg(F.collect_list(F.struct("bin_id", "piece", "start", "size", "source")).alias("places"))
+    # Repeated rows have equal places to cut, so one copy of the text serves them all. Without nulls
+    # in the keys, the texts are shuffled once for leaving out copies and for the join.
+    keys = {"id": F.coalesce("doc_id", "cluster"), "named": F.col("doc_id").isNotNull()}
+    wanted = placed.withColumns(keys).groupBy(*keys, "cluster").agg(
+        F.collect_list(F.struct("bin_id", "piece", "start", "size", "source")).alias("places"))
     text = F.coalesce("text", F.lit(""))
-    texts = docs.select("doc_id", F.xxhash64(text).alias("cluster"), text.alias("text")).dropDuplicates(["doc_id", "cluster"])
-    same = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["cluster"] == wanted["cluster"])
+    texts = (docs.select("doc_id", F.xxhash64(text).alias("cluster"), text.alias("text")).withColumns(keys)
+             .dropDuplicates([*keys, "cluster"]))
 
     def cut(batch: pa.RecordBatch) -> dict[str, object]:
         out: dict[str, list] = {c: [] for c in ("bin_id", "size", "doc_id", "piece", "source", "text")}
@@ -144,7 +147,7 @@ def sequences(docs: DataFrame, capacity: int = 2048, max_sources: int = 4) -> Da
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.string())
         return {c: pa.array(v, kind) for (c, v), kind in zip(out.items(), kinds)}
 
-    pieces = map_batches(texts.join(wanted, same).select(texts["doc_id"], "text", "places"),
+    pieces = map_batches(texts.join(wanted, [*keys, "cluster"]).select("doc_id", "text", "places"),
                          "bin_id long, size long, doc_id long, piece int, source string, text string", cut)
     return pieces.groupBy("bin_id").agg(
         F.sum("size").alias("size"), F.collect_list("doc_id").alias("doc_ids"),
