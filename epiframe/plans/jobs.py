@@ -347,14 +347,14 @@ def _test_predictions(spark, data_dir, model) -> DataFrame:
 def forest_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-period predictions of the forest; its hold-out metrics are saved beside the model."""
     model = forest_model(spark, data_dir)
-    preds = _test_predictions(spark, data_dir, model)
+    preds = _written(_test_predictions(spark, data_dir, model), "forest-predictions")
     _report_metrics(spark, "forest", (data_dir,), evaluation.regression_metrics(preds))
     return preds
 
 
 def boosted_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     model = boosted_model(spark, data_dir)
-    preds = _test_predictions(spark, data_dir, model)
+    preds = _written(_test_predictions(spark, data_dir, model), "boosted-predictions")
     _report_metrics(spark, "boosted", (data_dir,), evaluation.regression_metrics(preds))
     return preds
 
@@ -362,8 +362,9 @@ def boosted_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     model = classifier_model(spark, data_dir)
     test = classification_split(spark, data_dir).where(F.col("split") == "test")
-    preds = model.transform(test).select(ENTITY, DATE, "risk_label",
-                                         F.col("prediction").cast("int").alias("predicted_label"))
+    preds = _written(model.transform(test).select(ENTITY, DATE, "risk_label",
+                                                  F.col("prediction").cast("int").alias("predicted_label")),
+                     "classifier-predictions")
     _report_metrics(spark, "classifier", (data_dir,), evaluation.class_report(preds))
     return preds
 
@@ -539,13 +540,12 @@ def _with_summary(report: DataFrame, summarize: Callable[[DataFrame], DataFrame]
 
 
 def wave_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    series = _series(spark, data_dir)
-    return waves.wave_segments(series, waves.wave_peaks(series))
+    return waves.detect_waves(_series(spark, data_dir))
 
 
 def _wave_fit(spark, data_dir):
     series = _series(spark, data_dir)
-    segments = waves.wave_segments(series, waves.wave_peaks(series))
+    segments = waves.detect_waves(series)
     fits = waves.wave_transmission_fit(series, segments, panels.feature_frame(spark, data_dir))
     return series, segments, fits
 
@@ -557,7 +557,7 @@ def wave_transmission_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def wave_transmission_fit_all_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """SIR rates, R0 and severity for every detected wave of every country."""
     series = _series(spark, data_dir)
-    segments = waves.wave_segments(series, waves.wave_peaks(series))
+    segments = waves.detect_waves(series)
     return waves.all_wave_transmission_fits(series, segments, panels.feature_frame(spark, data_dir))
 
 

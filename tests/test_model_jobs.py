@@ -145,3 +145,13 @@ def test_stored_panels_are_written_without_a_further_shuffle(spark, data):
     assert "Exchange" not in plan
     files = jobs.prepare_panel(spark, data).select("entity", F.input_file_name()).distinct()
     assert files.count() == files.select("entity").distinct().count()
+
+
+def test_waves_in_one_pass_equal_peaks_and_bounds(spark, data_root, outbreak):
+    series = jobs._series(spark, f"{data_root}/sf0.01")
+    short = outbreak.where("t < 20").withColumn("entity", F.lit("short"))
+    flat = outbreak.withColumns({"entity": F.lit("flat"), "cases_7d_avg": F.lit(None).cast("double")})
+    columns = ["entity", "t", "date", "cases_7d_avg"]
+    series = series.select(columns).union(short.select(columns)).union(flat.select(columns))
+    rows = lambda df: sorted(map(str, df.select("entity", "wave", "start_date", "peak_date", "end_date").collect()))
+    assert rows(waves.detect_waves(series)) == rows(waves.wave_segments(series, waves.wave_peaks(series)))
