@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from epiframe.llm import rolling
-from epiframe.llm.common import map_batches, n_words, stored, text_bytes
+from epiframe.llm.common import map_batches, stored, text_bytes
 
 
 def best_fit(sizes: list[int], clusters: list[int], sources: list[int], capacity: int,
@@ -65,6 +65,15 @@ def best_fit(sizes: list[int], clusters: list[int], sources: list[int], capacity
     return placed
 
 
+def _bins(size: pd.Series, cluster: pd.Series, source: pd.Series, capacity: int, max_sources: int) -> np.ndarray:
+    """The bin of each piece, packed largest first."""
+    clusters, sources = pd.factorize(cluster)[0], pd.factorize(source, use_na_sentinel=False)[0]
+    order = np.lexsort((sources, clusters, -size.to_numpy()))
+    bins = np.empty(len(order), np.int64)
+    bins[order] = best_fit(*(x[order].tolist() for x in (size.to_numpy(), clusters, sources)), capacity, max_sources)
+    return bins
+
+
 def pack(items: DataFrame, capacity: int = 2048, max_sources: int = 4, per_task: int = 8000) -> DataFrame:
     """Pack documents into sequences of at most ``capacity`` tokens.
 
@@ -92,13 +101,8 @@ def pack(items: DataFrame, capacity: int = 2048, max_sources: int = 4, per_task:
     groups = max(1, -(-pieces.count() // per_task))
 
     def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf["_cluster"] = pd.factorize(pdf["cluster"])[0]
-        pdf["_source"] = pd.factorize(pdf["source"], use_na_sentinel=False)[0]
-        pdf = pdf.sort_values(["size", "_cluster", "_source", "doc_id", "piece"],
-                              ascending=[False, True, True, True, True], kind="stable")
-        bins = best_fit(pdf["size"].tolist(), pdf["_cluster"].tolist(), pdf["_source"].tolist(),
-                        capacity, max_sources)
-        pdf["bin_id"] = [(int(key[0]) << 32) + b for b in bins]
+        bins = _bins(pdf["size"], pdf["cluster"], pdf["source"], capacity, max_sources)
+        pdf["bin_id"] = (int(key[0]) << 32) + bins
         pdf["doc_id"] = pdf["doc_id"].astype("Int64").where(pdf["_named"])
         return pdf[["doc_id", "piece", "start", "size", "source", "cluster", "bin_id"]]
 
@@ -109,46 +113,56 @@ def pack(items: DataFrame, capacity: int = 2048, max_sources: int = 4, per_task:
                                 "cluster long, bin_id long"))
 
 
-def items_of(docs: DataFrame) -> DataFrame:
-    """Documents as items to pack: sized in words, equal texts as one duplicate cluster."""
-    text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", "source", n_words(text).alias("size"), F.xxhash64(text).alias("cluster"))
+_PIECE = pa.struct([("doc_id", pa.int64()), ("piece", pa.int64()), ("source", pa.string()), ("text", pa.string())])
 
 
-def sequences(docs: DataFrame, capacity: int = 2048, max_sources: int = 4) -> DataFrame:
+def sequences(docs: DataFrame, capacity: int = 2048, max_sources: int = 4, per_task: int = 8000) -> DataFrame:
     """Training sequences of at most ``capacity`` words, with their texts.
 
     Returns bin_id, size (words), doc_ids and pieces, a row per sequence. A
-    piece has doc_id, piece, source and text; the texts of a document's pieces
-    in order give the document, white space included. See ``pack`` for what
-    shares a sequence and for odd rows; a null text is empty.
+    piece has doc_id, piece (from 0), source and text; the texts of a
+    document's pieces in order give the document, white space included. See
+    ``pack`` for what shares a sequence and for odd rows; equal texts are one
+    duplicate cluster, and a null text is empty. Texts are cut where they are
+    read and travel once, to the task that packs them.
     """
-    placed = pack(items_of(docs), capacity, max_sources)
-    # Repeated rows have equal places to cut, so one copy of the text serves them all. Without nulls
-    # in the keys, the texts are shuffled once for leaving out copies and for the join.
-    keys = {"id": F.coalesce("doc_id", "cluster"), "named": F.col("doc_id").isNotNull()}
-    wanted = placed.withColumns(keys).groupBy(*keys, "cluster").agg(
-        F.collect_list(F.struct("bin_id", "piece", "start", "size", "source")).alias("places"))
     text = F.coalesce("text", F.lit(""))
-    texts = (docs.select("doc_id", F.xxhash64(text).alias("cluster"), text.alias("text")).withColumns(keys)
-             .dropDuplicates([*keys, "cluster"]))
+    rows = docs.select("doc_id", "source", text.alias("text"), F.xxhash64(text).alias("cluster"),
+                       F.monotonically_increasing_id().alias("draw"))
+    # A word takes two bytes with the space after it, so there are no more pieces than this.
+    most = rows.agg(F.count("*") + F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) / (2 * capacity)).first()[0]
+    groups = max(1, int(-(-most // per_task)))
 
     def cut(batch: pa.RecordBatch) -> dict[str, object]:
-        out: dict[str, list] = {c: [] for c in ("bin_id", "size", "doc_id", "piece", "source", "text")}
-        for doc_id, data, places in zip(batch.column("doc_id").to_pylist(), text_bytes(batch.column("text")),
-                                        batch.column("places").to_pylist()):
+        row, piece, size, texts = [], [], [], []
+        for i, data in enumerate(text_bytes(batch.column("text"))):
+            words = rolling.word_spans(data)[0]
+            starts = np.arange(0, max(len(words), 1), capacity)
             # A piece goes up to the next one's first word; the first and last take what is around the words.
-            edges = np.append(rolling.word_spans(data)[0], len(data)) if len(places) > 1 else None
-            for p in places:
-                first, last = p["start"], p["start"] + p["size"]
-                part = data if edges is None else data[edges[first] if first else 0:edges[last]]
-                for c, v in zip(out, (p["bin_id"], p["size"], doc_id, p["piece"], p["source"], part.tobytes().decode())):
-                    out[c].append(v)
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.string())
-        return {c: pa.array(v, kind) for (c, v), kind in zip(out.items(), kinds)}
-
-    pieces = map_batches(texts.join(wanted, [*keys, "cluster"]).select("doc_id", "text", "places"),
-                         "bin_id long, size long, doc_id long, piece int, source string, text string", cut)
-    return pieces.groupBy("bin_id").agg(
-        F.sum("size").alias("size"), F.collect_list("doc_id").alias("doc_ids"),
-        F.collect_list(F.struct("doc_id", "piece", "source", "text")).alias("pieces"))
+            edges = [0, *words[starts[1:]].tolist(), len(data)]
+            row += [i] * len(starts)
+            piece += range(len(starts))
+            size += np.minimum(len(words) - starts, capacity).tolist()
+            texts += [data[a:b].tobytes().decode() for a, b in zip(edges, edges[1:])]
+        kept = batch.select(["doc_id", "source", "cluster", "draw"]).take(pa.array(row, pa.int64()))
+        return {**{c: kept.column(c) for c in kept.schema.names}, "piece": pa.array(piece, pa.int64()),
+                "size": pa.array(size, pa.int64()), "text": pa.array(texts, pa.string())}
+
+    def fill(key: tuple, table: pa.Table) -> pa.Table:
+        light = table.select(["size", "cluster", "source"]).to_pandas()
+        bins = _bins(light["size"], light["cluster"], light["source"], capacity, max_sources)
+        order = np.argsort(bins, kind="stable")
+        table, bins = table.take(pa.array(order)).combine_chunks(), bins[order]
+        first = np.flatnonzero(np.diff(bins, prepend=-1))
+        ends = pa.array(np.append(first, len(bins)).astype(np.int32))
+        column = lambda c: table.column(c).combine_chunks()
+        pieces = pa.StructArray.from_arrays([column(f.name) for f in _PIECE], fields=list(_PIECE))
+        return pa.table({"bin_id": (key[0].as_py() << 32) + bins[first],
+                         "size": np.add.reduceat(np.asarray(column("size")), first),
+                         "doc_ids": pa.ListArray.from_arrays(ends, column("doc_id")),
+                         "pieces": pa.ListArray.from_arrays(ends, pieces)})
+
+    pieces = map_batches(rows, "doc_id long, source string, cluster long, draw long, piece long, size long, text string", cut)
+    return pieces.groupBy(F.pmod(F.xxhash64("piece", "draw"), F.lit(groups)).alias("group")).applyInArrow(
+        fill, "bin_id long, size long, doc_ids array<long>, "
+              "pieces array<struct<doc_id: long, piece: long, source: string, text: string>>")
