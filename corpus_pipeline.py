@@ -17,16 +17,15 @@ from epiframe.sources.tables import table_path
 
 
 def _rows(docs: DataFrame) -> DataFrame:
-    """Each input row as one column beside what the stages need, so that no column of the input can clash."""
-    text = F.coalesce("text", F.lit(""))
-    return docs.select(F.struct("*").alias("row"), "doc_id", "source", "text", exact.sha256(text).alias("digest"))
+    """Each input row as one column beside its id and digest, so that no column of the input can clash."""
+    return docs.select(F.struct("*").alias("row"), "doc_id", exact.sha256(F.coalesce("text", F.lit(""))).alias("digest"))
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
     """Rows with a number in the order of doc_id, so that rows with a shared doc_id or none stay apart."""
     order = [F.col("doc_id").asc_nulls_last(), F.col("digest")]
     rows = running_total(_rows(docs).withColumn("one", F.lit(1)), order, "one", "number", "pipeline-rows")
-    return rows.select("row", F.col("number").alias("doc_id"), "source", "text")
+    return rows.select("row", F.col("number").alias("doc_id"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,14 +45,14 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its 5-word shingles."""
     rows = _numbered(docs)
-    kept = minhash.near_duplicates(rows.select("doc_id", "text"), width=5).where("kept")
+    kept = minhash.near_duplicates(rows.select("doc_id", "row.text"), width=5).where("kept")
     return rows.join(kept.select("doc_id"), "doc_id", "left_semi").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources follow their target weights."""
     rows = _numbered(docs)
-    copies = mixing.mix_sources(rows.select("doc_id", "source", "text")).where("copies > 0").select(
+    copies = mixing.mix_sources(rows.select("doc_id", "row.source", "row.text")).where("copies > 0").select(
         "doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     return rows.join(copies, "doc_id").select("row.*")
 
