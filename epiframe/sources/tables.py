@@ -21,7 +21,6 @@ import datetime as dt
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epiframe.functions.columns import nan_to_null
