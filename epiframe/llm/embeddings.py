@@ -42,8 +42,85 @@ def _window_groups(x: np.ndarray, window: int, threshold: float, block: int = 25
             return top
 
 
+def _linked(x: np.ndarray, y: np.ndarray, n: np.ndarray, threshold: float, rows: int = 256) -> np.ndarray:
+    """For each row of x, the sum of ``n`` over the rows of y it is linked to."""
+    return np.concatenate([(x[at:at + rows] @ y.T >= threshold) @ n for at in range(0, len(x), rows)])
+
+
+def _angles(x: np.ndarray, y: np.ndarray, rows: int = 1024) -> Iterator[np.ndarray]:
+    """Angles between all rows of x and of y, some rows of x at a time."""
+    for at in range(0, len(x), rows):
+        yield np.arccos(np.clip(x[at:at + rows] @ y.T, -1, 1))
+
+
+def _links_by_cell(members: DataFrame, kind: str, threshold: float, block: int) -> DataFrame:
+    """Count the links of every vector in large components: (node, links), to be summed by node.
+
+    About one vector in ``block`` is a pivot, and each vector belongs to the
+    cell of its nearest pivot. By the triangle inequality, the angle from a
+    vector to a pivot and the radius of the pivot's cell often tell that the
+    vector is linked to the whole cell, or to none of it. It only travels to
+    the cells for which they don't. A vector counts as linked to itself.
+    """
+    shards = F.ceil(F.col("members") / (4 * block))
+    members = members.withColumn("shard", F.pmod(F.xxhash64("node"), shards))
+    # The smallest node names the component, so each component has a pivot.
+    pivots = (members.where((F.pmod(F.hash("node"), F.lit(block)) == 0) | (F.col("node") == F.col("component")))
+              .select(F.col("component").alias("whole"), F.explode(F.sequence(F.lit(0).cast("long"), shards - 1)).alias("to"),
+                      F.col("node").alias("cell"), F.col("vector").alias("pivot")))
+
+    def settle(mine: pd.DataFrame, pivots: pd.DataFrame) -> pd.DataFrame:
+        if mine.empty:  # no vector fell into this shard
+            return pd.DataFrame()
+        nearest, angle = [], []
+        for part in _angles(_unit(mine["vector"].tolist(), kind), _unit(pivots["pivot"].tolist(), kind)):
+            nearest.append(part.argmin(axis=1))
+            angle.append(part.min(axis=1))
+        return mine.assign(cell=pivots["cell"].to_numpy()[np.concatenate(nearest)], angle=np.concatenate(angle))
+
+    place = ["component", "shard"]
+    columns = "component long, shard long, node long, n long, vector binary"
+    settled = stored(members.select(*place, "node", "n", "vector").groupBy(place).cogroup(pivots.groupBy("whole", "to"))
+                     .applyInPandas(settle, f"{columns}, cell long, angle double"), "vector-settled")
+    # A crowded cell is held in several parts; the first one carries the weight of the whole cell.
+    cells = settled.groupBy("component", "cell").agg(
+        F.max("angle").alias("radius"), F.sum("n").alias("weight"), F.ceil(F.count("*") / (2 * block)).alias("parts"))
+    cells = stored(cells.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+                   .withColumn("weight", F.when(F.col("part") == 0, F.col("weight")).otherwise(0))
+                   .withColumn("id", F.monotonically_increasing_id()), "vector-cells")
+
+    limit, slack = float(np.arccos(threshold)), 1e-6  # rounding of angles never decides
+
+    def visit(mine: pd.DataFrame, cells: pd.DataFrame) -> pd.DataFrame:
+        if mine.empty:
+            return pd.DataFrame()
+        radius, weight, ids = (cells[c].to_numpy() for c in ("radius", "weight", "id"))
+        links, open_ = [], []
+        for part in _angles(_unit(mine["vector"].tolist(), kind), _unit(cells["pivot"].tolist(), kind)):
+            whole = part + radius <= limit - slack
+            links.append(whole @ weight)
+            open_ += [ids[row] for row in ~whole & (part - radius <= limit + slack)]
+        return mine.assign(links=np.concatenate(links), cells=open_)
+
+    visits = stored(settled.select(*place, "node", "n", "vector").groupBy(place)
+                    .cogroup(pivots.join(cells.drop("component"), "cell").groupBy("whole", "to"))
+                    .applyInPandas(visit, f"{columns}, links long, cells array<long>"), "vector-visits")
+    visitors = visits.select(F.explode("cells").alias("id"), "shard", "node", "vector")
+    residents = (settled.join(cells, ["component", "cell"]).where("part = pmod(hash(node), parts)").select("id", "n", "vector")
+                 .join(visits.select(F.explode("cells").alias("id"), F.col("shard").alias("to")).distinct(), "id")
+                 .withColumnRenamed("id", "home"))
+
+    def compare(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
+        x, y = (_unit(side["vector"].tolist(), kind) for side in (visitors, residents))
+        return pd.DataFrame({"node": visitors["node"], "links": _linked(x, y, residents["n"].to_numpy(), threshold)})
+
+    return visits.select("node", "links").union(
+        visitors.groupBy("id", "shard").cogroup(residents.groupBy("home", "to"))
+        .applyInPandas(compare, "node long, links long"))
+
+
 def near_vectors(vectors: DataFrame, threshold: float = 0.9, passes: int = 12, window: int = 512,
-                 bits: int = 48, seed: int = 5, block: int = 1024) -> DataFrame:
+                 bits: int = 48, seed: int = 5, block: int = 8192) -> DataFrame:
     """Link vectors whose cosine is ``threshold`` or more, computed in double precision.
 
     Each pass gives every vector a code, one bit for each of ``bits`` random
@@ -51,8 +128,9 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, passes: int = 12, w
     ``window``. Verified pairs are united into components. Passes with new
     hyperplanes go on until ``passes`` in a row join no further components, so
     their number grows with the table and with how crowded its topics are.
-    Then every component is compared within itself, block against block, so
-    groups wider than the window get all their links. The search is random: a
+    Then links are counted within every component, so groups wider than the
+    window get all of theirs; those of more than ``block`` vectors are split
+    into cells (``_links_by_cell``). The search is random: a
     close pair can be missed if it would join two components and none of the
     passes brings them near each other.
 
@@ -123,28 +201,19 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, passes: int = 12, w
             break
         tied = stored(connected_components(tied.toDF("a", "b").union(links), "vector-links"), "vector-components")
 
-    # Each component against itself: block pairs, so that a large one is spread over tasks.
-    blocks = tied.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    members = (nodes.join(tied, "node").join(blocks, "component")
-               .withColumn("mine", F.pmod(F.hash("node"), F.col("blocks")))
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .select("component", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"),
-                       "mine", "node", "n", "vector"))
-
-    def count_links(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        x, n = _unit(pdf["vector"].tolist(), kind), pdf["n"].to_numpy()
-        first, second = (np.flatnonzero(pdf["mine"].to_numpy() == k) for k in key[1:])
-        close = x[first] @ x[second].T >= threshold
-        if key[1] == key[2]:
-            np.fill_diagonal(close, False)
-            return pd.DataFrame({"node": pdf["node"].to_numpy()[first], "links": close @ n[second]})
-        return pd.DataFrame({"node": pdf["node"].to_numpy()[np.concatenate([first, second])],
-                             "links": np.concatenate([close @ n[second], close.T @ n[first]])})
-
-    counted = (members.groupBy("component", "i", "j").applyInPandas(count_links, "node long, links long")
+    sizes = tied.groupBy("component").agg(F.count("*").alias("members"))
+    members = stored(nodes.join(tied, "node").join(sizes, "component"), "vector-members")
+
+    def count_links(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = _unit(pdf["vector"].tolist(), kind)
+        return pd.DataFrame({"node": pdf["node"], "links": _linked(x, x, pdf["n"].to_numpy(), threshold)})
+
+    small = (members.where(F.col("members") <= block).groupBy("component")
+             .applyInPandas(count_links, "node long, links long"))
+    counted = (small.union(_links_by_cell(members.where(F.col("members") > block), kind, threshold, block))
                .groupBy("node").agg(F.sum("links").alias("links")))
     found = (distinct.join(tied, "node", "left").join(counted, "node", "left")
-             .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"),
+             .select("embedding", (F.coalesce("links", "n") - 1).alias("n_links"),
                      F.coalesce("component", "node").alias("component_id")))
     return (rows.join(found, "embedding", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),

@@ -152,6 +152,21 @@ def test_near_vectors_match_all_pairs(table):
         i: (sum(a == i for a, _ in linked), top[i]) for i in range(len(vectors))}
 
 
+@pytest.mark.parametrize("noise", [.01, .04, .06])
+def test_links_in_a_large_component_match_all_pairs(table, noise):
+    # One crowd around a direction, a chain of neighbours that leads away from it, and scaled copies.
+    rng = np.random.default_rng(5)
+    middle = np.eye(1, 24)[0]
+    turn = np.linspace(0, 2.5, 300)[:, None]
+    x = np.concatenate([middle + noise * rng.standard_normal((700, 24)),
+                        np.cos(turn) * middle + np.sin(turn) * np.eye(2, 24)[1], 3 * np.tile(middle, (5, 1))])
+    found = rows_by_id(embeddings.near_vectors(table(
+        [(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>"), block=50), "vec_id")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= .9).sum(axis=1) - 1
+    assert [found[i].n_links for i in range(len(x))] == links.tolist()
+
+
 def test_near_vectors_finds_pairs_inside_a_dense_topic(table):
     rng = np.random.default_rng(8)
     unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
