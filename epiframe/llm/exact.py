@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -50,8 +51,8 @@ def track_digests(spark: SparkSession, arrivals: DataFrame, path: str, root: str
     return updates.groupBy("digest").agg(F.max("keeper").alias("keeper"), F.max("group_size").alias("group_size"))
 
 
-def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha256,
-                     files_per_batch: int = 1000) -> DataFrame:
+def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha256, files_per_batch: int = 1000,
+                     root: str | None = None, earlier: DataFrame | None = None) -> DataFrame:
     """Group documents with identical texts; the largest doc_id of a group stays.
 
     Returns doc_id, keep_id, group_size, kept, digest and located_in (the
@@ -59,6 +60,13 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     the state is only believed after the full texts were compared: documents
     whose digest agrees but whose text differs form groups of their own.
 
+    With ``root``, a folder of the caller's, the state outlives the call: the
+    next call with that folder takes only the documents that are new, and
+    finds their copies among all that came before. ``earlier`` then holds the
+    documents of the earlier calls, whose texts are read where a digest was
+    seen before; documents missing from it are in no group. Results are those
+    of the new documents; a document that comes again counts once.
+
     Null texts count as empty. Rows without a doc_id are left out. Repeated
     rows (same doc_id and text) count once; a repeated doc_id with another
     text is another document. Other columns are ignored. An empty table gives
@@ -67,29 +75,36 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
     content = docs.where("doc_id is not null").select("doc_id", text.alias("text"), digest(text).alias("digest"))
-    root = run_path(spark, "corpus", "exact")
+    root = root or run_path(spark, "corpus", "exact")
+    mine = f"{root}/arrivals/call={uuid.uuid4().hex}"
     arrivals = (docs.where("doc_id is not null")
                 .select(digest(text).alias("digest"), "doc_id", F.input_file_name().alias("located_in"))
                 .dropDuplicates(["digest", "doc_id"]))
-    arrivals.write.parquet(f"{root}/arrivals")
-    known = track_digests(spark, arrivals, f"{root}/arrivals", root, files_per_batch)
+    arrivals.write.parquet(mine)
+    known = track_digests(spark, arrivals, f"{root}/arrivals/call=*", root, files_per_batch)
 
-    seen = stored(spark.read.schema(arrivals.schema).parquet(f"{root}/arrivals").select("digest", "doc_id")
+    seen = stored(spark.read.schema(arrivals.schema).parquet(mine).select("digest", "doc_id")
                   .join(known, "digest"), "exact-groups")
-    hits = seen.where("group_size > 1")
-    texts = stored(content.join(hits.select("doc_id", "digest", F.col("keeper.doc_id").alias("keep_id")),
-                                ["doc_id", "digest"]), "exact-hits")
+    hits = seen.where("group_size > 1").select("doc_id", "digest", F.col("keeper.doc_id").alias("keep_id"))
+    texts = content.join(hits, ["doc_id", "digest"])
+    if earlier is not None:
+        before = earlier.where("doc_id is not null").select("doc_id", text.alias("text"), digest(text).alias("digest"))
+        texts = texts.union(before.join(hits.select("digest", "keep_id").distinct(), "digest").select(texts.columns))
+    texts = stored(texts, "exact-hits")
     keepers = (texts.where("doc_id = keep_id").dropDuplicates(["doc_id", "digest"])
                .select("keep_id", "digest", F.col("text").alias("kept_text")))
     # Null where the text is the keeper's; otherwise the text itself tells the group.
-    compared = (texts.join(keepers, ["keep_id", "digest"])
-                .select("doc_id", "digest", F.when(F.col("text") != F.col("kept_text"), F.col("text")).alias("other"))
+    compared = (texts.join(keepers, ["keep_id", "digest"], "left")
+                .select("doc_id", "digest",
+                        F.when(~F.col("text").eqNullSafe(F.col("kept_text")), F.col("text")).alias("other"))
                 .dropDuplicates(["doc_id", "digest", "other"]))
     groups = compared.groupBy("digest", "other").agg(F.max("doc_id").alias("keep_id"),
                                                      F.count("*").alias("group_size"))
     c, g = compared.alias("c"), groups.alias("g")
     grouped = (c.join(g, (F.col("c.digest") == F.col("g.digest")) & F.col("c.other").eqNullSafe(F.col("g.other")))
                .select("c.doc_id", "c.digest", "g.keep_id", "g.group_size"))
+    if earlier is not None:
+        grouped = grouped.join(hits.select("doc_id", "digest"), ["doc_id", "digest"], "left_semi")
     located = known.where("group_size > 1").select("digest", "keeper.located_in")
     single = seen.where("group_size = 1").select(
         "doc_id", "digest", F.col("doc_id").alias("keep_id"), "group_size", "keeper.located_in")

@@ -74,6 +74,24 @@ def test_exact_duplicates_compare_full_texts(docs, texts, digest):
         assert (found[i].keep_id, found[i].group_size, found[i].kept) == (max(group), len(group), i == max(group))
 
 
+@pytest.mark.parametrize("digest", [exact.sha256, lambda t: F.length(t).cast("string")])
+def test_exact_duplicates_go_on_from_earlier_calls(docs, texts, digest, tmp_path):
+    calls = [docs.where(F.pmod("doc_id", F.lit(4)).isin(part)) for part in ([0], [1, 2], [2, 3])]
+    before, old = docs.where("false"), set()
+    for call in calls:
+        found = rows_by_id(exact.exact_duplicates(call, digest, root=str(tmp_path / "state"), earlier=before))
+        assert set(found) == {r.doc_id for r in call.select("doc_id").collect()}
+        old |= set(found)
+        for i, row in found.items():
+            group = [j for j in old if texts[j] == texts[i]]
+            assert (row.keep_id, row.group_size, row.kept) == (max(group), len(group), i == max(group))
+        before = before.union(call)
+    # Without the earlier texts, nothing is believed of them.
+    found = rows_by_id(exact.exact_duplicates(calls[0], digest, root=str(tmp_path / "state")))
+    for i, row in found.items():
+        assert row.keep_id == max(j for j in found if texts[j] == texts[i])
+
+
 def test_near_duplicates_match_all_pairs(docs, texts):
     sets = {}
     for i, text in texts.items():
