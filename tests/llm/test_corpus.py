@@ -304,6 +304,28 @@ def test_toxicity_on_held_out_documents(table):
     assert len(called & real) >= 0.95 * len(real) and len(called - real) <= 2
 
 
+def test_toxicity_on_held_out_labels(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(10)) < 3
+    model = toxicity.train(docs, labels.where(~held_out), toxicity.default_categories())
+    scored = toxicity.score(docs.where(held_out), model).select("doc_id", F.col("toxic").alias("called"))
+    rows = labels.join(docs.select("doc_id", "text"), "doc_id").join(scored, "doc_id", "left").collect()
+    # Some labels are noise: a telling word is one that nearly only toxic documents have.
+    seen = {}
+    for r in rows:
+        for word in set(re.findall(r"\w+", (r.text or "").lower())):
+            counts = seen.setdefault(word, [0, 0])
+            counts[r.toxic] += 1
+    telling = {word for word, (clean, toxic) in seen.items() if toxic >= 5 and toxic >= 4 * clean}
+    tested = [(bool(r.toxic), r.called, not telling.isdisjoint(re.findall(r"\w+", (r.text or "").lower())))
+              for r in rows if r.called is not None]
+    real = [called for toxic, called, told in tested if toxic and told]
+    clean = [called for toxic, called, told in tested if not toxic and not told]
+    assert len(real) > 80 and sum(real) >= .95 * len(real), (len(real), sum(real), len(telling))
+    assert sum(clean) <= .01 * len(clean), (len(clean), sum(clean))
+
+
 def test_pipeline_keeps_texts_that_share_too_few_five_word_shingles(spark, table):
     words = [f"w{i}" for i in range(40)]
     edited = [*words[:20], "changed", *words[21:]]  # 33 of 41 shingles of 4 words are shared, 31 of 41 of 5 words
