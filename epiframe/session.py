@@ -20,7 +20,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Layout version of everything written under the checkpoint folder; a change
 # of any stored table or stream state gets a new number, so state written by
 # an older layout is never resumed.
-STATE_FORMAT = "6"
+STATE_FORMAT = "7"
 
 
 def build_session(master: str | None = None, app_name: str = "epiframe",

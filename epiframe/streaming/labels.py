@@ -6,9 +6,11 @@ recomputes the entities whose days changed since the last one (their whole
 series, since windows and trimming look across days). Of the covariates, risk
 labels use the population only: entities whose own population changed are
 recomputed too, and when the median moves, so are those without one.
+Populations are taken from the covariates once for each edition of their
+files, and days are counted anew only for entities whose days changed.
 
-An update adds the entities it recomputes (with their own population), their
-labels, and last a one-row summary, each in a partition named by the update's
+An update adds the entities it recomputes (with their own population and number
+of days), their labels, and last a one-row summary, each in a partition named by the update's
 number. Only updates with a summary count, so one that failed halfway is done
 again under a new number. Readers see, for each entity, the labels of the
 latest update that recomputed it, so rows that a recomputation no longer
@@ -26,15 +28,15 @@ from epiframe.functions.columns import ENTITY
 from epiframe.operators.indicators import add_features
 from epiframe.operators.panel import enrich_counts, join_static, static_covariates
 from epiframe.operators.risk import add_risk_labels
-from epiframe.session import partition_values, path_exists, scratch_path
+from epiframe.session import partition_values, path_exists, path_fingerprint, scratch_path, stored_once
 from epiframe.sources.monthly import latest_version
 from epiframe.sources.tables import read_covariates
 from epiframe.streaming.feed import FeedLedger
 
 LABEL_COLUMNS = [ENTITY, "date", "risk_points", "risk_label", "risk_label_text"]
 LABEL_SCHEMA = f"{ENTITY} string, date date, risk_points int, risk_label int, risk_label_text string"
-RECOMPUTED_SCHEMA = f"{ENTITY} string, population double"
-SUMMARY_SCHEMA = "feed_batch long, median double"
+RECOMPUTED_SCHEMA = f"{ENTITY} string, population double, days long"
+SUMMARY_SCHEMA = "feed_batch long, median double, covariates string"
 
 
 def label_feed_panel(counts: DataFrame, covariates: DataFrame,
@@ -65,12 +67,23 @@ class LabelMaintainer:
         rows.withColumn("update", F.lit(number)).write.mode("append").partitionBy("update").parquet(path)
 
     def _latest(self) -> DataFrame:
-        """Each entity's latest finished recomputation: its population then, and the update's number."""
+        """Each entity's latest finished recomputation: its population and days then, and the update's number."""
         finished = self._read(self.summary_path, SUMMARY_SCHEMA).select("update")
         rows = self._read(self.recomputed_path, RECOMPUTED_SCHEMA).join(finished, "update", "left_semi")
         return latest_version(rows.withColumnRenamed("update", "batch_id"), [ENTITY]).withColumnRenamed(
             "batch_id", "update")
 
+    def _populations(self, edition: str) -> DataFrame:
+        """location, date and population: each location's latest known one, stored once per edition of the covariates."""
+        def write(path: str) -> None:
+            covariates = read_covariates(self.spark, self.covariates_path)
+            if "population" not in covariates.columns:
+                covariates = covariates.withColumn("population", F.lit(None).cast("double"))
+            (static_covariates(covariates.select("location", "date", "population"))
+             .select("location", F.lit("1970-01-01").cast("date").alias("date"), "population").write.parquet(path))
+        return self.spark.read.parquet(
+            stored_once(self.spark, "feed_populations", self.covariates_path, edition, write=write))
+
     def update(self, ledger: FeedLedger) -> None:
         """Bring the labels up to date with the ledger's panel and the covariates."""
         feed_batch = ledger.last_batch()
@@ -78,34 +91,30 @@ class LabelMaintainer:
             return
         spark = self.spark
         last = self._read(self.summary_path, SUMMARY_SCHEMA).orderBy(F.col("update").desc()).first()
+        edition = path_fingerprint(spark, self.covariates_path)
+        if last and (last.feed_batch, last.covariates) == (feed_batch, edition):
+            return
         number = 1 + max((int(n) for path in (self.recomputed_path, self.summary_path)
                           for n in partition_values(spark, path, "update")), default=-1)
-        covariates = read_covariates(spark, self.covariates_path)
-        if "population" not in covariates.columns:
-            covariates = covariates.withColumn("population", F.lit(None).cast("double"))
-        counts = ledger.panel()
-        population = static_covariates(covariates.select("location", "date", "population"))
-        days = counts.groupBy(ENTITY).agg(F.count("*").alias("days"))
-        own = join_static(days, population)
+        population, counts = self._populations(edition), ledger.panel()
+        changed = (counts.join(ledger.changed_entities(last.feed_batch if last else -1), ENTITY, "left_semi")
+                   .groupBy(ENTITY).agg(F.count("*").alias("days_now")))
+        known = self._latest().select(ENTITY, F.col("population").alias("before"), "days", F.lit(True).alias("known"))
+        days = known.join(changed, ENTITY, "full").withColumn("days", F.coalesce("days_now", "days"))
+        own = join_static(days, static_covariates(population))
         median = own.agg(F.percentile("population", 0.5, F.col("days"))).first()[0]
-
-        known = self._latest().select(ENTITY, F.col("population").alias("before"), F.lit(True).alias("known"))
-        changed = ledger.changed_entities(last.feed_batch if last else -1).withColumn("changed", F.lit(True))
         median_moved = F.lit(last is None or median != last.median)
-        stale = (own.join(known, ENTITY, "left").join(changed, ENTITY, "left")
-                 .where(F.col("known").isNull() | F.col("changed").isNotNull()
-                        | (F.col("population").isNull() & median_moved)
-                        | ~F.col("population").eqNullSafe(F.col("before")))
-                 .select(ENTITY, "population"))
+        stale = (own.where(F.col("known").isNull() | F.col("days_now").isNotNull()
+                           | (F.col("population").isNull() & median_moved)
+                           | ~F.col("population").eqNullSafe(F.col("before")))
+                 .select(ENTITY, "population", "days"))
         self._add(stale, self.recomputed_path, number)
         scope = self._read(self.recomputed_path, RECOMPUTED_SCHEMA).where(F.col("update") == number)
         if not scope.isEmpty():
             medians = spark.createDataFrame([(median,)], "__median_population double")
-            self._add(label_feed_panel(counts.join(scope, ENTITY, "left_semi"), covariates, medians),
+            self._add(label_feed_panel(counts.join(scope, ENTITY, "left_semi"), population, medians),
                       self.labels_path, number)
-        elif last and (last.feed_batch, last.median) == (feed_batch, median):
-            return
-        self._add(spark.createDataFrame([(feed_batch, median)], SUMMARY_SCHEMA), self.summary_path, number)
+        self._add(spark.createDataFrame([(feed_batch, median, edition)], SUMMARY_SCHEMA), self.summary_path, number)
 
     def labels(self) -> DataFrame:
         """Current labels: per entity, the rows of the latest update that recomputed it."""
