@@ -4,17 +4,19 @@ The feed carries cumulative province counts as they arrive: re-sent
 messages repeat a whole row, late reports arrive days after their date,
 and revisions replace an earlier report for the same province and day.
 
-One Structured Streaming query keeps the set of distinct messages of each
-province-day, in update mode. A re-sent copy is identical, so it adds nothing:
-no global deduplication state and no watermark are needed, and late rows for
-any earlier date are accepted. The report that counts (the latest arrival, ties
-by larger feed id), the first one and all versions between follow from the set.
-
-State is keyed by province-day, so a country holding a large share of the
-provinces is spread over its provinces and days. Each micro-batch adds the
-province-days it changed to a table kept by report month (``MonthlyTable``),
-and recomputes the country-days they belong to from those months alone. A batch
-replayed after a failure writes the same parts again, so the tables are
+One Structured Streaming query takes the messages in, and a table kept by report
+month (``MonthlyTable``) holds the set of distinct messages of each
+province-day. A re-sent copy is identical, so it adds nothing: no global
+deduplication state and no watermark are needed, and late rows for any earlier
+date are accepted. The report that counts (the latest arrival, ties by larger
+feed id), the first one and all versions between follow from the set.
+
+Rows are keyed by province-day, so a country holding a large share of the
+provinces is spread over its provinces and days. Each micro-batch joins its
+messages to those known of the same province-days, adds the result to the table,
+and recomputes the country-days they belong to; both read the months of the
+batch alone. A batch replayed after a failure joins the same messages to what
+earlier batches left and writes the same parts again, so the tables are
 exactly-once; the query's checkpoint records progress, so a restart neither
 loses nor repeats input.
 
@@ -33,7 +35,7 @@ from pyspark.sql import functions as F
 
 from epiframe.functions.columns import DATE, ENTITY
 from epiframe.session import is_file, partition_values, path_exists, scratch_path
-from epiframe.sources.monthly import MonthlyTable
+from epiframe.sources.monthly import MonthlyTable, report_month
 from epiframe.sources.tables import FEED_SCHEMA, stream_case_feed
 
 LATE_SECONDS = 2 * 24 * 3600
@@ -46,26 +48,37 @@ HISTORY_SCHEMA = ("province_state string, country_region string, report_date dat
                   "confirmed long, deaths long, valid_from timestamp, valid_to timestamp")
 
 
-def province_day_state(feed: DataFrame) -> DataFrame:
-    """Per province-day: its distinct messages in order of arrival, the one that counts and the first."""
+def province_day_state(feed: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Per province-day: its distinct messages in order of arrival, the one that counts, the first, and delays.
+
+    ``known`` is an earlier result; its messages of the same province-days are included.
+    """
     delay = F.unix_timestamp("ingested_at") - F.unix_timestamp(F.col("report_date").cast("timestamp"))
     message = F.struct("ingested_at", "feed_id", "confirmed", "deaths", delay.alias("delay_s"))
-    days = feed.groupBy(*PROVINCE_KEYS).agg(F.sort_array(F.collect_set(message)).alias("messages"))
+    days = feed.groupBy(*PROVINCE_KEYS).agg(F.collect_set(message).alias("messages"))
+    if known is not None:
+        before = known.select(*[F.col(k).alias(f"known_{k}") for k in PROVINCE_KEYS], F.col("messages").alias("earlier"))
+        same = [F.col(k).eqNullSafe(F.col(f"known_{k}")) for k in PROVINCE_KEYS]
+        days = days.join(before, same, "left").withColumn(
+            "messages", F.coalesce(F.array_union("messages", "earlier"), "messages"))
+    days = days.select(*PROVINCE_KEYS, F.sort_array("messages").alias("messages"))
+    delays = F.transform("messages", lambda m: m["delay_s"])
     return days.select(*PROVINCE_KEYS, "messages", F.element_at("messages", -1).alias("winner"),
-                       F.element_at("messages", 1)["confirmed"].alias("first_confirmed"))
+                       F.element_at("messages", 1)["confirmed"].alias("first_confirmed"),
+                       F.size("messages").alias("n_reports"),
+                       F.size(F.filter(delays, lambda d: d >= LATE_SECONDS)).alias("n_late"),
+                       F.array_max(delays).alias("max_delay_s"))
 
 
 def country_day_rows(provinces: DataFrame) -> DataFrame:
     """Sum province winners and message counts per country-day."""
-    late = F.size(F.filter("messages", lambda m: m["delay_s"] >= LATE_SECONDS))
     return provinces.groupBy(*COUNTRY_KEYS).agg(
         F.sum("winner.confirmed").cast("long").alias("confirmed"),
         F.sum("winner.deaths").cast("long").alias("deaths"),
         F.count(F.lit(1)).cast("long").alias("n_provinces"),
-        F.sum(F.size("messages")).cast("long").alias("n_reports"),
-        F.sum(late).cast("long").alias("n_late"),
-        (F.max(F.array_max(F.transform("messages", lambda m: m["delay_s"]))) / 3600.0)
-        .cast("double").alias("max_delay_hours"))
+        F.sum("n_reports").cast("long").alias("n_reports"),
+        F.sum("n_late").cast("long").alias("n_late"),
+        (F.max("max_delay_s") / 3600.0).cast("double").alias("max_delay_hours"))
 
 
 class FeedLedger:
@@ -106,20 +119,27 @@ class FeedLedger:
         now.write.mode("append").parquet(self.files)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        months = self.provinces.add(batch, batch_id)
+        # A stream's own session plans without adaptive execution, which would leave a file for each month in
+        # every one of the shuffle partitions, however small.
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        known = None
+        if self.provinces.exists(before=batch_id):
+            months = [m for m, in batch.select(report_month("report_date")).distinct().collect()]
+            known = self.provinces.current(months, before=batch_id)
+        months = self.provinces.add(province_day_state(batch, known), batch_id)
         if not months:
             return  # an empty micro-batch changes nothing
         touched = self.provinces.changed(batch_id - 1).select(*COUNTRY_KEYS).distinct()
-        current = self.provinces.current(months).join(touched, COUNTRY_KEYS, "left_semi")
-        self.countries.add(country_day_rows(current), batch_id)
+        # Sums are taken before the join: few rows then move, whatever the number of provinces.
+        current = country_day_rows(self.provinces.current(months))
+        self.countries.add(current.join(touched, COUNTRY_KEYS, "left_semi"), batch_id)
 
     def run(self) -> None:
         """Process everything available now, then stop; resumes from the checkpoint."""
         self._note_files()
         feed = self.source().select("feed_id", *PROVINCE_KEYS, "confirmed", "deaths",
                                     "ingested_at")
-        query = (province_day_state(feed).writeStream
-                 .outputMode("update")
+        query = (feed.writeStream
                  .option("checkpointLocation", self.checkpoint)
                  .foreachBatch(self._write)
                  .trigger(availableNow=True)

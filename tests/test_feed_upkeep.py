@@ -79,6 +79,29 @@ def test_a_replaced_file_is_taken_in_anew(spark, table_of, tmp_path):
     assert before.keys() == after.keys() and set(after.values()) != set(before.values())
 
 
+def test_messages_lie_in_few_files_and_a_repeated_batch_changes_nothing(spark, table_of, tmp_path):
+    first = [message(i, f"P{i % 50}", i % 28, 100 + i, 1, i) for i in range(400)]
+    second = [message(1000 + i, f"P{i % 50}", i % 28, 500 + i, 2, 900 + i) for i in range(100)]
+    ledger = FeedLedger(spark, str(tmp_path / "feed/*"), str(tmp_path / "state"))
+    put(table_of, first, tmp_path / "feed/a")
+    spark.conf.set("spark.sql.shuffle.partitions", 64)
+    try:
+        ledger.run()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 4)
+    # Many shuffle partitions leave neither a store of state nor a file each.
+    assert not (tmp_path / "state/start=0/checkpoint/state").exists()
+    assert len(list((tmp_path / "state/start=0/provinces").rglob("*.parquet"))) <= 8
+    put(table_of, second, tmp_path / "feed/b")
+    ledger.run()
+    rows = lambda: (panel_rows(ledger), sorted(map(str, ledger.history().collect())))
+    before = rows()
+    ledger._write(table_of(second, FEED_SCHEMA), ledger.last_batch())
+    assert rows() == before
+    want = batch_feed_panel(table_of(first + second, FEED_SCHEMA)).select("entity", "date", "confirmed", "deaths", "n_provinces")
+    assert before[0] == sorted(map(tuple, want.collect()))
+
+
 def test_history_by_hand(spark, table_of, tmp_path):
     rows = [message(1, None, 0, 10, None, 0), message(1, None, 0, 10, None, 0),  # sent twice
             message(2, None, 0, 10, None, 5),  # repeats the counts
