@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiframe.functions.columns import DATE, ENTITY, clip, last_non_null
-from epiframe.operators.panel import unpivot_dates
+from epiframe.sources.tables import day_columns
 
 EARTH_KM = 6371.0
 PLACE = ["province_state", "country_region"]
+PLACE_COLUMNS = [*PLACE, "lat", "lon"]
+WEEKS_SCHEMA = ("province_state string, country_region string, lat double, lon double, "
+                "cases array<long>, previous array<long>")
+NEARBY_SCHEMA = ("province_state string, country_region string, cases array<long>, previous array<long>, "
+                 "n_nearby long, nearby_cases array<long>, nearby_previous array<long>")
+SPREAD_SCHEMA = ("province_state string, country_region string, week_end date, cases long, growth double, "
+                 "n_nearby long, nearby_cases long, nearby_growth double, alert boolean")
 
 
 def _change(now: Column, before: Column) -> Column:
@@ -41,43 +54,86 @@ def weekly_report(daily: DataFrame, covariates: DataFrame) -> DataFrame:
                          (100 * _change(F.col("new_cases"), before)).alias("change_pct"))
 
 
-def nearby_places(places: DataFrame, km: float) -> DataFrame:
-    """Pairs (place, other) of different places at most ``km`` apart on the globe.
+def week_ends(places: DataFrame) -> list[dt.date]:
+    """The last day of a wide table and every seventh day before it that has a column."""
+    days = sorted(d for _, d in day_columns(places))
+    return [d for d in days if (days[-1] - d).days % 7 == 0]
+
+
+def weekly_counts(places: DataFrame) -> DataFrame:
+    """Cases of each place in the weeks that end with the last day, and in the week before, as one array each.
+
+    A missing count takes the latest earlier one. A wide row holds its whole
+    series, so no rows move. The arrays stand for the days of ``week_ends`` from the third on.
+    """
+    days = sorted(day_columns(places), key=lambda cd: cd[1])
+    wanted = set(week_ends(places))
+    ends = [i for i, (_, d) in enumerate(days) if d in wanted]
+
+    def weeks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = batch.column("series").flatten()
+            known = counts.is_valid().to_numpy(zero_copy_only=False).reshape(-1, len(days))
+            latest = np.maximum.accumulate(np.where(known, np.arange(len(days)), -1), axis=1)[:, ends]
+            totals = np.take_along_axis(counts.fill_null(0).to_numpy().reshape(-1, len(days)), np.maximum(latest, 0), axis=1)
+            new = np.maximum(np.diff(np.where(latest < 0, 0, totals), axis=1), 0)
+            columns = [*(batch.column(c) for c in PLACE_COLUMNS), _lists(new[:, 1:]), _lists(new[:, :-1])]
+            yield pa.RecordBatch.from_arrays(columns, names=[*PLACE_COLUMNS, "cases", "previous"])
+
+    series = F.array(*[F.col(c).cast("long") for c, _ in days]).alias("series")
+    return places.select(*PLACE_COLUMNS, series).mapInArrow(weeks, WEEKS_SCHEMA)
+
+
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
+
+
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1).astype(np.float64)
+
+
+def sums_nearby(weeks: DataFrame, km: float) -> DataFrame:
+    """Beside each place's weekly cases, their sums over the other places at most ``km`` apart on the globe.
 
     Places meet only in cells of the sphere about as wide as the distance: each
-    is listed under its own cell, and looks into the cells around it. Cells are
+    place goes to its own cell and those around it that hold places. Cells are
     cut from the cube around the globe, so there is no seam at the date line
-    and no narrowing at the poles.
+    and no narrowing at the poles. Within a cell, a block of places at a time
+    is compared with all that came there, and pairs are never written out.
+    Sums are exact up to 2^53.
     """
     lat, lon = F.radians("lat"), F.radians("lon")
-    chord = 2 * EARTH_KM * F.sin(F.least(F.lit(km / (2 * EARTH_KM)), F.lit(1.5707963)))
-    at = places.select("place", "lat", "lon", (EARTH_KM * F.cos(lat) * F.cos(lon)).alias("x"),
-                       (EARTH_KM * F.cos(lat) * F.sin(lon)).alias("y"), (EARTH_KM * F.sin(lat)).alias("z"))
-    cell = {c: F.floor(F.col(c) / F.greatest(chord, F.lit(1.0))) for c in "xyz"}
-    own = at.select(F.col("place").alias("other"), F.struct("lat", "lon").alias("there"), *[v.alias(c) for c, v in cell.items()])
-    around = F.explode(F.sequence(F.lit(-1), F.lit(1)))
-    looking = at.select("place", F.struct("lat", "lon").alias("here"), *[v.alias(c) for c, v in cell.items()])
-    for c in "xyz":
-        looking = looking.withColumn("_step", around).withColumn(c, F.col(c) + F.col("_step")).drop("_step")
-    rad = lambda side, c: F.radians(F.col(f"{side}.{c}"))
-    half = lambda c: F.pow(F.sin((rad("here", c) - rad("there", c)) / 2), F.lit(2.0))
-    angle = half("lat") + F.cos(rad("here", "lat")) * F.cos(rad("there", "lat")) * half("lon")
-    distance = 2 * EARTH_KM * F.asin(F.sqrt(F.least(angle, F.lit(1.0))))
-    return looking.join(own, list("xyz")).where((F.col("place") != F.col("other")) & (distance <= km)).select("place", "other")
-
-
-def weekly_counts(places: DataFrame) -> DataFrame:
-    """Cases of each place in the weeks that end with the last day, and in the week before; gaps take earlier counts."""
-    days = Window.partitionBy("place").orderBy(DATE)
-    filled = F.coalesce(F.last("n", ignorenulls=True).over(days.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
-    counts = unpivot_dates(places, "n").withColumn("place", F.struct(*PLACE)).select("place", DATE, filled.alias("total"))
-    back = F.datediff(F.max(DATE).over(Window.partitionBy("place")), DATE)
-    weeks = counts.withColumn("back", back).where("back % 7 = 0")
-    floor = lambda c: F.greatest(c, F.lit(0))
-    return weeks.select("place", F.col(DATE).alias("week_end"), floor(F.col("total") - F.lag("total").over(days)).alias("cases"),
-                        F.lag("total", 2).over(days).alias("earlier"), F.lag("total").over(days).alias("previous_total")).where(
-        "earlier is not null").select("place", "week_end", "cases",
-                                      floor(F.col("previous_total") - F.col("earlier")).alias("previous"))
+    chord = max(2 * EARTH_KM * math.sin(min(km / (2 * EARTH_KM), math.pi / 2)), 1.0)
+    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    own = F.struct(*[F.floor(EARTH_KM * v / chord).alias(c) for c, v in axes.items()])
+    at = weeks.withColumn("own", own)
+    sent = at
+    for c in axes:
+        sent = sent.withColumn(c, F.explode(F.array(*[F.col(f"own.{c}") + step for step in (-1, 0, 1)])))
+    cell = F.struct(*axes)
+    sent = (sent.join(at.select("own.*").distinct(), list(axes), "left_semi")
+            .select(*axes, (cell == F.col("own")).alias("home"), *PLACE_COLUMNS, "cases", "previous"))
+
+    def sums(group: pa.Table) -> pa.Table:
+        home = np.flatnonzero(group["home"].to_numpy())
+        lat, lon = (np.radians(group[c].to_numpy()) for c in ("lat", "lon"))
+        counts = np.hstack([_matrix(group["cases"]), _matrix(group["previous"])])
+        near, total = np.empty(len(home), np.int64), np.empty((len(home), counts.shape[1]), np.int64)
+        block = max(1, 4_000_000 // len(lat))
+        for start in range(0, len(home), block):
+            rows = home[start:start + block]
+            angle = (np.sin((lat[rows, None] - lat) / 2) ** 2
+                     + np.cos(lat[rows, None]) * np.cos(lat) * np.sin((lon[rows, None] - lon) / 2) ** 2)
+            close = 2 * EARTH_KM * np.arcsin(np.sqrt(np.minimum(angle, 1.0))) <= km
+            close[np.arange(len(rows)), rows] = False
+            near[start:start + block] = close.sum(axis=1)
+            total[start:start + block] = close.astype(np.float64) @ counts
+        cases, previous = np.hsplit(total, 2)
+        found = group.select([*PLACE, "cases", "previous"]).take(home)
+        return (found.append_column("n_nearby", pa.array(near)).append_column("nearby_cases", _lists(cases))
+                .append_column("nearby_previous", _lists(previous)))
+
+    return sent.groupBy(*axes).applyInArrow(sums, NEARBY_SCHEMA)
 
 
 def spread_watch(wide: DataFrame, km: float = 1000.0) -> DataFrame:
@@ -88,17 +144,17 @@ def spread_watch(wide: DataFrame, km: float = 1000.0) -> DataFrame:
     left out.
     """
     located = F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~F.isnan("lat") & ~F.isnan("lon")
-    places = wide.where(located).dropDuplicates(PLACE)
-    near = nearby_places(places.select(F.struct(*PLACE).alias("place"), "lat", "lon"), km)
-    weeks = weekly_counts(places)
-    around = near.join(weeks.withColumnRenamed("place", "other"), "other").groupBy("place", "week_end").agg(
-        F.count("*").alias("n_nearby"), F.sum("cases").alias("nearby_cases"), F.sum("previous").alias("nearby_previous"))
-    zero = lambda c: F.coalesce(c, F.lit(0))
-    growth = lambda now, before: clip(_change(now, before), -1.0, 10.0)
-    return (weeks.join(around, ["place", "week_end"], "left")
-            .select("place.*", "week_end", "cases", growth(F.col("cases"), F.col("previous")).alias("growth"),
-                    zero("n_nearby").alias("n_nearby"), zero("nearby_cases").alias("nearby_cases"),
-                    growth(zero("nearby_cases"), zero("nearby_previous")).alias("nearby_growth"))
+    ends = week_ends(wide)[2:]
+    if not ends:
+        return wide.sparkSession.createDataFrame([], SPREAD_SCHEMA)
+    weeks = sums_nearby(weekly_counts(wide.where(located)).dropDuplicates(PLACE), km)
+    columns = ["cases", "previous", "nearby_cases", "nearby_previous"]
+    dates = F.array(*[F.lit(d) for d in ends]).alias("week_end")
+    rows = weeks.select(*PLACE, "n_nearby", dates, *columns).select(
+        *PLACE, "n_nearby", F.inline(F.arrays_zip("week_end", *columns)))
+    growth = lambda now, before: clip(_change(F.col(now), F.col(before)), -1.0, 10.0)
+    return (rows.select(*PLACE, "week_end", "cases", growth("cases", "previous").alias("growth"), "n_nearby", "nearby_cases",
+                        growth("nearby_cases", "nearby_previous").alias("nearby_growth"))
             .withColumn("alert", (F.col("growth") <= 0.05) & (F.col("nearby_growth") > 0.5)))
 
 

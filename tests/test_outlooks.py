@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from epiframe.operators import forecast, hotspots, provinces, reports
+from epiframe.operators import forecast, hotspots, provinces, reports, situation
 from epiframe.plans import jobs
 from epiframe.sources import tables
 
@@ -134,3 +134,22 @@ def test_province_outlook_beats_the_training_mean(spark, data_root):
                       F.avg(F.abs(F.lit(mean) - F.col("cases_next_7d")))).first()
     assert error[0] < 0.5 * error[1] and not math.isnan(error[0])
     assert found.agg(F.min("date"), F.max("date")).first()[:] == (dt.date(2022, 1, 1), dt.date(2023, 3, 2))
+
+
+def test_many_places_in_one_spot_are_summed_without_listing_pairs(spark, table_of):
+    # Made-up counts: 3,000 places side by side, one across the date line from them, one far away, one without a position.
+    first = dt.date(2021, 1, 1)
+    days = [first + dt.timedelta(days=i) for i in range(29)]
+    schema = "province_state string, country_region string, lat double, lon double, " + ", ".join(
+        f"d_{d:%Y_%m_%d} long" for d in days)
+    row = lambda name, lat, lon, per_day: (name, "X", lat, lon, *(None if i == 14 else per_day * i for i in range(29)))
+    places = [row(f"P{i}", 0.0, 179.5, 1) for i in range(3000)]
+    places += [row(None, 0.0, -179.5, 2), row("far", 60.0, 0.0, 5), row("nowhere", None, 0.0, 9)]
+    found = {(r.province_state, r.week_end): r for r in situation.spread_watch(table_of(places, schema)).where(
+        "province_state is null or province_state in ('P7', 'far', 'nowhere')").collect()}
+    counts = lambda name, day: (found[name, days[day]].cases, found[name, days[day]].n_nearby, found[name, days[day]].nearby_cases)
+    # The count of day 14 is missing and takes that of day 13.
+    assert len(found) == 9
+    assert [counts("P7", d) for d in (14, 21, 28)] == [
+        (6, 3000, 2999 * 6 + 12), (8, 3000, 2999 * 8 + 16), (7, 3000, 2999 * 7 + 14)]
+    assert counts(None, 28) == (14, 3000, 21000) and counts("far", 28) == (35, 0, 0)
