@@ -28,13 +28,17 @@ folder of its own.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epiframe.functions.columns import DATE, ENTITY
-from epiframe.session import is_file, partition_values, path_exists, scratch_path
+from epiframe.session import is_file, partition_values, path_exists, scratch_path, ship_package
 from epiframe.sources.monthly import MonthlyTable, report_month
 from epiframe.sources.tables import FEED_SCHEMA, stream_case_feed
 
@@ -44,6 +48,10 @@ LATENESS_SCHEMA = ("country_region string, month date, n_reports long, n_late lo
                    "max_delay_hours double, late_share_change double")
 PROVINCE_KEYS = ["province_state", "country_region", "report_date"]
 COUNTRY_KEYS = ["country_region", "report_date"]
+MESSAGE_FIELDS = ["ingested_at", "feed_id", "confirmed", "deaths", "delay_s"]
+_MESSAGE = "struct<ingested_at: timestamp, feed_id: long, confirmed: long, deaths: long, delay_s: long>"
+PROVINCE_DAY_SCHEMA = (f"province_state string, country_region string, report_date date, messages array<{_MESSAGE}>, "
+                       f"winner {_MESSAGE}, first_confirmed long, n_reports int, n_late int, max_delay_s long")
 HISTORY_SCHEMA = ("province_state string, country_region string, report_date date, version int, "
                   "confirmed long, deaths long, valid_from timestamp, valid_to timestamp")
 
@@ -52,22 +60,66 @@ def province_day_state(feed: DataFrame, known: DataFrame | None = None) -> DataF
     """Per province-day: its distinct messages in order of arrival, the one that counts, the first, and delays.
 
     ``known`` is an earlier result; its messages of the same province-days are included.
+
+    Messages are dealt by ranges of days and sorted, so that those of a province-day follow
+    each other and become its list in passing, and a task writes to few months.
     """
+    ship_package()
     delay = F.unix_timestamp("ingested_at") - F.unix_timestamp(F.col("report_date").cast("timestamp"))
-    message = F.struct("ingested_at", "feed_id", "confirmed", "deaths", delay.alias("delay_s"))
-    days = feed.groupBy(*PROVINCE_KEYS).agg(F.collect_set(message).alias("messages"))
+    messages = feed.select(*PROVINCE_KEYS, "ingested_at", "feed_id", "confirmed", "deaths", delay.alias("delay_s"))
     if known is not None:
-        before = known.select(*[F.col(k).alias(f"known_{k}") for k in PROVINCE_KEYS], F.col("messages").alias("earlier"))
-        same = [F.col(k).eqNullSafe(F.col(f"known_{k}")) for k in PROVINCE_KEYS]
-        days = days.join(before, same, "left").withColumn(
-            "messages", F.coalesce(F.array_union("messages", "earlier"), "messages"))
-    days = days.select(*PROVINCE_KEYS, F.sort_array("messages").alias("messages"))
-    delays = F.transform("messages", lambda m: m["delay_s"])
-    return days.select(*PROVINCE_KEYS, "messages", F.element_at("messages", -1).alias("winner"),
-                       F.element_at("messages", 1)["confirmed"].alias("first_confirmed"),
-                       F.size("messages").alias("n_reports"),
-                       F.size(F.filter(delays, lambda d: d >= LATE_SECONDS)).alias("n_late"),
-                       F.array_max(delays).alias("max_delay_s"))
+        days = feed.select(*[F.col(k).alias(f"new_{k}") for k in PROVINCE_KEYS]).distinct()
+        same = [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in PROVINCE_KEYS]
+        messages = messages.unionByName(known.join(days, same, "left_semi").select(*PROVINCE_KEYS, F.inline("messages")))
+    return (messages.repartitionByRange("report_date", "country_region")
+            .sortWithinPartitions("report_date", "country_region", "province_state", *MESSAGE_FIELDS)
+            .mapInArrow(_gather_days, PROVINCE_DAY_SCHEMA))
+
+
+def _starts(rows: pa.RecordBatch, columns: list[str]) -> np.ndarray:
+    """Places of the rows that differ from the row before in any of the columns; nulls are equal."""
+    differs = np.zeros(max(len(rows) - 1, 0), dtype=bool)
+    for name in columns:
+        column = rows.column(name)
+        before, after = column[:-1], column[1:]
+        differs |= pc.fill_null(pc.not_equal(before, after), False).to_numpy(zero_copy_only=False)
+        if column.null_count:
+            differs |= pc.not_equal(before.is_null(), after.is_null()).to_numpy(zero_copy_only=False)
+    return np.concatenate([[0], np.flatnonzero(differs) + 1])
+
+
+def _gather_days(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn sorted messages into one row per province-day; a day that a batch may have cut waits for the next."""
+    waiting = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = batch if waiting is None else pa.concat_batches([waiting, batch])
+        rows = rows.take(pa.array(_starts(rows, rows.schema.names)))
+        last = _starts(rows, PROVINCE_KEYS)[-1]
+        if last:
+            yield _province_days(rows[:last])
+        waiting = rows[last:]
+    if waiting is not None:
+        yield _province_days(waiting)
+
+
+def _province_days(rows: pa.RecordBatch) -> pa.RecordBatch:
+    starts = _starts(rows, PROVINCE_KEYS)
+    ends = np.append(starts[1:], len(rows))
+    messages = pa.StructArray.from_arrays([rows.column(c) for c in MESSAGE_FIELDS], MESSAGE_FIELDS)
+    none = np.iinfo(np.int64).min
+    delays = pc.fill_null(rows.column("delay_s"), none).to_numpy()
+    longest = np.maximum.reduceat(delays, starts)
+    first = rows.take(pa.array(starts))
+    return pa.RecordBatch.from_pydict({
+        **{k: first.column(k) for k in PROVINCE_KEYS},
+        "messages": pa.ListArray.from_arrays(pa.array(np.append(starts, len(rows)), pa.int32()), messages),
+        "winner": messages.take(pa.array(ends - 1)),
+        "first_confirmed": first.column("confirmed"),
+        "n_reports": pa.array(ends - starts, pa.int32()),
+        "n_late": pa.array(np.add.reduceat((delays >= LATE_SECONDS).astype(np.int32), starts), pa.int32()),
+        "max_delay_s": pa.array(longest, pa.int64(), mask=longest == none)})
 
 
 def country_day_rows(provinces: DataFrame) -> DataFrame:
@@ -129,10 +181,12 @@ class FeedLedger:
         months = self.provinces.add(province_day_state(batch, known), batch_id)
         if not months:
             return  # an empty micro-batch changes nothing
-        touched = self.provinces.changed(batch_id - 1).select(*COUNTRY_KEYS).distinct()
         # Sums are taken before the join: few rows then move, whatever the number of provinces.
         current = country_day_rows(self.provinces.current(months))
-        self.countries.add(current.join(touched, COUNTRY_KEYS, "left_semi"), batch_id)
+        if known is not None:  # otherwise these months hold nothing but this batch
+            touched = self.provinces.changed(batch_id - 1).select(*COUNTRY_KEYS).distinct()
+            current = current.join(touched, COUNTRY_KEYS, "left_semi")
+        self.countries.add(current, batch_id)
 
     def run(self) -> None:
         """Process everything available now, then stop; resumes from the checkpoint."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epiframe.operators import panel
 from epiframe.sources.tables import FEED_SCHEMA
-from epiframe.streaming.feed import FeedLedger, batch_feed_panel
+from epiframe.streaming.feed import FeedLedger, batch_feed_panel, province_day_state
 from epiframe.streaming.labels import maintain_labels
 
 DAY = dt.date(2021, 1, 1)
@@ -102,6 +102,38 @@ def test_messages_lie_in_few_files_and_a_repeated_batch_changes_nothing(spark, t
     assert before[0] == sorted(map(tuple, want.collect()))
 
 
+def test_a_task_holds_few_months(spark, table_of):
+    feed = table_of([message(i, f"P{i % 3}", i, i, 0, 24 * i) for i in range(360)], FEED_SCHEMA)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        held = province_day_state(feed).select(F.spark_partition_id(), F.trunc("report_date", "month")).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert held <= 12 + 4  # months and shuffle partitions
+
+
+def test_messages_gather_across_batches(spark, table_of):
+    rows = [message(i // 2, [None, "P", "Q"][i % 3], i % 4, i % 5 or None, None, i % 7 * 12) for i in range(120)]
+    rows += rows[::3] + [(200, "P", None, DAY, 1, 1, "daily", None)]
+    want = {}
+    for i, province, country, day, confirmed, deaths, _, at in rows:
+        late = None if at is None else int((at - dt.datetime.combine(day, dt.time())).total_seconds())
+        want.setdefault((province, country, day), set()).add((at, i, confirmed, deaths, late))
+    nulls_first = lambda m: [(v is not None, v) for v in m]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        found = province_day_state(table_of(rows, FEED_SCHEMA)).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(found) == len(want)
+    for r in found:
+        messages = sorted(want[r.province_state, r.country_region, r.report_date], key=nulls_first)
+        delays = [m[4] for m in messages if m[4] is not None]
+        assert list(map(tuple, r.messages)) == messages and tuple(r.winner) == messages[-1]
+        assert (r.first_confirmed, r.n_reports, r.n_late, r.max_delay_s) == (
+            messages[0][2], len(messages), sum(d >= 172_800 for d in delays), max(delays, default=None))
+
+
 def test_history_by_hand(spark, table_of, tmp_path):
     rows = [message(1, None, 0, 10, None, 0), message(1, None, 0, 10, None, 0),  # sent twice
             message(2, None, 0, 10, None, 5),  # repeats the counts
