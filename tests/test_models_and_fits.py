@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from epiframe.functions import epicurve
 from epiframe.functions.epicurve import fit_sir, sir_infected, sir_sse
 from epiframe.functions.peaks import find_peaks
 from epiframe.operators import hotspots, learn
@@ -151,3 +152,25 @@ def test_peaks_match_the_rule_written_out(seed):
     want = _peaks_by_definition(x, prominence, distance)
     assert list(pos) == [p for p, _ in want]
     assert prom == pytest.approx([v for _, v in want])
+
+
+def test_error_search_gives_up_rates_early_and_finds_the_same_least_errors(monkeypatch):
+    # Built waves of three sizes and lengths.
+    lengths, n_pop, i0 = np.array([90, 150, 210]), np.array([1e6, 5e6, 2e7]), np.array([20.0, 5.0, 300.0])
+    observed = np.zeros((3, 210))
+    for row, (days, rates) in enumerate(zip(lengths, [(0.4, 0.25), (0.9, 0.7), (0.2, 0.12)])):
+        observed[row, :days] = sir_infected(np.array([rates[0]]), np.array([rates[1]]), n_pop[row] - i0[row],
+                                            i0[row], n_pop[row], days)[0]
+    bb, gg = np.meshgrid(np.linspace(0.05, 2, 33), np.linspace(0.01, 0.9, 33), indexing="ij")
+    bb, gg = np.tile(bb.ravel(), (3, 1)), np.tile(gg.ravel(), (3, 1))
+    work, next_day = [], epicurve._next_day
+    monkeypatch.setattr(epicurve, "_next_day", lambda y, *rest: (work.append(y[0].size), next_day(y, *rest)))
+    whole = epicurve.sir_sse(bb, gg, n_pop - i0, i0, n_pop, observed, lengths)
+    work.clear()
+    least = epicurve.sir_sse(bb, gg, n_pop - i0, i0, n_pop, observed, lengths, least=6)
+    assert np.array_equal(np.argsort(whole, axis=1)[:, :6], np.argsort(least, axis=1)[:, :6])
+    assert np.allclose(np.sort(whole, axis=1)[:, :6], np.sort(least, axis=1)[:, :6], rtol=1e-9)
+    assert sum(work) < bb.shape[1] * lengths.sum() / 3
+    by_hand = [((epicurve.sir_infected(bb[r][500:501], gg[r][500:501], n_pop[r] - i0[r], i0[r], n_pop[r], d)[0]
+                 - observed[r, :d]) ** 2).sum() for r, d in enumerate(lengths)]
+    assert np.allclose(whole[:, 500], by_hand, rtol=1e-9)
