@@ -50,6 +50,20 @@ def test_forest_predicts_held_out_rows_within_training_range(spark):
     assert out == 0
 
 
+@pytest.mark.parametrize("fit, estimator", [(learn.fit_risk_classifier, learn.RandomForestClassifier)])
+def test_forest_grows_in_groups_of_trees_and_is_saved_as_one(spark, tmp_path, monkeypatch, fit, estimator):
+    sizes, whole_fit = [], estimator._fit
+    monkeypatch.setattr(estimator, "_fit", lambda self, rows: sizes.append(self.getNumTrees()) or whole_fit(self, rows))
+    train = _planted_frame(spark, 300, 21)
+    model = fit(train, num_trees=43, max_depth=3)
+    assert sorted(sizes) == [10, 11, 11, 11]
+    model.write().save(str(tmp_path / "model"))
+    forest = learn.tree_model(learn.PipelineModel.load(str(tmp_path / "model")))
+    assert forest.getNumTrees == 43 and len({tree.toDebugString.split("\n", 1)[1] for tree in forest.trees}) > 40
+    rows = model.transform(train).select("prediction").collect()
+    assert rows == learn.PipelineModel.load(str(tmp_path / "model")).transform(train).select("prediction").collect()
+
+
 def test_boosted_regressor_predicts_held_out_rows(spark):
     train, test = _planted_frame(spark, 600, 3), _planted_frame(spark, 150, 4)
     model = learn.fit_boosted_regressor(train, rounds=40, max_depth=4, learning_rate=0.3)
