@@ -50,7 +50,8 @@ def test_forest_predicts_held_out_rows_within_training_range(spark):
     assert out == 0
 
 
-@pytest.mark.parametrize("fit, estimator", [(learn.fit_risk_classifier, learn.RandomForestClassifier)])
+@pytest.mark.parametrize("fit, estimator", [(learn.fit_forest_regressor, learn.RandomForestRegressor),
+                                            (learn.fit_risk_classifier, learn.RandomForestClassifier)])
 def test_forest_grows_in_groups_of_trees_and_is_saved_as_one(spark, tmp_path, monkeypatch, fit, estimator):
     sizes, whole_fit = [], estimator._fit
     monkeypatch.setattr(estimator, "_fit", lambda self, rows: sizes.append(self.getNumTrees()) or whole_fit(self, rows))
